@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from featurefold import COUNT_METRIC
+from featurefold.functions import predicates as P
 from featurefold.functions.predicates import DEFAULT_EXCHANGES
 from featurefold.functions.runtime import PARTITION_COLUMNS, RunTime, parse_run_time
 from featurefold.operators import columns as C
@@ -91,10 +92,18 @@ def keyed_impressions(raw: DataFrame) -> DataFrame:
 
 
 def valid_impressions(raw: DataFrame, start: int, end: int,
-                      exchanges: Sequence[str] = DEFAULT_EXCHANGES) -> DataFrame:
-    """Valid in-app impressions of ``[start, end]`` with the derived keys."""
+                      exchanges: Sequence[str] = DEFAULT_EXCHANGES,
+                      also: tuple[int, int] | None = None) -> DataFrame:
+    """Valid in-app impressions of ``[start, end]`` with the derived keys.
+
+    ``also`` adds a second closed time range (used to read two thin slices
+    in one scan); both ranges are pushed down to the scan.
+    """
+    keep = P.in_trailing_window("request_unixtime", start, end)
+    if also is not None:
+        keep = keep | P.in_trailing_window("request_unixtime", *also)
     return (raw.transform(Fl.project_columns)
-            .transform(Fl.filter_trailing_window, start, end)
+            .where(keep)
             .transform(Fl.filter_publisher)
             .transform(Fl.filter_device_id)
             .transform(Fl.filter_allow_list, exchanges)

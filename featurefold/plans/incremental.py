@@ -34,16 +34,21 @@ def _slice(raw: DataFrame, lo: int, hi: int, cfg: J.JobConfig) -> DataFrame:
 
 def merge_run(previous: DataFrame, raw: DataFrame, prev_run: int, run: int,
               cfg: J.JobConfig = J.JobConfig()) -> DataFrame:
-    """The counted window of ``run`` from the one of ``prev_run`` (no TTL)."""
+    """The counted window of ``run`` from the one of ``prev_run`` (no TTL).
+
+    One scan reads both slices: rows newer than ``prev_run`` count +1 and
+    carry their time, rows that left the window count -1. They are stacked
+    with the previous table and summed per key.
+    """
     lb = cfg.lookback_seconds
-    added = _slice(raw, prev_run + 1, run, cfg).select(
-        *_KEYS, F.col(COUNT_METRIC).alias("n"), F.col("max_request_unixtime").alias("m"))
-    left = _slice(raw, prev_run - lb, run - lb - 1, cfg).select(
-        *_KEYS, (-F.col(COUNT_METRIC)).alias("n"), F.lit(None).cast("long").alias("m"))
+    rows = J.valid_impressions(raw, prev_run + 1, run, cfg.exchanges,
+                               also=(prev_run - lb, run - lb - 1))
+    new = F.col("request_unixtime") > prev_run
+    signed = rows.select(*_KEYS, F.when(new, 1).otherwise(-1).cast("long").alias("n"),
+                         F.when(new, F.col("request_unixtime")).alias("m"))
     kept = previous.select(*_KEYS, F.col(COUNT_METRIC).alias("n"),
                            F.col("max_request_unixtime").alias("m"))
-    changes = kept.unionByName(added).unionByName(left)
-    return (changes.groupBy(*_KEYS)
+    return (kept.unionByName(signed).groupBy(*_KEYS)
             .agg(F.sum("n").alias(COUNT_METRIC), F.max("m").alias("max_request_unixtime"))
             .where(F.col(COUNT_METRIC) > 0))
 

@@ -68,10 +68,9 @@ def replay_ttl_runs(spark: SparkSession, raw: DataFrame, runs: list[int], state_
         if state is None:
             merged = active
         else:
-            merged = (state.join(active, "ifa", "full")
-                      .select("ifa",
-                              F.coalesce(active["last_active_run"], state["last_active_run"]).alias("last_active_run"),
-                              F.coalesce(active["expires_at"], state["expires_at"]).alias("expires_at")))
+            newest = F.max(F.struct("last_active_run", "expires_at")).alias("s")
+            merged = (state.unionByName(active).groupBy("ifa").agg(newest)
+                      .select("ifa", "s.last_active_run", "s.expires_at"))
         path = f"{state_root}/run={run.epoch}"
         merged.write.mode("overwrite").parquet(path)
         state = spark.read.parquet(path)
