@@ -26,7 +26,7 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructField, St
 from featurefold import COUNT_METRIC
 from featurefold.functions import predicates as P
 from featurefold.functions.predicates import DEFAULT_EXCHANGES
-from featurefold.functions.runtime import PARTITION_COLUMNS, RunTime, parse_run_time
+from featurefold.functions.runtime import PARTITION_COLUMNS, RunTime, parse_run_time, run_time_from_epoch
 from featurefold.operators import columns as C
 from featurefold.operators import filters as Fl
 from featurefold.operators import metrics as M

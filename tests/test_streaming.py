@@ -24,3 +24,26 @@ def test_window_stream_matches_batch_after_restart(spark, small_dir, scratch_dir
     window_counts.stream_window_counts(spark, small_dir, root, cp)
     got = window_counts.current_window_counts(spark, root)
     assert _multiset(got) == _multiset(slices.minimum_slice_counts(spark, small_dir))
+
+
+def test_store_stream_refreshes_touched_devices(spark, small_dir, scratch_dir):
+    import json
+
+    from featurefold import COUNT_METRIC
+    from featurefold.plans import impressions as J
+    from featurefold.sources.tables import read_impressions, read_table
+    from featurefold.streaming import store_updates
+
+    root, cp = f"{scratch_dir}/s", f"{scratch_dir}/cp3"
+    initial = read_table(spark, small_dir, "device_profiles")
+    store_updates.stream_store_updates(spark, small_dir, root, cp, initial)
+    store_updates.stream_store_updates(spark, small_dir, root, cp, initial)
+    got = {r["ifa"]: r for r in store_updates.current_store(spark, root).collect()}
+    raw = read_impressions(spark, small_dir)
+    newest = raw.agg({"ingest_unixtime": "max"}).first()[0]
+    run = J.run_time_from_epoch(newest - newest % 900)
+    feats = {r["ifa"]: r for r in J.feature_rows(J.window_rows(raw, run), run).collect()}
+    assert set(got) == set(feats) | {r["ifa"] for r in initial.collect()}
+    for ifa, f in feats.items():
+        assert got[ifa]["ttl"] == f["ttl"]
+        assert json.loads(got[ifa]["amp_imp_data"])[COUNT_METRIC] == json.loads(f["amp_imp_data"])[COUNT_METRIC]
