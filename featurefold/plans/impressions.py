@@ -151,8 +151,8 @@ def publish(spark: SparkSession, df: DataFrame, root: str, table: str | None,
     """Write a snapshot and register its partitions in ``table`` (if given)."""
     S.write_snapshot(df, root, PARTITION_COLUMNS, write_tasks)
     if table:
-        for values in partitions:
-            S.register_partition(spark, table, values, S.partition_location(root, values))
+        S.register_partitions(spark, table,
+                              [(v, S.partition_location(root, v)) for v in partitions])
 
 
 def ensure_tables(spark: SparkSession, prefix: str, window_table_name: str,
@@ -199,20 +199,29 @@ def refresh(spark: SparkSession, raw: DataFrame, run_time: str, prefix: str,
 # Several runs computed together (backfills, snapshot series).
 
 
-def _runs_with_days(spark: SparkSession, runs: Sequence[tuple[int, int, int, int]]) -> DataFrame:
-    """``run_id, run_unixtime, window_start, horizon, day`` for every day a window touches."""
+def _run_days(spark: SparkSession, runs: Sequence[tuple[int, int, int, int]]) -> DataFrame:
+    """Every day a run's window touches: ``run_id, run_unixtime, window_start, horizon,
+    trunc_day_request_unixtime, lo, hi, whole``.
+
+    ``[lo, hi]`` is the part of the day inside the window and ``whole`` says
+    whether that is the entire day. Built on the driver from the schedule.
+    """
     rows = []
     for run_id, epoch, lookback, interval_min in runs:
         start = epoch - lookback
         horizon = T.horizon_seconds(lookback, interval_min)
-        first = start - start % 86400
-        for day in range(first, epoch - epoch % 86400 + 1, 86400):
-            rows.append((run_id, epoch, start, horizon, day))
+        for day in range(start - start % 86400, epoch - epoch % 86400 + 1, 86400):
+            lo, hi = max(day, start), min(day + 86399, epoch)
+            rows.append((run_id, epoch, start, horizon, day, lo, hi, lo == day and hi == day + 86399))
     schema = ("run_id bigint, run_unixtime bigint, window_start bigint, horizon bigint, "
-              "trunc_day_request_unixtime bigint")
+              "trunc_day_request_unixtime bigint, lo bigint, hi bigint, whole boolean")
     return spark.createDataFrame(rows, schema)
 
 
+# Run-by-day rows above which the schedule table is no longer broadcast.
+RUN_DAY_BROADCAST_LIMIT = 1_000_000
+
+
 def window_rows_for_runs(spark: SparkSession, raw: DataFrame,
                          runs: Sequence[tuple[int, int, int, int]],
                          exchanges: Sequence[str] = DEFAULT_EXCHANGES) -> DataFrame:
@@ -220,10 +229,12 @@ def window_rows_for_runs(spark: SparkSession, raw: DataFrame,
 
     ``runs`` holds ``(run_id, run_unixtime, lookback_seconds, interval_min)``
     (a schedule: configuration-sized). The input is scanned once over the
-    union of the windows; valid rows are first reduced to one row per key and
-    second, then matched to the runs whose window covers them by an equi-join
-    on the day plus a range condition, against a broadcast run-by-day table
-    whose size is the schedule's (checked below), never the data's.
+    union of the windows. A window covers whole UTC days except at its two
+    ends, so the daily counts of whole days are computed once and attached to
+    every run covering the day by an equi-join on the day; only rows of the
+    two edge days are kept per second and matched by time range. The
+    run-by-day table is broadcast when its size (known from the schedule, not
+    the data) is below ``RUN_DAY_BROADCAST_LIMIT``.
     """
     if not runs:
         raise ValueError("no runs given")
@@ -231,29 +242,45 @@ def window_rows_for_runs(spark: SparkSession, raw: DataFrame,
         T.check_interval(epoch - lookback, epoch)
     lo = min(e - lb for _, e, lb, _ in runs)
     hi = max(e for _, e, _, _ in runs)
-    per_second = (valid_impressions(raw, lo, hi, exchanges)
+    valid = valid_impressions(raw, lo, hi, exchanges)
+    days = _run_days(spark, runs)
+    n_days = sum((e - e % 86400 - (e - lb - (e - lb) % 86400)) // 86400 + 1 for _, e, lb, _ in runs)
+    if n_days <= RUN_DAY_BROADCAST_LIMIT:
+        days = F.broadcast(days)
+    run_cols = ["run_id", "run_unixtime", "window_start", "horizon"]
+    whole_days = days.where("whole").drop("lo", "hi", "whole")
+    edge_days = days.where(~F.col("whole")).drop("whole")
+    daily = M.daily_counts(valid)
+    from_whole = daily.join(whole_days, "trunc_day_request_unixtime").select(
+        *run_cols, *WINDOW_KEYS, COUNT_METRIC, "max_request_unixtime")
+    edge_list = _edge_days(runs)
+    per_second = (valid.where(F.col("trunc_day_request_unixtime").isin(edge_list))
                   .groupBy(*WINDOW_KEYS, "request_unixtime")
                   .agg(F.count(F.lit(1)).alias("__n")))
-    run_days = _runs_with_days(spark, runs)
-    n_run_days = sum((e - e % 86400 - (e - lb) + (e - lb) % 86400) // 86400 + 1
-                     for _, e, lb, _ in runs)
-    if n_run_days <= 1_000_000:
-        run_days = F.broadcast(run_days)
-    matched = per_second.join(run_days, "trunc_day_request_unixtime").where(
-        F.col("request_unixtime").between(F.col("window_start"), F.col("run_unixtime")))
-    counts = matched.groupBy("run_id", *WINDOW_KEYS).agg(
-        F.sum("__n").alias(COUNT_METRIC),
-        F.max("request_unixtime").alias("max_request_unixtime"),
-        F.max("run_unixtime").alias("run_unixtime"),
-        F.max("window_start").alias("window_start"),
-        F.max("horizon").alias("horizon"),
-    )
+    from_edges = (per_second.join(edge_days, "trunc_day_request_unixtime")
+                  .where(F.col("request_unixtime").between(F.col("lo"), F.col("hi")))
+                  .groupBy(*run_cols, *WINDOW_KEYS)
+                  .agg(F.sum("__n").alias(COUNT_METRIC),
+                       F.max("request_unixtime").alias("max_request_unixtime")))
+    counts = from_whole.unionByName(from_edges)
     with_ttl = T.with_ttl_over_window(
         counts, ["run_id", "ifa"], "max_request_unixtime", now=F.col("run_unixtime"),
         interval_start=F.col("window_start"), horizon=F.col("horizon"))
     return with_ttl.select("run_id", "run_unixtime", *WINDOW_COLUMNS)
 
 
+def _edge_days(runs: Sequence[tuple[int, int, int, int]]) -> list[int]:
+    """Days that some run's window covers only in part."""
+    out = set()
+    for _, epoch, lookback, _ in runs:
+        start = epoch - lookback
+        if start % 86400:
+            out.add(start - start % 86400)
+        if epoch % 86400 != 86399:
+            out.add(epoch - epoch % 86400)
+    return sorted(out)
+
+
 def feature_rows_for_runs(window: DataFrame) -> DataFrame:
     """Feature rows of several runs: ``run_id, run_unixtime, ifa, ttl, amp_imp_data``.
 

@@ -63,8 +63,17 @@ def register_partition(spark: SparkSession, table: str, values: Mapping[str, obj
     Registering an existing partition is a no-op (it keeps its location);
     any other failure, such as a missing table, raises.
     """
-    spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS PARTITION "
-              f"({partition_spec_sql(values)}) LOCATION '{location}'")
+    register_partitions(spark, table, [(values, location)])
+
+
+def register_partitions(spark: SparkSession, table: str,
+                        partitions: Sequence[tuple[Mapping[str, object], str]],
+                        per_statement: int = 200) -> None:
+    """Register several partitions with few catalog calls (one statement per chunk)."""
+    for i in range(0, len(partitions), per_statement):
+        chunk = partitions[i:i + per_statement]
+        specs = " ".join(f"PARTITION ({partition_spec_sql(v)}) LOCATION '{loc}'" for v, loc in chunk)
+        spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {specs}")
 
 
 def partition_location(root: str, values: Mapping[str, object]) -> str:
