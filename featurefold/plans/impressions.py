@@ -24,11 +24,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from featurefold import COUNT_METRIC
+from featurefold.functions import keys as K
 from featurefold.functions import predicates as P
 from featurefold.functions.predicates import DEFAULT_EXCHANGES
 from featurefold.functions.runtime import PARTITION_COLUMNS, RunTime, parse_run_time, run_time_from_epoch
 from featurefold.operators import columns as C
-from featurefold.operators import filters as Fl
 from featurefold.operators import metrics as M
 from featurefold.operators import ttl as T
 from featurefold.operators.specs import COLUMNAR, STRUCT_JSON, MetricSpec
@@ -83,12 +83,18 @@ class JobConfig:
         return T.horizon_seconds(self.lookback_seconds, self.interval_min)
 
 
+def _keyed_columns() -> list[Column]:
+    """The job columns with the derived ad-unit, activity and day keys."""
+    return [F.col("ifa"), F.col("exchange"),
+            K.composite_key("ad_placement", "ad_format_type").alias("adunit"),
+            K.composite_key("activity", "traffic_type").alias("activity"),
+            F.col("app_id"), F.col("request_unixtime"), F.col("publisher_type"), F.col("os"),
+            K.day_bucket("request_unixtime").alias("trunc_day_request_unixtime")]
+
+
 def keyed_impressions(raw: DataFrame) -> DataFrame:
-    """The eleven job columns with the derived ad-unit, activity and day keys."""
-    return (raw.transform(Fl.project_columns)
-            .transform(C.composite_keys)
-            .transform(C.day_bucket)
-            .drop("ad_placement", "ad_format_type", "partition_date", "traffic_type"))
+    """The job columns with the derived ad-unit, activity and day keys."""
+    return raw.select(*_keyed_columns())
 
 
 def valid_impressions(raw: DataFrame, start: int, end: int,
@@ -96,20 +102,16 @@ def valid_impressions(raw: DataFrame, start: int, end: int,
                       also: tuple[int, int] | None = None) -> DataFrame:
     """Valid in-app impressions of ``[start, end]`` with the derived keys.
 
-    ``also`` adds a second closed time range (used to read two thin slices
-    in one scan); both ranges are pushed down to the scan.
+    The same rules as the filter operators, applied as one predicate and one
+    projection (a short plan to analyse, which matters when a sequence of
+    runs builds many of them). ``also`` adds a second closed time range, to
+    read two thin slices in one scan; both ranges reach the scan.
     """
     keep = P.in_trailing_window("request_unixtime", start, end)
     if also is not None:
         keep = keep | P.in_trailing_window("request_unixtime", *also)
-    return (raw.transform(Fl.project_columns)
-            .where(keep)
-            .transform(Fl.filter_publisher)
-            .transform(Fl.filter_device_id)
-            .transform(Fl.filter_allow_list, exchanges)
-            .transform(C.composite_keys)
-            .transform(C.day_bucket)
-            .drop("ad_placement", "ad_format_type", "partition_date", "traffic_type"))
+    rule = keep & P.is_in_app() & P.is_valid_device_id() & P.is_allowed_exchange(allowed=exchanges)
+    return raw.where(rule).select(*_keyed_columns())
 
 
 def valid_for_run(raw: DataFrame, run: RunTime, cfg: JobConfig = JobConfig()) -> DataFrame:

@@ -121,8 +121,11 @@ def _partition_counters(k: int):
             counts = vc if counts is None else counts.add(vc, fill_value=0)
         if counts is None or counts.empty:
             return
-        top = counts.sort_values(ascending=False).iloc[:k]
-        yield pd.DataFrame({"ifa": top.index.astype(str), "n": top.to_numpy().astype("int64")})
+        table = pd.DataFrame({"ifa": counts.index.astype(str),
+                              "n": counts.to_numpy().astype("int64")})
+        # Ties at the cut-off go to the smallest ids, so a retried task keeps the same rows.
+        top = table.sort_values(["n", "ifa"], ascending=[False, True], kind="mergesort").head(k)
+        yield top.reset_index(drop=True)
     return summarise
 
 
