@@ -256,7 +256,10 @@ def window_rows_for_runs(spark: SparkSession, raw: DataFrame,
     from_whole = daily.join(whole_days, "trunc_day_request_unixtime").select(
         *run_cols, *WINDOW_KEYS, COUNT_METRIC, "max_request_unixtime")
     edge_list = _edge_days(runs)
-    per_second = (valid.where(F.col("trunc_day_request_unixtime").isin(edge_list))
+    on_edge_days = F.lit(False)
+    for day in edge_list:
+        on_edge_days = on_edge_days | F.col("request_unixtime").between(day, day + 86399)
+    per_second = (valid.where(on_edge_days)
                   .groupBy(*WINDOW_KEYS, "request_unixtime")
                   .agg(F.count(F.lit(1)).alias("__n")))
     from_edges = (per_second.join(edge_days, "trunc_day_request_unixtime")
