@@ -16,6 +16,11 @@ TABLES = ("impressions", "device_signals", "device_profiles", "metric_specs", "e
           "job_runs")
 
 
+@pytest.fixture(scope="module", params=["sf0.001", "odd"])
+def small_dir(request, data_root):
+    return f"{data_root}/{request.param}"
+
+
 @pytest.fixture(scope="module")
 def con(small_dir):
     c = duckdb.connect()
