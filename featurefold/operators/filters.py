@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from featurefold.functions import predicates as P
 
@@ -26,6 +28,23 @@ def filter_trailing_window(df: DataFrame, start: int | Column, end: int | Column
     return df.where(P.in_trailing_window(time_col, start, end))
 
 
+def partition_floor(start: int, lead_days: int) -> str:
+    """Earliest storage date a window starting at ``start`` can need.
+
+    Storage dates are arrival dates, and arrival follows the event; a row's
+    event time may still claim up to ``lead_days`` days after its arrival
+    (clock errors), so the floor goes back that far.
+    """
+    day = datetime.fromtimestamp(start - lead_days * 86400, tz=timezone.utc)
+    return day.strftime("%Y-%m-%d")
+
+
+def filter_partition_floor(df: DataFrame, start: int, lead_days: int,
+                           col: str = "partition_date") -> DataFrame:
+    """Skip storage partitions older than the window can need (partition pruning)."""
+    return df.where(F.col(col) >= F.lit(partition_floor(start, lead_days)))
+
+
 def filter_publisher(df: DataFrame, col: str = "publisher_type") -> DataFrame:
     """Keep in-app rows: publisher type null or ``app`` in any letter case."""
     return df.where(P.is_in_app(col))

@@ -29,6 +29,7 @@ from featurefold.functions import predicates as P
 from featurefold.functions.predicates import DEFAULT_EXCHANGES
 from featurefold.functions.runtime import PARTITION_COLUMNS, RunTime, parse_run_time, run_time_from_epoch
 from featurefold.operators import columns as C
+from featurefold.operators import filters as Fl
 from featurefold.operators import metrics as M
 from featurefold.operators import ttl as T
 from featurefold.operators.specs import COLUMNAR, STRUCT_JSON, MetricSpec
@@ -77,6 +78,7 @@ class JobConfig:
     interval_min: int = T.DEFAULT_INTERVAL_MIN
     exchanges: tuple[str, ...] = DEFAULT_EXCHANGES
     write_tasks: int | None = S.DEFAULT_WRITE_TASKS
+    partition_lead_days: int | None = None
 
     @property
     def horizon(self) -> int:
@@ -99,23 +101,30 @@ def keyed_impressions(raw: DataFrame) -> DataFrame:
 
 def valid_impressions(raw: DataFrame, start: int, end: int,
                       exchanges: Sequence[str] = DEFAULT_EXCHANGES,
-                      also: tuple[int, int] | None = None) -> DataFrame:
+                      also: tuple[int, int] | None = None,
+                      partition_lead_days: int | None = None) -> DataFrame:
     """Valid in-app impressions of ``[start, end]`` with the derived keys.
 
     The same rules as the filter operators, applied as one predicate and one
     projection (a short plan to analyse, which matters when a sequence of
     runs builds many of them). ``also`` adds a second closed time range, to
     read two thin slices in one scan; both ranges reach the scan.
+    ``partition_lead_days`` (off by default) also skips storage-date
+    partitions the window cannot need; see ``filters.partition_floor``.
     """
     keep = P.in_trailing_window("request_unixtime", start, end)
     if also is not None:
         keep = keep | P.in_trailing_window("request_unixtime", *also)
     rule = keep & P.is_in_app() & P.is_valid_device_id() & P.is_allowed_exchange(allowed=exchanges)
+    if partition_lead_days is not None:
+        first = min(start, also[0]) if also is not None else start
+        rule = rule & (F.col("partition_date") >= Fl.partition_floor(first, partition_lead_days))
     return raw.where(rule).select(*_keyed_columns())
 
 
 def valid_for_run(raw: DataFrame, run: RunTime, cfg: JobConfig = JobConfig()) -> DataFrame:
-    return valid_impressions(raw, run.epoch - cfg.lookback_seconds, run.epoch, cfg.exchanges)
+    return valid_impressions(raw, run.epoch - cfg.lookback_seconds, run.epoch, cfg.exchanges,
+                             partition_lead_days=cfg.partition_lead_days)
 
 
 def window_rows(raw: DataFrame, run: RunTime, cfg: JobConfig = JobConfig()) -> DataFrame:

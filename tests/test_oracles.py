@@ -1,4 +1,4 @@
-"""Queries against their DuckDB reference SQL, on the smallest tables and on the odd-row copy."""
+"""Queries against their DuckDB SQL statements, on the smallest tables and on the odd-row copy."""
 
 from __future__ import annotations
 
@@ -85,7 +85,7 @@ def folder(request, data_root):
 
 
 @pytest.mark.parametrize("query, sql", PAIRS, ids=[f.__name__ for f, _ in PAIRS])
-def test_matches_reference_sql(spark, folder, query, sql):
+def test_matches_duckdb_sql(spark, folder, query, sql):
     got = query(spark, folder).toPandas()
     want = duck(folder).sql(sql).df()
     cols = list(got.columns)

@@ -54,3 +54,12 @@ def test_fold_depth_adds_no_shuffle(spark):
     finally:
         spark.conf.unset("spark.sql.adaptive.enabled")
     assert shallow.count("Exchange") == deep.count("Exchange") == 1
+
+
+def test_optional_partition_pruning(spark, small_dir):
+    from featurefold.plans.impressions import JobConfig
+    raw = read_impressions(spark, small_dir)
+    plain = J.window_rows(raw, RUN)
+    pruned = J.window_rows(raw, RUN, JobConfig(partition_lead_days=30))
+    assert sorted(map(tuple, plain.collect()), key=str) == sorted(map(tuple, pruned.collect()), key=str)
+    assert "partition_date" in _plan(pruned) and "partition_date" not in _plan(plain)
