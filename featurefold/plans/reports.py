@@ -338,3 +338,23 @@ SELECT signal,
        count(*) FILTER (WHERE observed_unixtime IS NOT NULL AND vals >= 2) AS conflicting_groups,
        CAST(coalesce(sum(rows) FILTER (WHERE observed_unixtime IS NOT NULL AND vals >= 2), 0) AS BIGINT) AS conflicting_rows
 FROM g GROUP BY signal"""
+
+
+def exchange_overlap(spark: SparkSession, data_dir: str,
+                     run_time: str = DEFAULT_RUN_TIME) -> DataFrame:
+    """Devices and their valid impressions by the number of exchanges that reached them.
+
+    Shows how much of the audience is bought on several exchanges in the
+    trailing week, which is what cross-exchange frequency features serve.
+    """
+    v = _valid(spark, data_dir, run_time)
+    per_device = v.groupBy("ifa").agg(F.count_distinct("exchange").alias("exchanges"),
+                                      F.count(F.lit(1)).alias("n"))
+    return per_device.groupBy("exchanges").agg(
+        F.count(F.lit(1)).alias("devices"), F.sum("n").alias("impressions"))
+
+
+EXCHANGE_OVERLAP_SQL = f"""
+SELECT exchanges, count(*) AS devices, CAST(sum(n) AS BIGINT) AS impressions FROM (
+  SELECT ifa, count(DISTINCT exchange) AS exchanges, count(*) AS n FROM ({_V}) GROUP BY ifa)
+GROUP BY exchanges"""

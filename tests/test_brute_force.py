@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from datetime import datetime, timezone
 
 import duckdb
 import pytest
@@ -209,6 +210,12 @@ def test_store_queries(spark, small_dir, con):
                 assert r["generation"] > profiles[ifa][4]
         else:
             assert tuple(r) == profiles[ifa]
+    days = {}
+    for r in up.values():
+        d = None if r["expires_at"] is None else datetime.fromtimestamp(
+            r["expires_at"], timezone.utc).strftime("%Y-%m-%d")
+        days[d] = days.get(d, 0) + 1
+    assert {r["expiry_day"]: r["devices"] for r in store.store_expiry_forecast(spark, small_dir).collect()} == days
     status = {r["ifa"]: r for r in store.store_document_validation(spark, small_dir).collect()}
     env = {r["ifa"]: json.loads(r["envelope"]) for r in store.inline_json(spark, small_dir).collect()}
     leaves = {}

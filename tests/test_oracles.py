@@ -38,6 +38,7 @@ PAIRS = [
     (reports.repeated_impression_rows, reports.REPEATED_ROWS_SQL),
     (reports.partition_date_skew, reports.PARTITION_DATE_LAG_SQL),
     (reports.signal_conflicts, reports.SIGNAL_CONFLICTS_SQL),
+    (reports.exchange_overlap, reports.EXCHANGE_OVERLAP_SQL),
     (features.scalar_metric, features.SCALAR_METRICS_SQL),
     (features.nested_metric, features.APP_DAY_COUNTS_SQL),
     (features.nested_latest, features.LATEST_SIGNALS_SQL),
