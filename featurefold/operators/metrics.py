@@ -87,16 +87,22 @@ def _sorted_map(entries: Column) -> Column:
     return F.map_from_entries(ordered)
 
 
+_REAGGREGATE = {"sum": F.sum, "max": F.max, "min": F.min}
+
+
 def fold(df: DataFrame, entity: Sequence[str], levels: Sequence[str], value_col: str,
-         name: str) -> DataFrame:
+         name: str, carry: dict[str, str] | None = None) -> DataFrame:
     """Fold one value per ``entity + levels`` path into nested maps per entity.
 
     The input must hold one row per full path (a repeated path raises a
     duplicate-key error). Returns ``entity + [name]`` with ``name`` a map of
-    ``len(levels)`` levels.
+    ``len(levels)`` levels. ``carry`` maps further columns to ``sum``, ``max``
+    or ``min``; they are re-aggregated at every level, so per-entity scalars
+    come out of the same aggregation chain (rows with null keys included).
     """
     if not levels:
         raise ValueError("a nested metric needs at least one level below the entity")
+    carry = carry or {}
     entity = list(entity)
     current = value_col
     out = df
@@ -106,27 +112,34 @@ def fold(df: DataFrame, entity: Sequence[str], levels: Sequence[str], value_col:
         entry = F.when(F.col(key).isNotNull(),
                        F.struct(F.col(key).cast("string").alias("key"),
                                 F.col(current).alias("value")))
+        carried = [_REAGGREGATE[f](c).alias(c) for c, f in carry.items()]
         out = out.groupBy(*entity, *levels[:i]).agg(
-            _sorted_map(F.collect_list(entry)).alias(target))
+            _sorted_map(F.collect_list(entry)).alias(target), *carried)
         current = target
     return out
 
 
-def nested_metric(df: DataFrame, spec: MetricSpec, by: Sequence[str] = ()) -> DataFrame:
+def nested_metric(df: DataFrame, spec: MetricSpec, by: Sequence[str] = (),
+                  carry: Sequence[MetricSpec] = ()) -> DataFrame:
     """Evaluate one ``struct_json`` specification: leaf per path, then the fold.
 
     ``by`` are extra leading keys (for example a run id when several runs are
-    computed together).
+    computed together). ``carry`` are scalar specifications with ``sum``,
+    ``max`` or ``min`` computed in the same aggregation chain.
     """
     entity = [*by, spec.entity]
     path = [*entity, *spec.levels]
     leaf = f"__leaf_{spec.name}"
-    if spec.agg_func is None:
+    carried = {s.name: s.agg_func for s in carry}
+    if spec.agg_func is None and not carry:
         leaves = df.select(*path, F.col(spec.metric_cols[0]).alias(leaf))
+    elif spec.agg_func is None:
+        raise ValueError("scalar metrics cannot ride along a pass-through metric")
     else:
         leaves = df.groupBy(*path).agg(
-            aggregate_expression(spec.agg_func, spec.metric_cols).alias(leaf))
-    return fold(leaves, entity, spec.levels, leaf, spec.name)
+            aggregate_expression(spec.agg_func, spec.metric_cols).alias(leaf),
+            *[aggregate_expression(s.agg_func, s.metric_cols).alias(s.name) for s in carry])
+    return fold(leaves, entity, spec.levels, leaf, spec.name, carried)
 
 
 def scalar_metrics(df: DataFrame, specs: Sequence[MetricSpec], by: Sequence[str] = ()) -> DataFrame:
@@ -160,8 +173,10 @@ def coalesce_per_entity(df: DataFrame, entity: Sequence[str], columns: Sequence[
 def multi_metric(df: DataFrame, specs: Sequence[MetricSpec], by: Sequence[str] = ()) -> DataFrame:
     """Evaluate metrics into one row per entity and one column per metric.
 
-    Scalar metrics share one aggregate; each nested metric is one fold. The
-    per-metric frames are stacked by name and merged per entity, so an entity
+    Scalar ``sum``/``max``/``min`` metrics ride along the first nested
+    metric's aggregation chain; other scalar metrics share one aggregate;
+    each further nested metric is its own fold. When there is more than one
+    frame they are stacked by name and merged per entity, so an entity
     lacking a metric gets null. Nested columns stay native maps.
     """
     if not specs:
@@ -170,13 +185,16 @@ def multi_metric(df: DataFrame, specs: Sequence[MetricSpec], by: Sequence[str] =
     if len(entities) != 1:
         raise ValueError(f"all metrics must share one entity column, got {sorted(entities)}")
     entity = [*by, specs[0].entity]
-    frames = []
+    nested = [s for s in specs if s.agg_type == STRUCT_JSON]
     scalars = [s for s in specs if s.agg_type == COLUMNAR]
-    if scalars:
-        frames.append(scalar_metrics(df, scalars, by))
-    for s in specs:
-        if s.agg_type == STRUCT_JSON:
-            frames.append(nested_metric(df, s, by))
+    host = next((s for s in nested if s.agg_func is not None), None)
+    riders = [s for s in scalars if host is not None and s.agg_func in _REAGGREGATE]
+    rest = [s for s in scalars if s not in riders]
+    frames = []
+    if rest:
+        frames.append(scalar_metrics(df, rest, by))
+    for s in nested:
+        frames.append(nested_metric(df, s, by, riders if s is host else ()))
     names = [s.name for s in specs]
     if len(frames) == 1:
         return frames[0].select(*entity, *names)

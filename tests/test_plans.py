@@ -37,9 +37,9 @@ def test_no_python_and_two_shuffles_for_the_feature_rows(spark, small_dir):
     finally:
         spark.conf.unset("spark.sql.adaptive.enabled")
     assert "Python" not in plan and "ArrowEval" not in plan
-    exchanges = plan.count("Exchange hashpartitioning")
-    # Each metric branch reads the window through the same two shuffles.
-    assert exchanges <= 4, plan
+    # The daily counts and the per-device TTL window; the fold and the TTL metric reuse them.
+    assert plan.count("Exchange hashpartitioning") == 2, plan
+    assert "Union" not in plan
 
 
 def test_fold_depth_adds_no_shuffle(spark):
