@@ -54,3 +54,12 @@ def test_last_seen_joined_back_null_safe(spark):
     out = T.attach_last_seen(df, ["ifa"], "t").collect()
     assert sorted((r["ifa"] or "", r["t"] or 0, r["last_seen"]) for r in out) == [
         ("", 5, 9), ("", 9, 9), ("x", 0, 3), ("x", 3, 3)]
+
+
+def test_hot_entities_are_split_off(spark):
+    rows = [("hot", t) for t in range(50)] + [("cold", 7), (None, 3), (None, None)]
+    df = spark.createDataFrame(rows, "ifa string, t bigint")
+    for threshold in (10, 10_000):
+        out = T.attach_last_seen(df, ["ifa"], "t", hot_rows=threshold).collect()
+        assert len(out) == len(rows)
+        assert {(r["ifa"], r["last_seen"]) for r in out} == {("hot", 49), ("cold", 7), (None, 3)}
