@@ -18,7 +18,7 @@ from featurefold.operators import metrics as M
 from featurefold.operators import specs as Sp
 from featurefold.operators.specs import STRUCT_JSON, MetricSpec
 from featurefold.plans import impressions as J
-from featurefold.plans.defaults import DEFAULT_LOOKBACK, DEFAULT_RUN, DEFAULT_RUN_TIME
+from featurefold.plans.defaults import DEFAULT_LOOKBACK, DEFAULT_RUN_TIME
 from featurefold.plans.defaults import WINDOW_ROWS_SQL
 from featurefold.session import shared_root
 from featurefold.sources import tables as S

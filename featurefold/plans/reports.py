@@ -13,7 +13,6 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from featurefold.functions import keys as K
 from featurefold.functions import predicates as P
 from featurefold.functions.runtime import parse_run_time
 from featurefold.plans import impressions as J

@@ -9,7 +9,7 @@ import duckdb
 import pytest
 
 from featurefold import COUNT_METRIC
-from featurefold.plans import features, incremental, lifetimes, publishing, reports, slices, store
+from featurefold.plans import features, incremental, lifetimes, publishing, reports, store
 from featurefold.plans.defaults import VALID_IMPRESSIONS_SQL, WINDOW_ROWS_SQL
 from featurefold.streaming import window_counts
 
@@ -78,9 +78,6 @@ def test_multi_metric_and_document(spark, small_dir, con):
     window = con.sql(WINDOW_ROWS_SQL).df()
     mm = {r["ifa"]: r for r in features.multi_metric(spark, small_dir).collect()}
     assert set(mm) == set(window["ifa"])
-    docs = {r["ifa"]: r for r in features.feature_table_job(spark, small_dir).collect()} \
-        if hasattr(features, "feature_table_job") else None
-    assert docs is None
     feat = {r["ifa"]: r for r in publishing.feature_table_job(spark, small_dir).collect()}
     for ifa, r in mm.items():
         rows = window[window["ifa"] == ifa]
@@ -93,12 +90,10 @@ def test_multi_metric_and_document(spark, small_dir, con):
             assert last[w["exchange"]][w["app_id"]] >= w["max_request_unixtime"]
         latest = json.loads(r["impressions__latest_app_per_exch"])
         for ex, g in rows.groupby("exchange"):
-            best = g.sort_values(["max_request_unixtime", "app_id"], ascending=False,
-                                 na_position="first").iloc[0]
             top_t = g["max_request_unixtime"].max()
             tied = g[g["max_request_unixtime"] == top_t]["app_id"]
             want = None if tied.isna().all() else max(tied.dropna())
-            assert latest[ex] == want, (ifa, ex, best)
+            assert latest[ex] == want, (ifa, ex)
     fd = {r["ifa"]: json.loads(r["feature_doc"]) for r in features.feature_document(spark, small_dir).collect()}
     for ifa, doc in fd.items():
         names = [k for k in doc if k != "updated_at"]

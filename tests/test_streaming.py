@@ -30,6 +30,7 @@ def test_store_stream_refreshes_touched_devices(spark, small_dir, scratch_dir):
     import json
 
     from featurefold import COUNT_METRIC
+    from featurefold.functions.runtime import run_time_from_epoch
     from featurefold.plans import impressions as J
     from featurefold.sources.tables import read_impressions, read_table
     from featurefold.streaming import store_updates
@@ -41,7 +42,7 @@ def test_store_stream_refreshes_touched_devices(spark, small_dir, scratch_dir):
     got = {r["ifa"]: r for r in store_updates.current_store(spark, root).collect()}
     raw = read_impressions(spark, small_dir)
     newest = raw.agg({"ingest_unixtime": "max"}).first()[0]
-    run = J.run_time_from_epoch(newest - newest % 900)
+    run = run_time_from_epoch(newest - newest % 900)
     feats = {r["ifa"]: r for r in J.feature_rows(J.window_rows(raw, run), run).collect()}
     assert set(got) == set(feats) | {r["ifa"] for r in initial.collect()}
     for ifa, f in feats.items():
