@@ -94,6 +94,13 @@ def test_multi_metric_and_document(spark, small_dir, con):
             tied = g[g["max_request_unixtime"] == top_t]["app_id"]
             want = None if tied.isna().all() else max(tied.dropna())
             assert latest[ex] == want, (ifa, ex)
+        earliest = json.loads(r["impressions__first_app_per_exch"])
+        for ex, g in rows.groupby("exchange"):
+            timed = g[g["max_request_unixtime"].notna()]
+            pool = timed[timed["max_request_unixtime"] == timed["max_request_unixtime"].min()] \
+                if len(timed) else g
+            want = None if pool["app_id"].isna().all() else min(pool["app_id"].dropna())
+            assert earliest[ex] == want, (ifa, ex)
     fd = {r["ifa"]: json.loads(r["feature_doc"]) for r in features.feature_document(spark, small_dir).collect()}
     for ifa, doc in fd.items():
         names = [k for k in doc if k != "updated_at"]
