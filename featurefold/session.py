@@ -16,7 +16,15 @@ def shared_root(spark: SparkSession) -> str:
     without one gets a fresh temporary folder; a cluster session without one is
     an error, because a machine-local folder would not survive a lost executor.
     """
-    sc = spark.sparkContext
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if configured:
+            return configured
+        raise RuntimeError(
+            "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
+        ) from None
     current = sc.getCheckpointDir()
     if current:
         return current
