@@ -74,3 +74,15 @@ def test_write_tasks_bound_files(spark, small_dir, scratch_dir):
         S.write_snapshot(window, root, write_tasks=n)
         assert 1 <= len(_data_files(S.partition_location(root, run.partition_values))) <= n
         assert S.read_snapshot(spark, root, J.WINDOW_SCHEMA).count() == window.count()
+
+
+def test_command_line_refresh(spark, small_dir, scratch_dir, capsys):
+    from featurefold import cli
+    code = cli.main(["refresh", "--execution-datetime", "2026-02-20T07:50:00",
+                     "--impressions-path", f"{small_dir}/impressions.parquet",
+                     "--prefix", f"{scratch_dir}/out", "--window-table", "cli_window",
+                     "--feature-table", "cli_features"])
+    assert code == 0
+    lines = capsys.readouterr().out.strip().splitlines()
+    assert [ln.split("\t")[0] for ln in lines] == ["sliding_window", "sliding_window_base_columns"]
+    assert spark.table("cli_features").count() == int(lines[1].split("\t")[1])
