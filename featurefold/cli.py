@@ -1,4 +1,5 @@
-"""Command line for scheduled runs: ``spark-submit -m featurefold.cli refresh ...``.
+"""Command line for scheduled runs: ``spark-submit featurefold/cli.py refresh ...``
+(with the package on ``--py-files``) or ``python -m featurefold.cli refresh ...``.
 
 Reads the impression table by catalog name (or a Parquet folder), validates
 the run time before reading anything, publishes the window and feature
