@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from featurefold import COUNT_METRIC
 from featurefold.functions.runtime import run_time_from_epoch
@@ -25,6 +26,8 @@ from featurefold.session import fresh_folder, is_done, mark_done
 from featurefold.sources import tables as Tb
 
 _KEYS = list(M.WINDOW_KEYS)
+# Columns of the maintained table between runs (the window table without TTL).
+STATE_SCHEMA = StructType(J.WINDOW_SCHEMA.fields[:8])
 
 
 def _slice(raw: DataFrame, lo: int, hi: int, cfg: J.JobConfig) -> DataFrame:
@@ -66,7 +69,7 @@ def maintain_window(spark: SparkSession, raw: DataFrame, runs: list[int], state_
     for r in runs:
         path = f"{state_root}/run={r}"
         if is_done(spark, path):
-            previous, prev_run = spark.read.parquet(path), r
+            previous, prev_run = spark.read.schema(STATE_SCHEMA).parquet(path), r
             continue
         if previous is None:
             counted = _slice(raw, r - cfg.lookback_seconds, r, cfg)
@@ -74,7 +77,7 @@ def maintain_window(spark: SparkSession, raw: DataFrame, runs: list[int], state_
             counted = merge_run(previous, raw, prev_run, r, cfg)
         counted.write.mode("overwrite").parquet(path)
         mark_done(spark, path)
-        previous, prev_run = spark.read.parquet(path), r
+        previous, prev_run = spark.read.schema(STATE_SCHEMA).parquet(path), r
     run = run_time_from_epoch(prev_run)
     with_ttl = T.with_ttl_over_window(previous, ["ifa"], "max_request_unixtime", now=run.epoch,
                                       interval_start=run.epoch - cfg.lookback_seconds,

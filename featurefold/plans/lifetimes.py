@@ -44,6 +44,9 @@ def ttl_case_counts(spark: SparkSession, data_dir: str, now: int = DEFAULT_TTL_N
                              now, now - interval_seconds, horizon)
 
 
+REPLAY_STATE_SCHEMA = "ifa string, last_active_run bigint, expires_at bigint"
+
+
 def replay_ttl_runs(spark: SparkSession, raw: DataFrame, runs: list[int], state_root: str,
                     cfg: J.JobConfig = J.JobConfig()) -> DataFrame:
     """Replay refresh runs in time order, keeping each device's latest active run and expiry.
@@ -73,7 +76,7 @@ def replay_ttl_runs(spark: SparkSession, raw: DataFrame, runs: list[int], state_
                       .select("ifa", "s.last_active_run", "s.expires_at"))
         path = f"{state_root}/run={run.epoch}"
         merged.write.mode("overwrite").parquet(path)
-        state = spark.read.parquet(path)
+        state = spark.read.schema(REPLAY_STATE_SCHEMA).parquet(path)
     return state
 
 
