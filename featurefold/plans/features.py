@@ -224,7 +224,7 @@ def combined_device_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return joined.select("ifa", "ttl", doc.alias("profile_doc"))
 
 
-def _json_level_sql(source: str, keys: list[str], value: str, name: str) -> str:
+def json_levels_sql(source: str, keys: list[str], value: str, name: str) -> str:
     """DuckDB SQL folding ``value`` per full key path into sorted JSON text levels."""
     sql = source
     current = value
@@ -245,11 +245,11 @@ SCALAR_METRICS_SQL = f"""
 SELECT ifa, max(ttl) AS ttl, CAST(sum(impression_count) AS BIGINT) AS impressions__count_7d,
        count(DISTINCT trunc_day_request_unixtime) AS impressions__days_active_7d
 FROM {_WINDOW} GROUP BY ifa"""
-APP_DAY_COUNTS_SQL = _json_level_sql(
+APP_DAY_COUNTS_SQL = json_levels_sql(
     f"SELECT ifa, app_id, trunc_day_request_unixtime, CAST(CAST(sum(impression_count) AS BIGINT) AS VARCHAR) AS v "
     f"FROM {_WINDOW} GROUP BY ALL",
     ["ifa", "app_id", "trunc_day_request_unixtime"], "v", "impressions__app_day_counts")
-LAST_SEEN_TREE_SQL = _json_level_sql(
+LAST_SEEN_TREE_SQL = json_levels_sql(
     f"SELECT *, CAST(max_request_unixtime AS VARCHAR) AS v FROM {_WINDOW}",
     list(M.WINDOW_KEYS), "v", "last_seen_tree")
 METRIC_SPEC_CHECKS_SQL = """
@@ -269,12 +269,12 @@ FROM {_WINDOW}
 QUALIFY row_number() OVER (PARTITION BY ifa, exchange
    ORDER BY max_request_unixtime DESC NULLS LAST, impression_count DESC NULLS LAST,
             adunit DESC, activity DESC, app_id DESC NULLS LAST, trunc_day_request_unixtime DESC) = 1"""
-LATEST_SIGNALS_SQL = _json_level_sql(
+LATEST_SIGNALS_SQL = json_levels_sql(
     "SELECT ifa, signal, CASE WHEN value IS NULL THEN 'null' ELSE CAST(to_json(value) AS VARCHAR) END AS v "
     "FROM device_signals QUALIFY row_number() OVER (PARTITION BY ifa, signal "
     "ORDER BY observed_unixtime DESC NULLS LAST, value DESC NULLS LAST) = 1",
     ["ifa", "signal"], "v", "latest_signals")
-EARLIEST_SIGNALS_SQL = _json_level_sql(
+EARLIEST_SIGNALS_SQL = json_levels_sql(
     "SELECT ifa, signal, CASE WHEN value IS NULL THEN 'null' ELSE CAST(to_json(value) AS VARCHAR) END AS v "
     "FROM device_signals QUALIFY row_number() OVER (PARTITION BY ifa, signal "
     "ORDER BY observed_unixtime ASC NULLS LAST, value ASC NULLS LAST) = 1",
