@@ -122,9 +122,14 @@ def top1_per_group(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_document(spark: SparkSession, data_dir: str,
                      run_time: str = DEFAULT_RUN_TIME) -> DataFrame:
-    """Per device: all metrics but ``ttl`` and the update time packed into one JSON document."""
+    """Per device: all metrics but ``ttl`` and the update time packed into one JSON document.
+
+    Members are named as the columns of :func:`multi_metric` (the count tree
+    as ``impression_count``), in that order; nested metrics are objects.
+    """
     df, specs = multi_metric_native(spark, data_dir, run_time)
-    metrics = [s.name for s in specs if s.name != "ttl"]
+    df = df.withColumnRenamed(COUNT_METRIC, "impression_count")
+    metrics = [c for c in df.columns if c not in ("ifa", "ttl")]
     doc = F.to_json(F.struct(*[F.col(m) for m in metrics],
                              F.lit(parse_run_time(run_time).millis).alias("updated_at")))
     return df.select("ifa", "ttl", doc.alias("feature_doc"))

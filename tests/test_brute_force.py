@@ -105,8 +105,10 @@ def test_multi_metric_and_document(spark, small_dir, con):
     for ifa, doc in fd.items():
         names = [k for k in doc if k != "updated_at"]
         assert "ttl" not in names and doc["updated_at"] == 1771573800000
-        assert doc[COUNT_METRIC] == json.loads(mm[ifa]["impression_count"])
+        assert doc["impression_count"] == json.loads(mm[ifa]["impression_count"])
         assert list(doc)[-1] == "updated_at"
+        order = [c for c in mm[ifa].asDict() if c not in ("ifa", "ttl")]
+        assert [k for k in doc if k != "updated_at"] == [c for c in order if mm[ifa][c] is not None]
 
 
 def test_union_and_coalesce(spark, small_dir):
