@@ -13,6 +13,7 @@ from __future__ import annotations
 import argparse
 import sys
 
+from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 from featurefold.functions.runtime import parse_run_time
@@ -20,6 +21,30 @@ from featurefold.plans import impressions as J
 from featurefold.sources import tables as Tb
 
 
+# Session defaults for large inputs, applied only where spark-submit set nothing:
+# adaptive execution re-plans joins and coalesces small shuffle partitions, the
+# skew-join rule splits oversized join partitions, and input and shuffle
+# partitions aim at a few hundred megabytes so they fit executor memory.
+CLUSTER_DEFAULTS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.shuffle.partitions": "2000",
+}
+
+
+def session(app_name: str = "featurefold-refresh") -> SparkSession:
+    """A session with :data:`CLUSTER_DEFAULTS` where the submitted configuration is silent."""
+    submitted = SparkConf()
+    builder = SparkSession.builder.appName(app_name)
+    for key, value in CLUSTER_DEFAULTS.items():
+        if not submitted.contains(key):
+            builder = builder.config(key, value)
+    return builder.getOrCreate()
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="featurefold")
     sub = parser.add_subparsers(dest="command", required=True)
@@ -37,7 +62,7 @@ def main(argv: list[str] | None = None) -> int:
     args = parser.parse_args(argv)
 
     parse_run_time(args.execution_datetime)
-    spark = SparkSession.builder.appName("featurefold-refresh").getOrCreate()
+    spark = session()
     if args.impressions_table:
         raw = Tb.catalog_scan(spark, args.impressions_table)
     else:
