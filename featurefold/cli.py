@@ -36,7 +36,13 @@ CLUSTER_DEFAULTS = {
 
 
 def session(app_name: str = "featurefold-refresh") -> SparkSession:
-    """A session with :data:`CLUSTER_DEFAULTS` where the submitted configuration is silent."""
+    """A session with :data:`CLUSTER_DEFAULTS` where the submitted configuration is silent.
+
+    An already running session is used as it is.
+    """
+    active = SparkSession.getActiveSession()
+    if active is not None:
+        return active
     submitted = SparkConf()
     builder = SparkSession.builder.appName(app_name)
     for key, value in CLUSTER_DEFAULTS.items():

@@ -86,3 +86,10 @@ def test_command_line_refresh(spark, small_dir, scratch_dir, capsys):
     lines = capsys.readouterr().out.strip().splitlines()
     assert [ln.split("\t")[0] for ln in lines] == ["sliding_window", "sliding_window_base_columns"]
     assert spark.table("cli_features").count() == int(lines[1].split("\t")[1])
+
+
+def test_command_line_keeps_a_running_session(spark):
+    from featurefold import cli
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    assert cli.session() is spark
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
