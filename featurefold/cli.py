@@ -24,14 +24,17 @@ from featurefold.sources import tables as Tb
 # Session defaults for large inputs, applied only where spark-submit set nothing:
 # adaptive execution re-plans joins and coalesces small shuffle partitions, the
 # skew-join rule splits oversized join partitions, and input and shuffle
-# partitions aim at a few hundred megabytes so they fit executor memory.
+# partitions aim at a few hundred megabytes so they fit executor memory. The
+# first shuffle of a week of impressions at ~100 TB input is several TB even
+# after partial aggregation, so the initial shuffle width is high; adaptive
+# execution coalesces the later, smaller stages.
 CLUSTER_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.files.maxPartitionBytes": "256m",
-    "spark.sql.shuffle.partitions": "2000",
+    "spark.sql.shuffle.partitions": "20000",
 }
 
 
