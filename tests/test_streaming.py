@@ -48,3 +48,30 @@ def test_store_stream_refreshes_touched_devices(spark, small_dir, scratch_dir):
     for ifa, f in feats.items():
         assert got[ifa]["ttl"] == f["ttl"]
         assert json.loads(got[ifa]["amp_imp_data"])[COUNT_METRIC] == json.loads(f["amp_imp_data"])[COUNT_METRIC]
+
+
+def test_streams_resume_when_new_files_arrive(spark, small_dir, scratch_dir):
+    import os
+
+    import pyarrow.parquet as pq
+    from pyspark.sql import functions as F
+
+    from featurefold.sources.tables import read_impressions
+
+    raw = read_impressions(spark, small_dir)
+    cut = raw.approxQuantile("ingest_unixtime", [0.5], 0.0)[0]
+    source = f"{scratch_dir}/arrivals"
+    os.makedirs(source)
+    pq.write_table(raw.where(F.col("ingest_unixtime") <= cut).toArrow(), f"{source}/impressions_1.parquet")
+    root, cp = f"{scratch_dir}/counts", f"{scratch_dir}/cp_counts"
+    target, cp2 = f"{scratch_dir}/landed", f"{scratch_dir}/cp_landed"
+    window_counts.stream_window_counts(spark, source, root, cp)
+    ingest.land_impressions(spark, source, target, cp2)
+    first = window_counts.current_window_counts(spark, root).count()
+    pq.write_table(raw.where(F.col("ingest_unixtime") > cut).toArrow(), f"{source}/impressions_2.parquet")
+    window_counts.stream_window_counts(spark, source, root, cp)
+    ingest.land_impressions(spark, source, target, cp2)
+    got = window_counts.current_window_counts(spark, root)
+    assert 0 < first <= got.count()
+    assert _multiset(got) == _multiset(slices.minimum_slice_counts(spark, small_dir))
+    assert _multiset(ingest.read_landed(spark, target)) == _multiset(raw)
