@@ -70,7 +70,9 @@ def stream_late_drop_counts(spark: SparkSession, data_dir: str, lateness: str =
     Event time is ``request_unixtime``; a row claiming an event after its own
     arrival is not a real event time and is left out so that it cannot push
     the watermark ahead. Windows are emitted once the watermark passes them
-    (append mode) to a Parquet sink.
+    (append mode) to a Parquet sink. A row is dropped when its window was
+    already closed by the watermark of an earlier micro-batch; rows arriving
+    in the same micro-batch that moves the watermark still count.
     """
     target = target or fresh_folder(spark, "late-drop-counts")
     checkpoint = checkpoint or f"{target}-checkpoint"

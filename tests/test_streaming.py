@@ -75,3 +75,42 @@ def test_streams_resume_when_new_files_arrive(spark, small_dir, scratch_dir):
     assert 0 < first <= got.count()
     assert _multiset(got) == _multiset(slices.minimum_slice_counts(spark, small_dir))
     assert _multiset(ingest.read_landed(spark, target)) == _multiset(raw)
+
+
+def test_late_rows_are_dropped_after_their_window_closed(spark, small_dir, scratch_dir):
+    import os
+
+    import duckdb
+    import pyarrow.parquet as pq
+    from pyspark.sql import functions as F
+
+    from featurefold.functions import predicates as P
+    from featurefold.sources.tables import read_impressions
+
+    raw = read_impressions(spark, small_dir)
+    valid = raw.where(P.is_in_app() & P.is_valid_device_id() & P.is_allowed_exchange()
+                      & (F.col("request_unixtime") <= F.col("ingest_unixtime")))
+    newest = valid.agg(F.max("request_unixtime")).first()[0]
+    source = f"{scratch_dir}/arrivals"
+    os.makedirs(source)
+    pq.write_table(raw.toArrow(), f"{source}/impressions_1.parquet")
+    # Made up for the test: one valid row an hour after the newest event, which moves the
+    # watermark, then copies of the oldest valid rows re-delivered much later.
+    bump = valid.limit(1).withColumns({"request_unixtime": F.lit(newest + 3600),
+                                        "ingest_unixtime": F.lit(newest + 3601)})
+    late = (valid.orderBy("request_unixtime").limit(5)
+            .withColumn("ingest_unixtime", F.lit(newest + 7200)))
+    pq.write_table(bump.toArrow(), f"{source}/impressions_2.parquet")
+    pq.write_table(late.toArrow(), f"{source}/impressions_3.parquet")
+    got = window_counts.stream_late_drop_counts(spark, source, "2 hours", f"{scratch_dir}/late")
+    con = duckdb.connect()
+    con.execute(f"""CREATE VIEW v AS SELECT *, request_unixtime - request_unixtime % 900 AS w
+        FROM read_parquet(['{source}/impressions_1.parquet', '{source}/impressions_2.parquet'])
+        WHERE (publisher_type IS NULL OR lower(publisher_type) = 'app')
+          AND ifa IS NOT NULL AND length(ifa) = 32 AND ifa <> repeat('0', 32)
+          AND exchange IN ('ironsource','vungle','unity','applovin','fyber','chartboost','adx')
+          AND request_unixtime <= ingest_unixtime""")
+    wm = newest + 3600 - 7200
+    want = dict(((r[0], r[1]), r[2]) for r in con.sql(
+        f"SELECT exchange, w, count(*) FROM v GROUP BY exchange, w HAVING w + 900 <= {wm}").fetchall())
+    assert {(r["exchange"], r["window_start"]): r["impressions"] for r in got.collect()} == want
