@@ -245,7 +245,7 @@ def repeated_impression_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def partition_date_skew(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per storage date partition and lag in days behind the rows' event day."""
     raw = S.read_impressions(spark, data_dir)
-    lag = (F.unix_date(F.to_date("partition_date")).cast("long")
+    lag = (F.unix_date(F.try_to_date(F.col("partition_date"))).cast("long")
            - F.floor(F.col("request_unixtime") / 86400).cast("long"))
     return (raw.select("partition_date", lag.alias("lag_days"))
             .groupBy("partition_date", "lag_days").agg(F.count(F.lit(1)).alias("rows")))
