@@ -35,15 +35,24 @@ def _valid(spark: SparkSession, data_dir: str, run_time: str) -> DataFrame:
 
 def device_activity_summary(spark: SparkSession, data_dir: str,
                             run_time: str = DEFAULT_RUN_TIME) -> DataFrame:
-    """Per device: valid impressions, distinct apps, exchanges and days, first and last seen."""
+    """Per device: valid impressions, distinct apps, exchanges and days, first and last seen.
+
+    Rows are first reduced to one per device, exchange, app and day (partially
+    aggregated, which also spreads a hot device over its combinations); the
+    three distinct counts then expand only those reduced rows, not every
+    impression.
+    """
     v = _valid(spark, data_dir, run_time)
-    return v.groupBy("ifa").agg(
-        F.count(F.lit(1)).alias("impressions"),
+    combos = v.groupBy("ifa", "exchange", "app_id", "trunc_day_request_unixtime").agg(
+        F.count(F.lit(1)).alias("n"), F.min("request_unixtime").alias("lo"),
+        F.max("request_unixtime").alias("hi"))
+    return combos.groupBy("ifa").agg(
+        F.sum("n").alias("impressions"),
         F.count_distinct("app_id").alias("apps"),
         F.count_distinct("exchange").alias("exchanges"),
         F.count_distinct("trunc_day_request_unixtime").alias("days"),
-        F.min("request_unixtime").alias("first_seen"),
-        F.max("request_unixtime").alias("last_seen"),
+        F.min("lo").alias("first_seen"),
+        F.max("hi").alias("last_seen"),
     )
 
 
@@ -101,11 +110,11 @@ def heavy_devices(spark: SparkSession, data_dir: str, run_time: str = DEFAULT_RU
 
     The top-k is a ``TakeOrderedAndProject`` (a bounded heap per task); the
     ranking window then runs over those ``top`` rows only, and the total is a
-    scalar subquery.
+    scalar subquery over the same per-device counts (one shuffle, reused).
     """
     v = _valid(spark, data_dir, run_time)
-    total = v.select(F.count(F.lit(1))).scalar()
     per_device = v.groupBy("ifa").agg(F.count(F.lit(1)).alias("impressions"))
+    total = per_device.select(F.sum("impressions")).scalar()
     head = per_device.orderBy(F.desc("impressions"), F.asc("ifa")).limit(top)
     rank = F.row_number().over(Window.orderBy(F.desc("impressions"), F.asc("ifa")))
     return head.select(rank.cast("int").alias("rank"), "ifa", "impressions",
