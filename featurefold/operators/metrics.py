@@ -120,21 +120,26 @@ def fold(df: DataFrame, entity: Sequence[str], levels: Sequence[str], value_col:
 
 
 def nested_metric(df: DataFrame, spec: MetricSpec, by: Sequence[str] = (),
-                  carry: Sequence[MetricSpec] = ()) -> DataFrame:
+                  carry: Sequence[MetricSpec] = (), unique_paths: bool = False) -> DataFrame:
     """Evaluate one ``struct_json`` specification: leaf per path, then the fold.
 
     ``by`` are extra leading keys (for example a run id when several runs are
     computed together). ``carry`` are scalar specifications with ``sum``,
-    ``max`` or ``min`` computed in the same aggregation chain.
+    ``max`` or ``min`` computed in the same aggregation chain. With
+    ``unique_paths`` the caller guarantees one input row per full path (as
+    the window table has per six-column key); ``sum``, ``max`` and ``min``
+    of one row are the row's value, so that leaf aggregation is skipped.
     """
     entity = [*by, spec.entity]
     path = [*entity, *spec.levels]
     leaf = f"__leaf_{spec.name}"
     carried = {s.name: s.agg_func for s in carry}
-    if spec.agg_func is None and not carry:
-        leaves = df.select(*path, F.col(spec.metric_cols[0]).alias(leaf))
-    elif spec.agg_func is None:
+    single_row = unique_paths and spec.agg_func in _REAGGREGATE
+    if spec.agg_func is None and carry:
         raise ValueError("scalar metrics cannot ride along a pass-through metric")
+    if spec.agg_func is None or single_row:
+        leaves = df.select(*path, F.col(spec.metric_cols[0]).alias(leaf),
+                           *[F.col(s.metric_cols[0]).alias(s.name) for s in carry])
     else:
         leaves = df.groupBy(*path).agg(
             aggregate_expression(spec.agg_func, spec.metric_cols).alias(leaf),
@@ -170,7 +175,8 @@ def coalesce_per_entity(df: DataFrame, entity: Sequence[str], columns: Sequence[
     return df.groupBy(*entity).agg(*[F.first(c, ignorenulls=True).alias(c) for c in columns])
 
 
-def multi_metric(df: DataFrame, specs: Sequence[MetricSpec], by: Sequence[str] = ()) -> DataFrame:
+def multi_metric(df: DataFrame, specs: Sequence[MetricSpec], by: Sequence[str] = (),
+                 unique_paths: tuple[str, ...] = ()) -> DataFrame:
     """Evaluate metrics into one row per entity and one column per metric.
 
     Scalar ``sum``/``max``/``min`` metrics ride along the first nested
@@ -178,6 +184,8 @@ def multi_metric(df: DataFrame, specs: Sequence[MetricSpec], by: Sequence[str] =
     each further nested metric is its own fold. When there is more than one
     frame they are stacked by name and merged per entity, so an entity
     lacking a metric gets null. Nested columns stay native maps.
+    ``unique_paths`` names the columns (after ``by``) that are already unique
+    in ``df``; nested metrics grouped by exactly them skip their leaf step.
     """
     if not specs:
         raise ValueError("no metrics given")
@@ -194,7 +202,8 @@ def multi_metric(df: DataFrame, specs: Sequence[MetricSpec], by: Sequence[str] =
     if rest:
         frames.append(scalar_metrics(df, rest, by))
     for s in nested:
-        frames.append(nested_metric(df, s, by, riders if s is host else ()))
+        frames.append(nested_metric(df, s, by, riders if s is host else (),
+                                    unique_paths=tuple(s.group_cols) == tuple(unique_paths)))
     names = [s.name for s in specs]
     if len(frames) == 1:
         return frames[0].select(*entity, *names)

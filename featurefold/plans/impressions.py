@@ -144,7 +144,7 @@ def window_table(raw: DataFrame, run: RunTime, cfg: JobConfig = JobConfig()) ->
 
 def feature_metrics(window: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per device: the nested count object (native map) and the greatest TTL."""
-    return M.multi_metric(window, FEATURE_SPECS, by)
+    return M.multi_metric(window, FEATURE_SPECS, by, unique_paths=WINDOW_KEYS)
 
 
 def feature_rows(window: DataFrame, run: RunTime) -> DataFrame:

@@ -107,3 +107,14 @@ def test_fold_needs_a_level(spark):
     df = spark.createDataFrame([("A", 1)], "ifa string, n bigint")
     with pytest.raises(ValueError):
         M.fold(df, ["ifa"], [], "n", "m")
+
+
+def test_unique_paths_skip_gives_the_same_tree(spark):
+    df = spark.createDataFrame([("A", "e1", "x", 2, 9), ("A", "e1", None, 3, 4), ("B", "e2", "y", 1, 5)],
+                               "ifa string, ex string, app string, n bigint, t bigint")
+    specs = [MetricSpec("tree", "struct_json", ("ifa", "ex", "app"), ("n",), "sum"),
+             MetricSpec("last", "columnar", ("ifa",), ("t",), "max")]
+    full = M.multi_metric(df, specs).withColumn("tree", F.to_json("tree"))
+    skip = M.multi_metric(df, specs, unique_paths=("ifa", "ex", "app")).withColumn("tree", F.to_json("tree"))
+    assert sorted(map(tuple, full.collect())) == sorted(map(tuple, skip.collect()))
+    assert {r["ifa"]: r["tree"] for r in skip.collect()} == {"A": '{"e1":{"x":2}}', "B": '{"e2":{"y":1}}'}
