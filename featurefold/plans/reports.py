@@ -37,22 +37,18 @@ def device_activity_summary(spark: SparkSession, data_dir: str,
                             run_time: str = DEFAULT_RUN_TIME) -> DataFrame:
     """Per device: valid impressions, distinct apps, exchanges and days, first and last seen.
 
-    Rows are first reduced to one per device, exchange, app and day (partially
-    aggregated, which also spreads a hot device over its combinations); the
-    three distinct counts then expand only those reduced rows, not every
-    impression.
+    Spark plans the three distinct counts as one expand followed by a partial
+    aggregation, so what shuffles is at most the distinct (device, value)
+    pairs of each task, never the raw rows.
     """
     v = _valid(spark, data_dir, run_time)
-    combos = v.groupBy("ifa", "exchange", "app_id", "trunc_day_request_unixtime").agg(
-        F.count(F.lit(1)).alias("n"), F.min("request_unixtime").alias("lo"),
-        F.max("request_unixtime").alias("hi"))
-    return combos.groupBy("ifa").agg(
-        F.sum("n").alias("impressions"),
+    return v.groupBy("ifa").agg(
+        F.count(F.lit(1)).alias("impressions"),
         F.count_distinct("app_id").alias("apps"),
         F.count_distinct("exchange").alias("exchanges"),
         F.count_distinct("trunc_day_request_unixtime").alias("days"),
-        F.min("lo").alias("first_seen"),
-        F.max("hi").alias("last_seen"),
+        F.min("request_unixtime").alias("first_seen"),
+        F.max("request_unixtime").alias("last_seen"),
     )
 
 
