@@ -28,6 +28,9 @@ from featurefold.sources import tables as Tb
 _KEYS = list(M.WINDOW_KEYS)
 # Columns of the maintained table between runs (the window table without TTL).
 STATE_SCHEMA = StructType(J.WINDOW_SCHEMA.fields[:8])
+# Signed counts per run and key, as written by :func:`run_deltas`.
+DELTA_SCHEMA = ("ifa string, exchange string, adunit string, activity string, app_id string, "
+                "trunc_day_request_unixtime bigint, n bigint, m bigint, run bigint")
 
 
 def _slice(raw: DataFrame, lo: int, hi: int, cfg: J.JobConfig) -> DataFrame:
@@ -56,15 +59,58 @@ def merge_run(previous: DataFrame, raw: DataFrame, prev_run: int, run: int,
             .where(F.col(COUNT_METRIC) > 0))
 
 
+def run_deltas(spark: SparkSession, raw: DataFrame, runs: list[int],
+               cfg: J.JobConfig = J.JobConfig()) -> DataFrame:
+    """Signed daily counts of every run after the first, from one scan.
+
+    Run ``R`` (after ``P``) gains the rows of ``(P, R]`` (+1, with their time)
+    and loses those of ``[P - L, R - L)`` (-1). The slices are matched by an
+    equi-join on the day plus a time range against a broadcast slice table
+    whose size is two rows per run and day touched (the schedule's size).
+    """
+    lb = cfg.lookback_seconds
+    pieces = []
+    for prev, run in zip(runs, runs[1:]):
+        for lo, hi, sign in ((prev + 1, run, 1), (prev - lb, run - lb - 1, -1)):
+            for day in range(lo - lo % 86400, hi - hi % 86400 + 1, 86400):
+                pieces.append((run, day, max(lo, day), min(hi, day + 86399), sign))
+    slices = F.broadcast(spark.createDataFrame(
+        pieces, "run bigint, trunc_day_request_unixtime bigint, lo bigint, hi bigint, sign int"))
+    valid = J.valid_impressions(raw, runs[0] - lb, runs[-1], cfg.exchanges)
+    matched = valid.join(slices, "trunc_day_request_unixtime").where(
+        F.col("request_unixtime").between(F.col("lo"), F.col("hi")))
+    return matched.groupBy("run", *_KEYS).agg(
+        F.sum("sign").cast("long").alias("n"),
+        F.max(F.when(F.col("sign") > 0, F.col("request_unixtime"))).alias("m"))
+
+
+def merge_deltas(previous: DataFrame, deltas: DataFrame) -> DataFrame:
+    """The counted window after applying one run's signed counts to the previous one."""
+    kept = previous.select(*_KEYS, F.col(COUNT_METRIC).alias("n"),
+                           F.col("max_request_unixtime").alias("m"))
+    return (kept.unionByName(deltas.select(*_KEYS, "n", "m")).groupBy(*_KEYS)
+            .agg(F.sum("n").alias(COUNT_METRIC), F.max("m").alias("max_request_unixtime"))
+            .where(F.col(COUNT_METRIC) > 0))
+
+
 def maintain_window(spark: SparkSession, raw: DataFrame, runs: list[int], state_root: str,
                     cfg: J.JobConfig = J.JobConfig()) -> DataFrame:
     """Keep the window table current over ``runs`` (in time order); return the last one.
 
-    The first run is counted in full; later runs merge their slices. Runs
-    already completed under ``state_root`` are skipped.
+    The first run is counted in full. The signed slice counts of all later
+    runs come from one scan and are written once, partitioned by run; each
+    run then merges only its own partition into the previous table and
+    writes the result. Runs already completed under ``state_root`` are
+    skipped, so a stopped sequence resumes where it stopped.
     """
     if not runs:
         raise ValueError("no runs given")
+    deltas_path = f"{state_root}/deltas"
+    if len(runs) > 1 and not is_done(spark, deltas_path):
+        (run_deltas(spark, raw, runs, cfg).repartition("run")
+         .write.mode("overwrite").partitionBy("run").parquet(deltas_path))
+        mark_done(spark, deltas_path)
+    deltas = (spark.read.schema(DELTA_SCHEMA).parquet(deltas_path) if len(runs) > 1 else None)
     previous, prev_run = None, None
     for r in runs:
         path = f"{state_root}/run={r}"
@@ -74,7 +120,7 @@ def maintain_window(spark: SparkSession, raw: DataFrame, runs: list[int], state_
         if previous is None:
             counted = _slice(raw, r - cfg.lookback_seconds, r, cfg)
         else:
-            counted = merge_run(previous, raw, prev_run, r, cfg)
+            counted = merge_deltas(previous, deltas.where(F.col("run") == r))
         counted.write.mode("overwrite").parquet(path)
         mark_done(spark, path)
         previous, prev_run = spark.read.schema(STATE_SCHEMA).parquet(path), r

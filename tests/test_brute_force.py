@@ -187,6 +187,10 @@ def test_incremental_runs_match_batch(spark, small_dir, scratch_dir):
     assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
     again = incremental.maintain_window(spark, raw, runs, f"{scratch_dir}/m")
     assert again.count() == want.count()
+    start = J.window_rows(raw, J.parse_run_time("2026-02-20T00:00:00")).drop("ttl")
+    step = incremental.merge_run(start, raw, runs[0], runs[1])
+    one = J.window_rows(raw, J.parse_run_time("2026-02-20T00:15:00")).drop("ttl")
+    assert sorted(map(tuple, step.collect()), key=str) == sorted(map(tuple, one.collect()), key=str)
     state = lifetimes.replay_ttl_runs(spark, raw, runs, f"{scratch_dir}/t").collect()
     valid = J.valid_impressions(raw, runs[0] - 900, runs[-1]).collect()
     expect = {}
