@@ -1,13 +1,15 @@
 """Run-by-run maintenance of the window table instead of recounting the week.
 
 Between runs ``P`` and ``R`` the closed window ``[R - L, R]`` gains the
-impressions of ``(P, R]`` and loses those of ``[P - L, R - L)``. Each run reads
-just those two thin time slices (pushed down to the scan), turns them into
-signed daily counts and merges them into the previous table by the six-column
-key (null-safe). A key's latest time only leaves the window together with all
-of its rows, so ``max`` stays exact. Each run's table is written to the state
+impressions of ``(P, R]`` and loses those of ``[P - L, R - L)``. The signed
+daily counts of those slices are computed for every run in one scan and
+written once, partitioned by run; each run then merges its own partition
+into the previous table by the six-column key (a null key is an ordinary
+group). A key's latest time only leaves the window together with all of its
+rows, so ``max`` stays exact. Each run's table is written to the state
 folder, which bounds lineage to one run and lets a stopped sequence resume
-from the last completed run.
+from the last completed run. :func:`merge_run` is the same step for a
+single scheduled run reading its two slices directly.
 """
 
 from __future__ import annotations
