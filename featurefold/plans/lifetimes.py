@@ -11,9 +11,8 @@ from featurefold.plans import impressions as J
 from featurefold.plans.publishing import day_runs
 from featurefold.plans.defaults import (DEFAULT_HORIZON, DEFAULT_TTL_INTERVAL_SECONDS,
                                         DEFAULT_TTL_NOW)
-from featurefold.session import fresh_folder
+from featurefold.session import fresh_folder, is_done, mark_done
 from featurefold.sources import tables as Tb
-from featurefold.functions.runtime import run_time_from_epoch
 
 
 def _devices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,6 +44,33 @@ def ttl_case_counts(spark: SparkSession, data_dir: str, now: int = DEFAULT_TTL_N
 
 
 REPLAY_STATE_SCHEMA = "ifa string, last_active_run bigint, expires_at bigint"
+ACTIVE_SCHEMA = "ifa string, last_active_run bigint, expires_at bigint, run bigint"
+
+
+def active_per_run(spark: SparkSession, raw: DataFrame, runs: list[int],
+                   cfg: J.JobConfig = J.JobConfig()) -> DataFrame:
+    """Per run and device active in it: ``run, ifa, last_active_run, expires_at``.
+
+    One scan over all runs' intervals: valid rows are matched to the runs
+    whose interval ``[R - interval, R]`` holds them by an equi-join on the day
+    plus a time range, against a broadcast table of at most two rows per run
+    (the schedule's size).
+    """
+    interval = cfg.interval_min * 60
+    pieces = []
+    for r in runs:
+        lo = r - interval
+        for day in range(lo - lo % 86400, r - r % 86400 + 1, 86400):
+            pieces.append((r, day, max(lo, day), min(r, day + 86399)))
+    intervals = F.broadcast(spark.createDataFrame(
+        pieces, "run bigint, trunc_day_request_unixtime bigint, lo bigint, hi bigint"))
+    valid = J.valid_impressions(raw, min(runs) - interval, max(runs), cfg.exchanges)
+    latest = (valid.join(intervals, "trunc_day_request_unixtime")
+              .where(F.col("request_unixtime").between(F.col("lo"), F.col("hi")))
+              .groupBy("run", "ifa").agg(F.max("request_unixtime").alias("l")))
+    return latest.select("run", "ifa", F.col("run").alias("last_active_run"),
+                         (F.col("run") + T.remaining_ttl(F.col("l"), F.col("run"), cfg.horizon))
+                         .cast("long").alias("expires_at"))
 
 
 def replay_ttl_runs(spark: SparkSession, raw: DataFrame, runs: list[int], state_root: str,
@@ -54,28 +80,31 @@ def replay_ttl_runs(spark: SparkSession, raw: DataFrame, runs: list[int], state_
     Run ``R`` marks devices with a valid impression in its last interval
     ``[R - interval, R]`` (their latest valid time ``L`` is then in it) and
     gives them ``expires_at = R + ttl`` with ``ttl = horizon - (R - L)``; idle
-    devices keep the expiry of their last active run. Each run reads only its
-    interval (pushed down to the scan) and merges into the previous state,
-    which is written to ``state_root`` after every run, so a stopped replay
-    resumes from the last completed run and lineage stays one run deep.
+    devices keep the expiry of their last active run. The active devices of
+    all runs come from one scan, written once partitioned by run; each run
+    then merges its own partition into the previous state, which is written
+    to ``state_root`` after every run, so a stopped replay resumes from the
+    last completed run and lineage stays one run deep.
     """
-    interval = cfg.interval_min * 60
+    active_path = f"{state_root}/active"
+    if not is_done(spark, active_path):
+        (active_per_run(spark, raw, runs, cfg).repartition("run")
+         .write.mode("overwrite").partitionBy("run").parquet(active_path))
+        mark_done(spark, active_path)
+    active = spark.read.schema(ACTIVE_SCHEMA).parquet(active_path)
     state = None
     for r in runs:
-        run = run_time_from_epoch(r)
-        active = (J.valid_impressions(raw, r - interval, r, cfg.exchanges)
-                  .groupBy("ifa").agg(F.max("request_unixtime").alias("l"))
-                  .select("ifa", F.lit(r).cast("long").alias("last_active_run"),
-                          (F.lit(r) + T.remaining_ttl(F.col("l"), r, cfg.horizon))
-                          .cast("long").alias("expires_at")))
-        if state is None:
-            merged = active
-        else:
-            newest = F.max(F.struct("last_active_run", "expires_at")).alias("s")
-            merged = (state.unionByName(active).groupBy("ifa").agg(newest)
-                      .select("ifa", "s.last_active_run", "s.expires_at"))
-        path = f"{state_root}/run={run.epoch}"
-        merged.write.mode("overwrite").parquet(path)
+        path = f"{state_root}/run={r}"
+        if not is_done(spark, path):
+            current = active.where(F.col("run") == r).drop("run")
+            if state is None:
+                merged = current
+            else:
+                newest = F.max(F.struct("last_active_run", "expires_at")).alias("s")
+                merged = (state.unionByName(current).groupBy("ifa").agg(newest)
+                          .select("ifa", "s.last_active_run", "s.expires_at"))
+            merged.write.mode("overwrite").parquet(path)
+            mark_done(spark, path)
         state = spark.read.schema(REPLAY_STATE_SCHEMA).parquet(path)
     return state
 
