@@ -26,14 +26,20 @@ COUNTERS = 1 << 16
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """One row for each line with words: doc_id, line, key and its shingles' hashes."""
+    """One row for each line with words: doc_id, line, its key and its words' hashes."""
     lines = docs.select("doc_id", F.posexplode(F.split(whole_text(), "\n")).alias("line", "value"))
     plain = F.trim(F.regexp_replace(F.lower("value"), r"[\x00-/:-@\[-`{-\x7F]+", " "))
-    words = lines.select("doc_id", "line", F.split(plain, " ").alias("words")).where("words[0] <> ''")
-    starts = F.sequence(F.lit(1), F.greatest(F.lit(1), F.size("words") - SHINGLE_WORDS + 1))
-    shingles = F.array_distinct(
-        F.transform(starts, lambda i: F.xxhash64(F.slice("words", i, SHINGLE_WORDS))))
-    return words.select("doc_id", "line", F.xxhash64("words").alias("key"), shingles.alias("shingles"))
+    words = lines.select("doc_id", "line", plain.alias("plain")).where("plain <> ''")
+    return words.select("doc_id", "line", F.xxhash64("plain").alias("key"),
+                        F.transform(F.split("plain", " "), lambda w: F.xxhash64(w)).alias("words"))
+
+
+def _with_shingles(lines: DataFrame) -> DataFrame:
+    """The lines with the distinct hashes of their shingles instead of their words."""
+    starts = F.sequence(F.lit(0), F.greatest(F.lit(0), F.size("words") - SHINGLE_WORDS))
+    # Beyond the end of a short line get() is null, which the hash leaves out.
+    shingle = F.transform(starts, lambda i: F.xxhash64(*[F.get("words", i + k) for k in range(SHINGLE_WORDS)]))
+    return lines.select("doc_id", "line", "key", F.array_distinct(shingle).alias("shingles"))
 
 
 def _frequencies(lines: DataFrame) -> Column:
@@ -68,14 +74,15 @@ def _matches(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 def _near_copies(lines: DataFrame) -> DataFrame:
     """The keys of lines that nearly repeat an earlier line with other words."""
     spark = lines.sparkSession
-    prefixes = _prefixes(lines, _frequencies(lines))
+    with_sets = _with_shingles(lines)
+    prefixes = _prefixes(with_sets, _frequencies(with_sets))
     common = written(prefixes.groupBy("shingle").agg(F.min("key").alias("a"), F.max("key").alias("b"))
                      .where("a <> b").select("shingle"), "shared-shingles")
     postings = written(prefixes.join(small_side(spark, common, 1_000_000), "shingle")
                        .groupBy("shingle", "key", "size", "rank").agg(F.min("at").alias("at")), "postings")
     wanted = written(postings.select("key").distinct(), "lines-to-compare")
-    sets = written(lines.join(small_side(spark, wanted, 1_000_000), "key").select("key", "shingles")
-                   .dropDuplicates(["key"]), "line-sets")
+    sets = written(_with_shingles(lines.join(small_side(spark, wanted, 1_000_000), "key"))
+                   .select("key", "shingles").dropDuplicates(["key"]), "line-sets")
 
     def pairs(later: DataFrame, earlier: DataFrame) -> DataFrame:
         left, right = later.alias("l"), earlier.alias("e")
