@@ -51,14 +51,17 @@ def _frequencies(lines: DataFrame) -> Column:
 
 
 def _prefixes(lines: DataFrame, frequencies: Column) -> DataFrame:
-    """The rarest shingles of each line, enough of them that matching lines share one."""
-    ranked = F.array_sort(F.transform("shingles", lambda s: F.struct(
-        F.get(frequencies, F.pmod(s, F.lit(COUNTERS)).cast("int")).alias("common"), s.alias("shingle"))))
+    """The rarest shingles of each line, enough of them that matching lines share one.
+
+    A shingle stands as one number: how common it is in the upper bits, its hash in the lower ones.
+    """
+    ranked = F.sort_array(F.transform("shingles", lambda s: F.shiftleft(
+        F.least(F.get(frequencies, F.pmod(s, F.lit(COUNTERS)).cast("int")), F.lit(65535)), 47)
+        .bitwiseOR(s.bitwiseAND(F.lit((1 << 47) - 1)))))
     size = F.size("shingles")
     length = size - F.ceil(size * SIMILARITY - 1e-9).cast("int") + 1
-    return (lines.select("key", F.struct("doc_id", "line").alias("at"), size.alias("size"),
-                         F.posexplode(F.slice(ranked, F.lit(1), length)).alias("rank", "token"))
-            .select("key", "at", "size", "rank", "token.shingle"))
+    return lines.select("key", F.struct("doc_id", "line").alias("at"), size.alias("size"),
+                        F.posexplode(F.slice(ranked, F.lit(1), length)).alias("rank", "shingle"))
 
 
 def _matches(pairs: DataFrame, sets: DataFrame) -> DataFrame:
