@@ -26,7 +26,7 @@ from featurefold.llm.shared import small_side, utf8_values, words_of, written
 from featurefold.sources.tables import read_table
 
 #: Labelled documents that the classifier is fitted on at most, chosen by a hash of their id.
-FIT_ROWS = 12_000
+FIT_ROWS = 8_000
 #: Telling words in the classifier, and the hash slots they are chosen from.
 TELLING_WORDS, WORD_SLOTS = 200, 1 << 20
 #: A posterior below this is rejected.
@@ -52,22 +52,26 @@ def word_slots(words: list[bytes]) -> set[int]:
 class QualityModel:
     """A logistic classifier over surface features and telling words."""
 
-    def __init__(self, surfaces: np.ndarray, slots: list[set[int]], good: np.ndarray) -> None:
+    def __init__(self, surfaces: np.ndarray, slots: np.ndarray, owners: np.ndarray, good: np.ndarray) -> None:
+        """``slots`` are the word slots of all documents in a row, ``owners`` the document of each."""
         self.rate = float(np.clip(good.mean() if len(good) else 1.0, 1e-3, 1 - 1e-3))
         self.slots: dict[int, int] = {}
         self.weights = np.zeros(0)
         if len(good) == 0 or good.min() == good.max():
             return
-        counts: dict[int, list[int]] = {}
-        for own, y in zip(slots, good):
-            for slot in own:
-                counts.setdefault(slot, [0, 0])[int(y)] += 1
+        in_good = np.bincount(slots, good[owners], WORD_SLOTS)
+        n = np.bincount(slots, minlength=WORD_SLOTS)
         share = good.mean()
-        telling = {s: (b - (a + b) * share) ** 2 / ((a + b) * share * (1 - share))
-                   for s, (a, b) in counts.items() if a + b >= 8}
-        chosen = sorted(telling, key=lambda s: (-telling[s], s))[:TELLING_WORDS]
-        self.slots = {s: i for i, s in enumerate(chosen)}
-        x = np.array([self._row(f, own) for f, own in zip(surfaces, slots)])
+        telling = np.where(n >= 8, (in_good - n * share) ** 2 / np.maximum(n * share * (1 - share), 1e-9), 0)
+        chosen = np.argsort(-telling, kind="stable")[:TELLING_WORDS]
+        chosen = chosen[telling[chosen] > 0]
+        self.slots = {int(s): i for i, s in enumerate(chosen)}
+        place = np.full(WORD_SLOTS, -1)
+        place[chosen] = np.arange(len(chosen))
+        present = np.zeros((len(good), len(chosen)))
+        seen = place[slots] >= 0
+        present[owners[seen], place[slots[seen]]] = 1
+        x = np.column_stack([surfaces, present])
         self.mean, self.scale = x.mean(0), x.std(0) + 1e-6
         x = np.column_stack([(x - self.mean) / self.scale, np.ones(len(x))])
         w = np.zeros(x.shape[1])
@@ -106,10 +110,13 @@ def fit_quality(docs: DataFrame, labels: DataFrame) -> QualityModel:
               .orderBy(F.xxhash64("doc_id"), "doc_id", "good").limit(FIT_ROWS))
     seen = arrow_udf(features, "surface array<double>, slots array<int>", ArrowUDFType.SCALAR)
     rows = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-            .select("doc_id", "good", seen("text").alias("seen")).limit(2 * FIT_ROWS).collect())
-    rows.sort(key=lambda r: (r.doc_id, r.good))
-    return QualityModel(np.array([r.seen.surface for r in rows]), [set(r.seen.slots) for r in rows],
-                        np.array([r.good for r in rows], float))
+            .select("doc_id", "good", seen("text").alias("seen")).limit(2 * FIT_ROWS)
+            .select("doc_id", "good", "seen.*").toArrow().combine_chunks().sort_by("doc_id"))
+    lists = rows["slots"].combine_chunks()
+    sizes = np.diff(lists.offsets.to_numpy())
+    surfaces = rows["surface"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
+    return QualityModel(surfaces, lists.flatten().to_numpy(), np.repeat(np.arange(len(rows)), sizes),
+                        rows["good"].to_numpy().astype(float))
 
 
 def _shrunk(good: Column, n: Column, parent: Column, strength: Column) -> Column:
