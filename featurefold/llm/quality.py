@@ -112,6 +112,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame) -> QualityModel:
     rows = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
             .select("doc_id", "good", seen("text").alias("seen")).limit(2 * FIT_ROWS)
             .select("doc_id", "good", "seen.*").toArrow().combine_chunks().sort_by("doc_id"))
+    if not len(rows):
+        return QualityModel(*[np.zeros(0, int)] * 3, np.zeros(0))
     lists = rows["slots"].combine_chunks()
     sizes = np.diff(lists.offsets.to_numpy())
     surfaces = rows["surface"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
