@@ -16,7 +16,7 @@ from datetime import datetime, timezone
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-RUN_TIME_PATTERN = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})T([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})$"
+RUN_TIME_PATTERN = r"([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})T([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})"
 PARTITION_COLUMNS = ("year", "month", "day", "hour", "minute")
 
 _RUN_TIME_RE = re.compile(RUN_TIME_PATTERN, re.ASCII)
@@ -56,7 +56,7 @@ def parse_run_time(text: str | None) -> RunTime:
     """Parse a run time or raise ``ValueError`` before any data is read."""
     if text is None:
         raise ValueError("run time is missing")
-    m = _RUN_TIME_RE.match(text)
+    m = _RUN_TIME_RE.fullmatch(text)
     if not m:
         raise ValueError(f"run time {text!r} is not %Y-%m-%dT%H:%M:%S")
     y, mo, d, h, mi, s = (int(g) for g in m.groups())
@@ -78,11 +78,12 @@ def parsed_run_epoch(text: str | Column) -> Column:
     Uses the UTC zone explicitly, so the session time zone does not matter.
     """
     c = F.col(text) if isinstance(text, str) else text
-    parts = [F.regexp_extract(c, RUN_TIME_PATTERN, i) for i in range(1, 7)]
-    matches = c.rlike(RUN_TIME_PATTERN)
+    whole = rf"\A{RUN_TIME_PATTERN}\z"
+    parts = [F.regexp_extract(c, whole, i) for i in range(1, 7)]
+    matches = c.rlike(whole)
     y, mo, d, h, mi, s = (p.cast("int") for p in parts)
     ts = F.try_make_timestamp(y, mo, d, h, mi, s.cast("decimal(8,6)"), F.lit("UTC"))
-    in_range = (h < 24) & (mi < 60) & (s < 60)
+    in_range = (y > 0) & (h < 24) & (mi < 60) & (s < 60)
     return F.when(c.isNotNull() & matches & in_range, F.unix_seconds(ts))
 
 

@@ -76,44 +76,22 @@ def entity_last_seen(df: DataFrame, entity: Sequence[str], time_col: str,
     return df.groupBy(*entity).agg(F.max(time_col).alias(out))
 
 
-# Rows above which one entity counts as hot in joins back to raw rows.
-HOT_ENTITY_ROWS = 10_000_000
-
-
 def attach_last_seen(df: DataFrame, entity: Sequence[str], time_col: str,
-                     out: str = "last_seen", hot_rows: int = HOT_ENTITY_ROWS,
-                     salt_buckets: int = 1024) -> DataFrame:
+                     out: str = "last_seen", buckets: int = 16) -> DataFrame:
     """Attach each entity's greatest time to all of its rows.
 
-    Per-entity maxima (with row counts) are aggregated once, partially before
-    the shuffle, and joined back null-safely instead of a window over raw
-    rows. Entities with more than ``hot_rows`` rows are hot: their maxima are
-    broadcast (at most ``rows / hot_rows`` of them, which bounds the
-    broadcast) and attached without moving their rows. For the shuffle join
-    of everything else, a hot row's key is replaced by a salt derived from
-    the row, so hot rows spread over ``salt_buckets`` tasks and match nothing.
+    Per-entity maxima are aggregated once, partially before the shuffle, and joined back null-safely
+    instead of a window over raw rows. Every row falls into one of ``buckets`` by its hash, and each
+    maximum is repeated for every bucket, so the rows of one busy entity spread over many tasks.
     """
     entity = list(entity)
-    renamed = {c: f"__key_{i}" for i, c in enumerate(entity)}
-    maxima = (df.groupBy(*entity).agg(F.max(time_col).alias("__last"),
-                                      F.count(F.lit(1)).alias("__rows"))
-              .withColumnsRenamed(renamed))
-    hot = F.broadcast(maxima.where(F.col("__rows") > hot_rows).select(
-        *renamed.values(), F.col("__last").alias("__hot_last"), F.lit(True).alias("__hot")))
-    cold = maxima.where(F.col("__rows") <= hot_rows).select(
-        *renamed.values(), F.col("__last").alias("__cold_last"),
-        F.lit(-1).alias("__salt_r"), F.lit(False).alias("__hot_r"))
-    tagged = df.join(hot, [df[c].eqNullSafe(hot[renamed[c]]) for c in entity], "left")
-    is_hot = F.coalesce(F.col("__hot"), F.lit(False))
-    salt = F.when(is_hot, F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(salt_buckets)))
-    keyed = tagged.select(*[df[c] for c in df.columns], "__hot_last",
-                          *[F.when(~is_hot, df[c]).alias(f"__j_{i}") for i, c in enumerate(entity)],
-                          F.coalesce(salt, F.lit(-1)).alias("__salt"), is_hot.alias("__is_hot"))
-    cond = [keyed[f"__j_{i}"].eqNullSafe(cold[renamed[c]]) for i, c in enumerate(entity)]
-    cond += [keyed["__salt"] == cold["__salt_r"], keyed["__is_hot"] == cold["__hot_r"]]
-    joined = keyed.join(cold, cond, "left")
-    return joined.select(*[keyed[c] for c in df.columns],
-                         F.coalesce(F.col("__hot_last"), F.col("__cold_last")).alias(out))
+    keys = {c: f"__key_{i}" for i, c in enumerate(entity)}
+    maxima = (df.groupBy(*entity).agg(F.max(time_col).alias("__last")).withColumnsRenamed(keys)
+              .withColumn("__bucket_of_max", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1)))))
+    rows = df.withColumn("__bucket", F.pmod(F.xxhash64(*df.columns), F.lit(buckets)).cast("int"))
+    same = [rows[c].eqNullSafe(maxima[k]) for c, k in keys.items()]
+    joined = rows.join(maxima, [*same, rows["__bucket"] == maxima["__bucket_of_max"]], "left")
+    return joined.select(*[rows[c] for c in df.columns], F.col("__last").alias(out))
 
 
 def with_ttl_over_window(df: DataFrame, entity: Sequence[str], time_col: str,

@@ -9,7 +9,6 @@ Exact distinct counts use Spark's two-phase distinct aggregation; the
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -24,8 +23,8 @@ from featurefold.sources import tables as S
 APPROX_DISTINCT_RSD = 0.01
 # Rank accuracy of the quantile sketches: rank error at most 1/accuracy of the group.
 QUANTILE_ACCURACY = 10000
-# Counters kept per input partition by the heavy-hitter summary.
-HEAVY_HITTER_COUNTERS = 2000
+# Devices the frequent-items sketch tracks at a time.
+HEAVY_HITTER_ITEMS = 10000
 
 
 def _valid(spark: SparkSession, data_dir: str, run_time: str) -> DataFrame:
@@ -117,39 +116,20 @@ def heavy_devices(spark: SparkSession, data_dir: str, run_time: str = DEFAULT_RU
                        (F.col("impressions") / total).cast("double").alias("share"))
 
 
-def _partition_counters(k: int):
-    def summarise(batches):
-        counts = None
-        for b in batches:
-            vc = b["ifa"].value_counts(dropna=True)
-            counts = vc if counts is None else counts.add(vc, fill_value=0)
-        if counts is None or counts.empty:
-            return
-        table = pd.DataFrame({"ifa": counts.index.astype(str),
-                              "n": counts.to_numpy().astype("int64")})
-        # Ties at the cut-off go to the smallest ids, so a retried task keeps the same rows.
-        top = table.sort_values(["n", "ifa"], ascending=[False, True], kind="mergesort").head(k)
-        yield top.reset_index(drop=True)
-    return summarise
-
-
 def approx_top_devices(spark: SparkSession, data_dir: str, run_time: str = DEFAULT_RUN_TIME,
                        support: float = 0.01, limit: int = 50) -> DataFrame:
-    """Devices above ``support`` of valid impressions, from one pass of mergeable summaries.
-
-    Each input partition keeps its ``k`` largest device counts; the summaries
-    (at most ``k`` rows per task) are summed per device. A device's estimate is
-    low by at most the sum of the per-partition cut-offs, at most ``N/(k+1)``,
-    so with ``k = 2000`` every estimate is within ``0.0005 * N``. Devices
-    whose estimate exceeds ``0.75 * support * N`` are reported: all devices
-    above ``support`` are kept and none below half of it.
+    """Devices above ``support`` of valid impressions, from one pass over them.
+
+    A frequent-items sketch tracks HEAVY_HITTER_ITEMS devices at a time beside the total count.
+    Devices whose estimate exceeds ``0.75 * support`` of the total are reported: all devices above
+    ``support`` are kept and none below half of it.
     """
-    v = _valid(spark, data_dir, run_time)
-    total = v.select(F.count(F.lit(1))).scalar()
-    summaries = v.select("ifa").mapInPandas(_partition_counters(HEAVY_HITTER_COUNTERS),
-                                            "ifa string, n bigint")
-    estimates = summaries.groupBy("ifa").agg(F.sum("n").alias("impressions_approx"))
-    return (estimates.where(F.col("impressions_approx") > F.lit(0.75 * support) * total)
+    found = _valid(spark, data_dir, run_time).agg(
+        F.expr(f"approx_top_k(ifa, {int(2 / support)}, {HEAVY_HITTER_ITEMS})").alias("top"),
+        F.count(F.lit(1)).alias("total"))
+    return (found.select("total", F.inline("top").alias("ifa", "impressions_approx"))
+            .where(F.col("impressions_approx") > F.lit(0.75 * support) * F.col("total"))
+            .select("ifa", "impressions_approx")
             .orderBy(F.desc("impressions_approx"), F.asc("ifa")).limit(limit))
 
 
@@ -211,9 +191,9 @@ def device_id_shape(ifa) -> object:
             .when(c == "", "empty")
             .when(c == "0" * 32, "zeros")
             .when(c == "00000000-0000-0000-0000-000000000000", "zero_uuid")
-            .when(c.rlike("^[0-9a-f]{32}$"), "hex_lower")
-            .when(c.rlike("^[0-9a-fA-F]{32}$"), "hex_mixed")
-            .when(c.rlike("^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}$"),
+            .when(c.rlike(r"\A[0-9a-f]{32}\z"), "hex_lower")
+            .when(c.rlike(r"\A[0-9a-fA-F]{32}\z"), "hex_mixed")
+            .when(c.rlike(r"\A[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}\z"),
                   "uuid")
             .otherwise("other"))
 

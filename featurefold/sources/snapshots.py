@@ -25,11 +25,14 @@ def write_snapshot(df: DataFrame, path: str,
                    write_tasks: int | None = DEFAULT_WRITE_TASKS) -> None:
     """Write ``df`` as Parquet under ``path``, partitioned by ``partition_cols``.
 
-    ``write_tasks`` spreads rows evenly over that many write tasks, so each
-    partition gets at most that many files; ``None`` or 0 keeps the upstream
-    partitioning (and file count).
+    ``write_tasks`` spreads the rows of each partition over that many write tasks, so each
+    partition gets at most that many files and many partitions are written by many tasks;
+    ``None`` or 0 keeps the upstream partitioning (and file count).
     """
-    out = df.repartition(write_tasks) if write_tasks else df
+    out = df
+    if write_tasks:
+        values = [c for c in df.columns if c not in partition_cols]
+        out = df.repartition(*partition_cols, F.pmod(F.xxhash64(*values), F.lit(write_tasks)))
     (out.write
         .mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

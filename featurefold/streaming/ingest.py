@@ -11,23 +11,33 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from featurefold.session import fresh_folder
-from featurefold.sources.tables import IMPRESSION_SCHEMA
+from featurefold.sources.tables import IMPRESSION_SCHEMA, table_path
 
 
 def impression_file_stream(spark: SparkSession, source_dir: str,
-                           pattern: str = "impressions*.parquet",
                            max_files_per_trigger: int | None = None) -> DataFrame:
-    """Impression files under ``source_dir`` as a stream, with the declared schema."""
-    reader = spark.readStream.schema(IMPRESSION_SCHEMA).option("pathGlobFilter", pattern)
+    """The impression table of ``source_dir`` as a stream, with the declared schema.
+
+    ``impressions.parquet`` may be a folder of part files or one file. A folder without it is taken
+    as the folder of part files itself, whatever their names.
+    """
+    reader = spark.readStream.schema(IMPRESSION_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source_dir)
+    table = table_path(source_dir, "impressions")
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return reader.parquet(source_dir)
+    if fs.getFileStatus(path).isDirectory():
+        return reader.parquet(table)
+    return reader.option("pathGlobFilter", path.getName()).parquet(source_dir)
 
 
 def land_impressions(spark: SparkSession, source_dir: str, target: str, checkpoint: str,
-                     pattern: str = "impressions*.parquet") -> None:
+                     max_files_per_trigger: int | None = None) -> None:
     """Process every file available now into ``target`` and stop (restartable)."""
-    q = (impression_file_stream(spark, source_dir, pattern, max_files_per_trigger=1)
+    q = (impression_file_stream(spark, source_dir, max_files_per_trigger)
          .writeStream.format("parquet")
          .option("checkpointLocation", checkpoint)
          .partitionBy("partition_date")

@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from featurefold.functions import predicates as P
 from featurefold.functions.runtime import run_time_from_epoch
@@ -31,7 +32,8 @@ from featurefold.streaming.ingest import impression_file_stream
 REFRESH_SECONDS = 900
 
 
-def _latest_version(spark: SparkSession, store_root: str) -> int | None:
+def _latest_version(spark: SparkSession, store_root: str, below: int | None = None) -> int | None:
+    """The newest complete store version, or the newest one below a batch id."""
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(store_root)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -40,7 +42,7 @@ def _latest_version(spark: SparkSession, store_root: str) -> int | None:
     done = [int(s.getPath().getName().split("=")[1]) for s in fs.listStatus(path)
             if s.getPath().getName().startswith("version=")
             and is_done(spark, s.getPath().toString())]
-    return max(done) if done else None
+    return max((v for v in done if below is None or v < below), default=None)
 
 
 def refresh_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str,
@@ -50,16 +52,24 @@ def refresh_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: st
     store_root = f"{root}/store"
     valid = batch.where(P.is_in_app() & P.is_valid_device_id()
                         & P.is_allowed_exchange(allowed=cfg.exchanges))
-    valid.write.mode("overwrite").parquet(f"{landed_root}/batch_id={batch_id}")
+    event_day = F.floor(F.col("request_unixtime") / 86400)
+    (valid.withColumn("event_day", event_day).write.mode("overwrite").partitionBy("event_day")
+     .parquet(f"{landed_root}/batch_id={batch_id}"))
     newest = batch.agg(F.max("ingest_unixtime")).first()[0]
-    previous = _latest_version(spark, store_root)
-    previous = None if previous is None or previous >= batch_id else previous
+    # A replayed batch starts from the version before it, so its own earlier result does not count.
+    previous = _latest_version(spark, store_root, below=batch_id)
     store = initial_store if previous is None else spark.read.parquet(
         f"{store_root}/version={previous}")
     out = f"{store_root}/version={batch_id}"
     if newest is not None:
-        run = run_time_from_epoch(newest - newest % REFRESH_SECONDS)
-        landed = spark.read.schema(Tb.IMPRESSION_SCHEMA).parquet(landed_root)
+        # The end of the interval under way, so that no impression of the batch lies after it.
+        run = run_time_from_epoch(newest + -newest % REFRESH_SECONDS)
+        schema = StructType([*Tb.IMPRESSION_SCHEMA, StructField("batch_id", LongType()),
+                             StructField("event_day", LongType())])
+        first_day = (run.epoch - cfg.lookback_seconds) // 86400
+        landed = (spark.read.schema(schema).parquet(landed_root)
+                  .where(F.col("event_day").between(first_day, run.epoch // 86400))
+                  .drop("batch_id", "event_day"))
         touched = valid.select("ifa").distinct()
         rows = landed.join(touched, "ifa", "left_semi")
         features = J.feature_rows(J.window_rows(rows, run, cfg), run)
@@ -75,7 +85,7 @@ def stream_store_updates(spark: SparkSession, source_dir: str, root: str, checkp
     With ``trigger_seconds`` the query keeps running on that processing-time
     trigger; without it, it processes the files available now and stops.
     """
-    stream = impression_file_stream(spark, source_dir, max_files_per_trigger=1)
+    stream = impression_file_stream(spark, source_dir)
     writer = (stream.writeStream
               .foreachBatch(lambda df, bid: refresh_batch(spark, df, bid, root, initial_store))
               .option("checkpointLocation", checkpoint))

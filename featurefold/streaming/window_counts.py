@@ -34,7 +34,7 @@ def stream_window_counts(spark: SparkSession, source_dir: str, root: str, checkp
                          cfg: J.JobConfig = J.JobConfig()) -> None:
     """Count the valid impressions of the run's window from the stream of files available now."""
     run = parse_run_time(run_time)
-    stream = impression_file_stream(spark, source_dir, max_files_per_trigger=1)
+    stream = impression_file_stream(spark, source_dir)
     valid = J.valid_impressions(stream, run.epoch - cfg.lookback_seconds, run.epoch, cfg.exchanges)
     counts = M.daily_counts(valid)
     q = (counts.writeStream.outputMode("update")
@@ -63,29 +63,27 @@ def window_table_stream(spark: SparkSession, data_dir: str, root: str | None = N
     return current_window_counts(spark, root)
 
 
-def stream_late_drop_counts(spark: SparkSession, data_dir: str, lateness: str = "2 hours",
-                            target: str | None = None, checkpoint: str | None = None) -> DataFrame:
-    """Valid impressions per exchange and 15-minute event window, dropping rows later than ``lateness``.
+def stream_late_drop_counts(spark: SparkSession, data_dir: str, lateness_seconds: int = 7200,
+                            root: str | None = None, checkpoint: str | None = None) -> DataFrame:
+    """Valid impressions per exchange and 15-minute event window, dropping rows that arrive too late.
 
-    Event time is ``request_unixtime``; a row claiming an event after its own
-    arrival is not a real event time and is left out so that it cannot push
-    the watermark ahead. Windows are emitted once the watermark passes them
-    (append mode) to a Parquet sink. A row is dropped when its window was
-    already closed by the watermark of an earlier micro-batch; rows arriving
-    in the same micro-batch that moves the watermark still count.
+    A row is too late if it arrived more than ``lateness_seconds`` after the end of its window. That
+    depends on the row alone, not on how files fall into micro-batches, and every window is reported,
+    the newest included. A row claiming an event after its own arrival has no real event time and is
+    left out.
     """
-    target = target or fresh_folder(spark, "late-drop-counts")
-    checkpoint = checkpoint or f"{target}-checkpoint"
-    stream = impression_file_stream(spark, data_dir, max_files_per_trigger=1)
-    valid = stream.where(P.is_in_app() & P.is_valid_device_id() & P.is_allowed_exchange()
-                         & (F.col("request_unixtime") <= F.col("ingest_unixtime")))
-    events = valid.withColumn("event_time", F.timestamp_seconds("request_unixtime"))
-    counts = (events.withWatermark("event_time", lateness)
-              .groupBy("exchange", F.window("event_time", "15 minutes"))
-              .agg(F.count(F.lit(1)).alias("impressions"))
-              .select("exchange", F.unix_seconds(F.col("window.start")).alias("window_start"),
-                      F.unix_seconds(F.col("window.end")).alias("window_end"), "impressions"))
-    q = (counts.writeStream.outputMode("append").format("parquet")
-         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start(target))
+    root = root or fresh_folder(spark, "late-drop-counts")
+    checkpoint = checkpoint or f"{root}-checkpoint"
+    start = F.col("request_unixtime") - F.pmod("request_unixtime", F.lit(900))
+    counts = (impression_file_stream(spark, data_dir)
+              .where(P.is_in_app() & P.is_valid_device_id() & P.is_allowed_exchange()
+                     & (F.col("request_unixtime") <= F.col("ingest_unixtime")))
+              .withColumn("window_start", start)
+              .where(F.col("ingest_unixtime") <= F.col("window_start") + 900 + lateness_seconds)
+              .groupBy("exchange", "window_start").agg(F.count(F.lit(1)).alias("impressions")))
+    q = (counts.writeStream.outputMode("update").foreachBatch(_write_versions(root))
+         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     q.awaitTermination()
-    return spark.read.parquet(target)
+    newest = F.max_by("impressions", "batch_id").alias("impressions")
+    return (spark.read.parquet(root).groupBy("exchange", "window_start").agg(newest)
+            .select("exchange", "window_start", (F.col("window_start") + 900).alias("window_end"), "impressions"))

@@ -49,3 +49,17 @@ def test_partition_values_independent_of_session_zone(spark):
     assert tuple(row) == (2026, "02", "20", "07", "50")
     assert parse_run_time("2026-02-20T07:50:00").partition_path == \
         "year=2026/month=02/day=20/hour=07/minute=50"
+
+
+def test_both_parsers_reject_line_feeds_and_year_zero(spark):
+    from featurefold.functions.runtime import parse_run_time, parsed_run_epoch
+
+    texts = ["2026-02-20T07:50:00\n", "\n2026-02-20T07:50:00", "0000-01-01T00:00:00"]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select(parsed_run_epoch("t").alias("e")).collect()
+    assert [r.e for r in rows] == [None] * 3
+    for text in texts:
+        try:
+            parse_run_time(text)
+        except ValueError:
+            continue
+        raise AssertionError(text)

@@ -42,7 +42,7 @@ def test_store_stream_refreshes_touched_devices(spark, small_dir, scratch_dir):
     got = {r["ifa"]: r for r in store_updates.current_store(spark, root).collect()}
     raw = read_impressions(spark, small_dir)
     newest = raw.agg({"ingest_unixtime": "max"}).first()[0]
-    run = run_time_from_epoch(newest - newest % 900)
+    run = run_time_from_epoch(newest + -newest % 900)
     feats = {r["ifa"]: r for r in J.feature_rows(J.window_rows(raw, run), run).collect()}
     assert set(got) == set(feats) | {r["ifa"] for r in initial.collect()}
     for ifa, f in feats.items():
@@ -94,23 +94,51 @@ def test_late_rows_are_dropped_after_their_window_closed(spark, small_dir, scrat
     source = f"{scratch_dir}/arrivals"
     os.makedirs(source)
     pq.write_table(raw.toArrow(), f"{source}/impressions_1.parquet")
-    # Made up for the test: one valid row an hour after the newest event, which moves the
-    # watermark, then copies of the oldest valid rows re-delivered much later.
+    # Made up for the test: one valid row an hour after the newest event, then copies of the oldest valid rows re-delivered much later.
     bump = valid.limit(1).withColumns({"request_unixtime": F.lit(newest + 3600),
                                         "ingest_unixtime": F.lit(newest + 3601)})
     late = (valid.orderBy("request_unixtime").limit(5)
-            .withColumn("ingest_unixtime", F.lit(newest + 7200)))
+            .withColumn("ingest_unixtime", F.lit(newest + 86400)))
     pq.write_table(bump.toArrow(), f"{source}/impressions_2.parquet")
     pq.write_table(late.toArrow(), f"{source}/impressions_3.parquet")
-    got = window_counts.stream_late_drop_counts(spark, source, "2 hours", f"{scratch_dir}/late")
+    got = window_counts.stream_late_drop_counts(spark, source, 7200, f"{scratch_dir}/late")
     con = duckdb.connect()
     con.execute(f"""CREATE VIEW v AS SELECT *, request_unixtime - request_unixtime % 900 AS w
         FROM read_parquet(['{source}/impressions_1.parquet', '{source}/impressions_2.parquet'])
         WHERE (publisher_type IS NULL OR lower(publisher_type) = 'app')
           AND ifa IS NOT NULL AND length(ifa) = 32 AND ifa <> repeat('0', 32)
           AND exchange IN ('ironsource','vungle','unity','applovin','fyber','chartboost','adx')
-          AND request_unixtime <= ingest_unixtime""")
-    wm = newest + 3600 - 7200
+          AND request_unixtime <= ingest_unixtime
+          AND ingest_unixtime <= request_unixtime - request_unixtime % 900 + 900 + 7200""")
     want = dict(((r[0], r[1]), r[2]) for r in con.sql(
-        f"SELECT exchange, w, count(*) FROM v GROUP BY exchange, w HAVING w + 900 <= {wm}").fetchall())
+        "SELECT exchange, w, count(*) FROM v GROUP BY exchange, w").fetchall())
     assert {(r["exchange"], r["window_start"]): r["impressions"] for r in got.collect()} == want
+
+
+def test_every_stream_reads_a_table_stored_as_a_folder(spark, small_dir, scratch_dir):
+    from featurefold.sources.tables import read_impressions, read_table
+    from featurefold.streaming import store_updates
+
+    raw = read_impressions(spark, small_dir)
+    raw.repartition(3).write.parquet(f"{scratch_dir}/data/impressions.parquet")
+    read_table(spark, small_dir, "device_profiles").write.parquet(f"{scratch_dir}/data/device_profiles.parquet")
+    for query in (ingest.impression_stream_ingest, window_counts.window_table_stream,
+                  window_counts.stream_late_drop_counts, store_updates.feature_stream_upsert):
+        assert _multiset(query(spark, f"{scratch_dir}/data")) == _multiset(query(spark, small_dir)), query
+
+
+def test_replaying_a_finished_batch_changes_nothing(spark, small_dir, scratch_dir):
+    from pyspark.sql import functions as F
+
+    from featurefold.sources.tables import read_impressions, read_table
+    from featurefold.streaming import store_updates
+
+    raw = read_impressions(spark, small_dir)
+    middle = raw.approxQuantile("ingest_unixtime", [0.5], 0.0)[0]
+    initial = read_table(spark, small_dir, "device_profiles")
+    later = raw.where(F.col("ingest_unixtime") > middle)
+    store_updates.refresh_batch(spark, raw.where(F.col("ingest_unixtime") <= middle), 0, scratch_dir, initial)
+    store_updates.refresh_batch(spark, later, 1, scratch_dir, initial)
+    once = _multiset(store_updates.current_store(spark, scratch_dir))
+    store_updates.refresh_batch(spark, later, 1, scratch_dir, initial)
+    assert _multiset(store_updates.current_store(spark, scratch_dir)) == once

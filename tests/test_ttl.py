@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from featurefold.operators import ttl as T
 
@@ -56,10 +57,19 @@ def test_last_seen_joined_back_null_safe(spark):
         ("", 5, 9), ("", 9, 9), ("x", 0, 3), ("x", 3, 3)]
 
 
-def test_hot_entities_are_split_off(spark):
-    rows = [("hot", t) for t in range(50)] + [("cold", 7), (None, 3), (None, None)]
+def test_rows_of_a_busy_entity_spread_over_tasks(spark):
+    rows = [("hot", t) for t in range(500)] + [("cold", 7), (None, 3), (None, None)]
     df = spark.createDataFrame(rows, "ifa string, t bigint")
-    for threshold in (10, 10_000):
-        out = T.attach_last_seen(df, ["ifa"], "t", hot_rows=threshold).collect()
-        assert len(out) == len(rows)
-        assert {(r["ifa"], r["last_seen"]) for r in out} == {("hot", 49), ("cold", 7), (None, 3)}
+    joined = T.attach_last_seen(df, ["ifa"], "t")
+    out = joined.collect()
+    assert len(out) == len(rows)
+    assert {(r["ifa"], r["last_seen"]) for r in out} == {("hot", 499), ("cold", 7), (None, 3)}
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        shuffled = T.attach_last_seen(df, ["ifa"], "t").where("ifa = 'hot'")
+        tasks = shuffled.select(F.spark_partition_id().alias("task")).distinct().count()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    assert tasks > 2
