@@ -254,10 +254,10 @@ def test_streaming_late_drop_counts(spark, small_dir, con):
         WHERE (publisher_type IS NULL OR lower(publisher_type) = 'app')
           AND ifa IS NOT NULL AND length(ifa) = 32 AND ifa <> repeat('0', 32)
           AND exchange IN ('ironsource','vungle','unity','applovin','fyber','chartboost','adx')
-          AND request_unixtime <= ingest_unixtime"""
-    watermark = con.sql(f"SELECT max(request_unixtime) - 7200 {valid}").fetchall()[0][0]
+          AND request_unixtime <= ingest_unixtime
+          AND ingest_unixtime <= request_unixtime - request_unixtime % 900 + 900 + 7200"""
     want = dict(((r[0], r[1]), r[2]) for r in con.sql(
         f"SELECT exchange, request_unixtime - request_unixtime % 900 AS w, count(*) {valid} "
-        f"GROUP BY exchange, w HAVING w + 900 <= {watermark}").fetchall())
+        "GROUP BY exchange, w").fetchall())
     assert {(r["exchange"], r["window_start"]): r["impressions"] for r in got} == want
     assert all(r["window_end"] - r["window_start"] == 900 for r in got)
