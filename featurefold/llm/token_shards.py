@@ -115,7 +115,7 @@ def write_shards(docs: DataFrame, folder: str, key: int = 1, length: int = SEQUE
     The index has slot, shard (the number in the file's name), byte_offset within the file, doc_id
     and ids_sha256. Spark commits each shard file as a whole, so a lost task leaves no part of one.
     """
-    made = written(sequences(docs, length), "sequences")
+    made = written(sequences(docs, length), "sequences", compression="zstd")
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     counts = made.groupBy("part").count().withColumn("before", F.coalesce(F.sum("count").over(before), F.lit(0)))
     parts = written(counts.select("part", "count", "before"), "sequence-counts")
