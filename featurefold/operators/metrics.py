@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from featurefold import COUNT_METRIC
-from featurefold.operators.specs import COLUMNAR, STRUCT_JSON, MetricSpec
+from featurefold.operators.specs import COLUMNAR, STRUCT_JSON, AggFunc, MetricSpec
 
 WINDOW_KEYS = ("ifa", "exchange", "adunit", "activity", "app_id", "trunc_day_request_unixtime")
 
@@ -61,8 +61,10 @@ def earliest_value(value: str | Column, order: str | Column) -> Column:
                           v.isNull().alias("vn"), v.alias("v")))["v"]
 
 
-def aggregate_expression(func: str, metric_cols: Sequence[str]) -> Column:
+def aggregate_expression(func: AggFunc, metric_cols: Sequence[str]) -> Column:
     """The aggregate of a specification's ``agg_func`` over its metric columns."""
+    if callable(func):
+        return func(*[F.col(c) for c in metric_cols])
     first = metric_cols[0]
     if func == "sum":
         return F.sum(first)

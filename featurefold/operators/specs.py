@@ -9,7 +9,7 @@ driver-side check (used when a plan is built) and as a column expression
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -20,17 +20,22 @@ COLUMNAR = "columnar"
 AGG_TYPES = (STRUCT_JSON, COLUMNAR)
 AGG_FUNCS = ("sum", "max", "min", "max_by", "min_by", "count_distinct")
 ORDERED_FUNCS = ("max_by", "min_by")
+AggFunc = str | Callable[..., Column]
 
 
 @dataclass(frozen=True)
 class MetricSpec:
-    """One metric: ``agg_func`` None means a pass-through nested value."""
+    """One metric.
+
+    ``agg_func`` is one of AGG_FUNCS, or any function that takes the metric columns and returns an
+    aggregate, such as ``F.avg``. None means a pass-through nested value.
+    """
 
     name: str
     agg_type: str
     group_cols: tuple[str, ...]
     metric_cols: tuple[str, ...]
-    agg_func: str | None
+    agg_func: AggFunc | None
 
     def __post_init__(self) -> None:
         reason = rejection_reason(self.agg_type, self.group_cols, self.metric_cols,
@@ -48,7 +53,7 @@ class MetricSpec:
 
 
 def rejection_reason(agg_type: str | None, group_cols: Sequence[str] | None,
-                     metric_cols: Sequence[str] | None, agg_func: str | None,
+                     metric_cols: Sequence[str] | None, agg_func: AggFunc | None,
                      allow_passthrough: bool = False) -> str | None:
     """The first failing check of a specification, or None when accepted."""
     if agg_type not in AGG_TYPES:
@@ -60,7 +65,7 @@ def rejection_reason(agg_type: str | None, group_cols: Sequence[str] | None,
     if not metric_cols:
         return "no_metric_cols"
     passthrough = allow_passthrough and agg_func is None and agg_type == STRUCT_JSON
-    if not passthrough and agg_func not in AGG_FUNCS:
+    if not passthrough and not callable(agg_func) and agg_func not in AGG_FUNCS:
         return "unknown_agg_func"
     if agg_func in ORDERED_FUNCS and len(metric_cols) != 2:
         return "bad_arity"

@@ -194,14 +194,14 @@ def feature_churn(spark: SparkSession, data_dir: str,
     """Devices new, kept and dropped between two runs, and kept devices whose counts changed.
 
     Both runs are computed in one scan; the comparison is one ``groupBy`` on
-    the device over both runs' count objects (no join).
+    the device over digests of both runs' count objects (no join).
     """
     r0, r1 = parse_run_time(previous_run), parse_run_time(current_run)
     raw = S.read_impressions(spark, data_dir)
     runs = [(0, r0.epoch, DEFAULT_LOOKBACK, 15), (1, r1.epoch, DEFAULT_LOOKBACK, 15)]
     window = J.window_rows_for_runs(spark, raw, runs)
     metrics = J.feature_metrics(window.drop("run_unixtime"), by=["run_id"])
-    doc = F.to_json(COUNT_METRIC)
+    doc = F.sha2(F.to_json(COUNT_METRIC), 256)
     per_device = metrics.groupBy("ifa").agg(
         F.max(F.when(F.col("run_id") == 0, doc)).alias("d0"),
         F.max(F.when(F.col("run_id") == 1, doc)).alias("d1"))

@@ -101,25 +101,20 @@ def keyed_impressions(raw: DataFrame) -> DataFrame:
 
 def valid_impressions(raw: DataFrame, start: int, end: int,
                       exchanges: Sequence[str] = DEFAULT_EXCHANGES,
-                      also: tuple[int, int] | None = None,
-                      partition_lead_days: int | None = None) -> DataFrame:
+                      partition_lead_days: int | None = None, extra: Sequence[str] = ()) -> DataFrame:
     """Valid in-app impressions of ``[start, end]`` with the derived keys.
 
     The same rules as the filter operators, applied as one predicate and one
     projection (a short plan to analyse, which matters when a sequence of
-    runs builds many of them). ``also`` adds a second closed time range, to
-    read two thin slices in one scan; both ranges reach the scan.
+    runs builds many of them). ``extra`` names further input columns to keep.
     ``partition_lead_days`` (off by default) also skips storage-date
     partitions the window cannot need; see ``filters.partition_floor``.
     """
     keep = P.in_trailing_window("request_unixtime", start, end)
-    if also is not None:
-        keep = keep | P.in_trailing_window("request_unixtime", *also)
     rule = keep & P.is_in_app() & P.is_valid_device_id() & P.is_allowed_exchange(allowed=exchanges)
     if partition_lead_days is not None:
-        first = min(start, also[0]) if also is not None else start
-        rule = rule & (F.col("partition_date") >= Fl.partition_floor(first, partition_lead_days))
-    return raw.where(rule).select(*_keyed_columns())
+        rule = rule & (F.col("partition_date") >= Fl.partition_floor(start, partition_lead_days))
+    return raw.where(rule).select(*_keyed_columns(), *extra)
 
 
 def valid_for_run(raw: DataFrame, run: RunTime, cfg: JobConfig = JobConfig()) -> DataFrame:
@@ -210,42 +205,49 @@ def refresh(spark: SparkSession, raw: DataFrame, run_time: str, prefix: str,
 # Several runs computed together (backfills, snapshot series).
 
 
+SLOT_SECONDS = 900
+
+
+def time_slots(lo: int, hi: int) -> list[tuple[int, int, int]]:
+    """``[lo, hi]`` cut into slots of the clock: each one's start, and its first and last second inside."""
+    return [(slot, max(lo, slot), min(hi, slot + SLOT_SECONDS - 1))
+            for slot in range(lo - lo % SLOT_SECONDS, hi + 1, SLOT_SECONDS)]
+
+
+def time_slot() -> Column:
+    """The start of the slot of an impression's time."""
+    return F.col("request_unixtime") - F.pmod("request_unixtime", F.lit(SLOT_SECONDS))
+
+
 def _run_days(spark: SparkSession, runs: Sequence[tuple[int, int, int, int]]) -> DataFrame:
     """Every day a run's window touches: ``run_id, run_unixtime, window_start, horizon,
-    trunc_day_request_unixtime, lo, hi, whole``.
+    trunc_day_request_unixtime, lo, hi``.
 
-    ``[lo, hi]`` is the part of the day inside the window and ``whole`` says
-    whether that is the entire day. Built on the driver from the schedule.
+    ``[lo, hi]`` is the part of the day inside the window. Built on the driver from the schedule.
     """
     rows = []
     for run_id, epoch, lookback, interval_min in runs:
         start = epoch - lookback
         horizon = T.horizon_seconds(lookback, interval_min)
         for day in range(start - start % 86400, epoch - epoch % 86400 + 1, 86400):
-            lo, hi = max(day, start), min(day + 86399, epoch)
-            rows.append((run_id, epoch, start, horizon, day, lo, hi, lo == day and hi == day + 86399))
+            rows.append((run_id, epoch, start, horizon, day, max(day, start), min(day + 86399, epoch)))
     schema = ("run_id bigint, run_unixtime bigint, window_start bigint, horizon bigint, "
-              "trunc_day_request_unixtime bigint, lo bigint, hi bigint, whole boolean")
+              "trunc_day_request_unixtime bigint, lo bigint, hi bigint")
     return spark.createDataFrame(rows, schema)
 
 
-# Run-by-day rows above which the schedule table is no longer broadcast.
-RUN_DAY_BROADCAST_LIMIT = 1_000_000
-
-
 def window_rows_for_runs(spark: SparkSession, raw: DataFrame,
                          runs: Sequence[tuple[int, int, int, int]],
                          exchanges: Sequence[str] = DEFAULT_EXCHANGES) -> DataFrame:
     """Window rows of several runs at once, keyed by ``run_id``.
 
     ``runs`` holds ``(run_id, run_unixtime, lookback_seconds, interval_min)``
-    (a schedule: configuration-sized). The input is scanned once over the
-    union of the windows. A window covers whole UTC days except at its two
-    ends, so the daily counts of whole days are computed once and attached to
-    every run covering the day by an equi-join on the day; only rows of the
-    two edge days are kept per second and matched by time range. The
-    run-by-day table is broadcast when its size (known from the schedule, not
-    the data) is below ``RUN_DAY_BROADCAST_LIMIT``.
+    (a schedule: configuration-sized). The input is scanned and aggregated
+    once over the union of the windows. A window covers whole UTC days except
+    at its two ends, so rows are counted per day, and per second on days that
+    some window covers only in part. The counts then go to every run whose
+    window holds them, by an equi-join on the day with the run-by-day table,
+    whose size follows from the schedule and not from the data.
     """
     if not runs:
         raise ValueError("no runs given")
@@ -253,30 +255,15 @@ def window_rows_for_runs(spark: SparkSession, raw: DataFrame,
         T.check_interval(epoch - lookback, epoch)
     lo = min(e - lb for _, e, lb, _ in runs)
     hi = max(e for _, e, _, _ in runs)
-    valid = valid_impressions(raw, lo, hi, exchanges)
-    days = _run_days(spark, runs)
-    n_days = sum((e - e % 86400 - (e - lb - (e - lb) % 86400)) // 86400 + 1 for _, e, lb, _ in runs)
-    if n_days <= RUN_DAY_BROADCAST_LIMIT:
-        days = F.broadcast(days)
-    run_cols = ["run_id", "run_unixtime", "window_start", "horizon"]
-    whole_days = days.where("whole").drop("lo", "hi", "whole")
-    edge_days = days.where(~F.col("whole")).drop("whole")
-    daily = M.daily_counts(valid)
-    from_whole = daily.join(whole_days, "trunc_day_request_unixtime").select(
-        *run_cols, *WINDOW_KEYS, COUNT_METRIC, "max_request_unixtime")
-    edge_list = _edge_days(runs)
-    on_edge_days = F.lit(False)
-    for day in edge_list:
-        on_edge_days = on_edge_days | F.col("request_unixtime").between(day, day + 86399)
-    per_second = (valid.where(on_edge_days)
-                  .groupBy(*WINDOW_KEYS, "request_unixtime")
-                  .agg(F.count(F.lit(1)).alias("__n")))
-    from_edges = (per_second.join(edge_days, "trunc_day_request_unixtime")
-                  .where(F.col("request_unixtime").between(F.col("lo"), F.col("hi")))
-                  .groupBy(*run_cols, *WINDOW_KEYS)
-                  .agg(F.sum("__n").alias(COUNT_METRIC),
-                       F.max("request_unixtime").alias("max_request_unixtime")))
-    counts = from_whole.unionByName(from_edges)
+    day = F.col("trunc_day_request_unixtime")
+    second = F.when(day.isin(_edge_days(runs)), F.col("request_unixtime"))
+    counted = M.daily_counts(valid_impressions(raw, lo, hi, exchanges).withColumn("second", second),
+                             [*WINDOW_KEYS, "second"])
+    counts = (counted.join(F.broadcast(_run_days(spark, runs)), "trunc_day_request_unixtime")
+              .where(F.col("second").isNull() | F.col("second").between(F.col("lo"), F.col("hi")))
+              .groupBy("run_id", "run_unixtime", "window_start", "horizon", *WINDOW_KEYS)
+              .agg(F.sum(COUNT_METRIC).alias(COUNT_METRIC),
+                   F.max("max_request_unixtime").alias("max_request_unixtime")))
     with_ttl = T.with_ttl_over_window(
         counts, ["run_id", "ifa"], "max_request_unixtime", now=F.col("run_unixtime"),
         interval_start=F.col("window_start"), horizon=F.col("horizon"))

@@ -2,21 +2,26 @@
 
 Between runs ``P`` and ``R`` the closed window ``[R - L, R]`` gains the
 impressions of ``(P, R]`` and loses those of ``[P - L, R - L)``. The signed
-daily counts of those slices are computed for every run in one scan and
+daily counts of those slices are computed for all new runs in one scan and
 written once, partitioned by run; each run then merges its own partition
 into the previous table by the six-column key (a null key is an ordinary
 group). A key's latest time only leaves the window together with all of its
 rows, so ``max`` stays exact. Each run's table is written to the state
-folder, which bounds lineage to one run and lets a stopped sequence resume
-from the last completed run. :func:`merge_run` is the same step for a
-single scheduled run reading its two slices directly.
+folder, which bounds lineage to one run and lets a stopped or longer sequence
+resume from the last completed run.
+
+Every row of the state says up to which arrival time impressions were read.
+When a sequence resumes, impressions that arrived later are added to its next
+run, and only those read before are taken off again.
 """
 
 from __future__ import annotations
 
+from itertools import dropwhile
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from featurefold import COUNT_METRIC
 from featurefold.functions.runtime import run_time_from_epoch
@@ -25,65 +30,44 @@ from featurefold.operators import ttl as T
 from featurefold.plans import impressions as J
 from featurefold.plans.publishing import day_runs
 from featurefold.session import fresh_folder, is_done, mark_done
+from featurefold.sources import snapshots as S
 from featurefold.sources import tables as Tb
 
 _KEYS = list(M.WINDOW_KEYS)
-# Columns of the maintained table between runs (the window table without TTL).
-STATE_SCHEMA = StructType(J.WINDOW_SCHEMA.fields[:8])
+# Columns of the maintained table between runs: the window table without TTL, and the arrival time read up to.
+STATE_SCHEMA = StructType([*J.WINDOW_SCHEMA.fields[:8], StructField("read_through", LongType())])
 # Signed counts per run and key, as written by :func:`run_deltas`.
 DELTA_SCHEMA = ("ifa string, exchange string, adunit string, activity string, app_id string, "
                 "trunc_day_request_unixtime bigint, n bigint, m bigint, run bigint")
 
 
-def _slice(raw: DataFrame, lo: int, hi: int, cfg: J.JobConfig) -> DataFrame:
-    """Daily counts of valid impressions with ``lo <= t <= hi``."""
-    return M.daily_counts(J.valid_impressions(raw, lo, hi, cfg.exchanges))
-
-
-def merge_run(previous: DataFrame, raw: DataFrame, prev_run: int, run: int,
-              cfg: J.JobConfig = J.JobConfig()) -> DataFrame:
-    """The counted window of ``run`` from the one of ``prev_run`` (no TTL).
-
-    One scan reads both slices: rows newer than ``prev_run`` count +1 and
-    carry their time, rows that left the window count -1. They are stacked
-    with the previous table and summed per key.
-    """
-    lb = cfg.lookback_seconds
-    rows = J.valid_impressions(raw, prev_run + 1, run, cfg.exchanges,
-                               also=(prev_run - lb, run - lb - 1))
-    new = F.col("request_unixtime") > prev_run
-    signed = rows.select(*_KEYS, F.when(new, 1).otherwise(-1).cast("long").alias("n"),
-                         F.when(new, F.col("request_unixtime")).alias("m"))
-    kept = previous.select(*_KEYS, F.col(COUNT_METRIC).alias("n"),
-                           F.col("max_request_unixtime").alias("m"))
-    return (kept.unionByName(signed).groupBy(*_KEYS)
-            .agg(F.sum("n").alias(COUNT_METRIC), F.max("m").alias("max_request_unixtime"))
-            .where(F.col(COUNT_METRIC) > 0))
-
-
-def run_deltas(spark: SparkSession, raw: DataFrame, runs: list[int],
+def run_deltas(spark: SparkSession, raw: DataFrame, runs: list[int], read_before: int, read_now: int,
                cfg: J.JobConfig = J.JobConfig()) -> DataFrame:
     """Signed daily counts of every run after the first, from one scan.
 
     Run ``R`` (after ``P``) gains the rows of ``(P, R]`` (+1, with their time)
-    and loses those of ``[P - L, R - L)`` (-1). The slices are matched by an
-    equi-join on the day plus a time range against a broadcast slice table
-    whose size is two rows per run and day touched (the schedule's size).
+    and loses those of ``[P - L, R - L)`` (-1). The first run's table holds
+    arrivals up to ``read_before``: the second run also gains what arrived
+    since for ``[R - L, P]``, and loses only what the first one counted. Rows
+    meet their slices by an equi-join on a short time slot; the slices follow
+    from the schedule, not from the data.
     """
     lb = cfg.lookback_seconds
-    pieces = []
+    slices = [(runs[1], 1, read_before, runs[1] - lb, runs[0])]
     for prev, run in zip(runs, runs[1:]):
-        for lo, hi, sign in ((prev + 1, run, 1), (prev - lb, run - lb - 1, -1)):
-            for day in range(lo - lo % 86400, hi - hi % 86400 + 1, 86400):
-                pieces.append((run, day, max(lo, day), min(hi, day + 86399), sign))
-    slices = F.broadcast(spark.createDataFrame(
-        pieces, "run bigint, trunc_day_request_unixtime bigint, lo bigint, hi bigint, sign int"))
-    valid = J.valid_impressions(raw, runs[0] - lb, runs[-1], cfg.exchanges)
-    matched = valid.join(slices, "trunc_day_request_unixtime").where(
-        F.col("request_unixtime").between(F.col("lo"), F.col("hi")))
-    return matched.groupBy("run", *_KEYS).agg(
-        F.sum("sign").cast("long").alias("n"),
-        F.max(F.when(F.col("sign") > 0, F.col("request_unixtime"))).alias("m"))
+        slices += [(run, 1, 0, prev + 1, run), (run, -1, 0, prev - lb, run - lb - 1)]
+    pieces = [(run, sign, after, read_before if sign < 0 and run == runs[1] else read_now, *slot)
+              for run, sign, after, lo, hi in slices for slot in J.time_slots(lo, hi)]
+    at, arrived = F.col("request_unixtime"), F.col("ingest_unixtime")
+    changed = (at > runs[0]) | (at < runs[-1] - lb) | (arrived > read_before)
+    valid = J.valid_impressions(raw.where(changed), runs[0] - lb, runs[-1], cfg.exchanges,
+                                extra=["ingest_unixtime"])
+    matched = valid.withColumn("slot", J.time_slot()).join(F.broadcast(spark.createDataFrame(
+        pieces, "run bigint, sign int, after bigint, through bigint, slot bigint, lo bigint, hi bigint")), "slot")
+    return (matched.where(at.between(F.col("lo"), F.col("hi")))
+            .where((arrived > F.col("after")) & (arrived <= F.col("through")))
+            .groupBy("run", *_KEYS)
+            .agg(F.sum("sign").cast("long").alias("n"), F.max(F.when(F.col("sign") > 0, at)).alias("m")))
 
 
 def merge_deltas(previous: DataFrame, deltas: DataFrame) -> DataFrame:
@@ -99,33 +83,41 @@ def maintain_window(spark: SparkSession, raw: DataFrame, runs: list[int], state_
                     cfg: J.JobConfig = J.JobConfig()) -> DataFrame:
     """Keep the window table current over ``runs`` (in time order); return the last one.
 
-    The first run is counted in full. The signed slice counts of all later
-    runs come from one scan and are written once, partitioned by run; each
-    run then merges only its own partition into the previous table and
-    writes the result. Runs already completed under ``state_root`` are
-    skipped, so a stopped sequence resumes where it stopped.
+    The first run is counted in full; each later one merges its changes into
+    the previous table and writes the result. Runs already completed under
+    ``state_root`` are skipped, so a stopped sequence resumes where it stopped
+    and a finished one can be given more runs.
     """
     if not runs:
         raise ValueError("no runs given")
-    deltas_path = f"{state_root}/deltas"
-    if len(runs) > 1 and not is_done(spark, deltas_path):
-        (run_deltas(spark, raw, runs, cfg).repartition("run")
-         .write.mode("overwrite").partitionBy("run").parquet(deltas_path))
-        mark_done(spark, deltas_path)
-    deltas = (spark.read.schema(DELTA_SCHEMA).parquet(deltas_path) if len(runs) > 1 else None)
-    previous, prev_run = None, None
-    for r in runs:
-        path = f"{state_root}/run={r}"
-        if is_done(spark, path):
-            previous, prev_run = spark.read.schema(STATE_SCHEMA).parquet(path), r
-            continue
-        if previous is None:
-            counted = _slice(raw, r - cfg.lookback_seconds, r, cfg)
-        else:
-            counted = merge_deltas(previous, deltas.where(F.col("run") == r))
-        counted.write.mode("overwrite").parquet(path)
+
+    def state(run: int) -> DataFrame:
+        return spark.read.schema(STATE_SCHEMA).parquet(f"{state_root}/run={run}")
+
+    def save(counted: DataFrame, run: int) -> None:
+        path = f"{state_root}/run={run}"
+        counted.withColumn("read_through", F.lit(read_now).cast("long")).write.mode("overwrite").parquet(path)
         mark_done(spark, path)
-        previous, prev_run = spark.read.schema(STATE_SCHEMA).parquet(path), r
+
+    pending = list(dropwhile(lambda run: is_done(spark, f"{state_root}/run={run}"), runs))
+    if pending:
+        read_now = raw.agg(F.max("ingest_unixtime")).first()[0] or 0
+        raw = raw.where(F.col("ingest_unixtime") <= read_now)
+        if pending == runs:
+            first = pending.pop(0)
+            save(M.daily_counts(J.valid_impressions(raw, first - cfg.lookback_seconds, first, cfg.exchanges)), first)
+            read_before = read_now
+        else:
+            first = runs[-len(pending) - 1]
+            read_before = state(first).agg(F.max("read_through")).first()[0] or 0
+    if pending:
+        changes = fresh_folder(spark, "window-changes")
+        (S.spread(run_deltas(spark, raw, [first, *pending], read_before, read_now, cfg), ["run"], _KEYS)
+         .write.partitionBy("run").parquet(changes))
+        deltas = spark.read.schema(DELTA_SCHEMA).parquet(changes)
+        for previous, run in zip([first, *pending], pending):
+            save(merge_deltas(state(previous), deltas.where(F.col("run") == run)), run)
+    previous, prev_run = state(runs[-1]), runs[-1]
     run = run_time_from_epoch(prev_run)
     with_ttl = T.with_ttl_over_window(previous, ["ifa"], "max_request_unixtime", now=run.epoch,
                                       interval_start=run.epoch - cfg.lookback_seconds,

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import dropwhile
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from featurefold.plans.publishing import day_runs
 from featurefold.plans.defaults import (DEFAULT_HORIZON, DEFAULT_TTL_INTERVAL_SECONDS,
                                         DEFAULT_TTL_NOW)
 from featurefold.session import fresh_folder, is_done, mark_done
+from featurefold.sources import snapshots as S
 from featurefold.sources import tables as Tb
 
 
@@ -52,20 +55,14 @@ def active_per_run(spark: SparkSession, raw: DataFrame, runs: list[int],
     """Per run and device active in it: ``run, ifa, last_active_run, expires_at``.
 
     One scan over all runs' intervals: valid rows are matched to the runs
-    whose interval ``[R - interval, R]`` holds them by an equi-join on the day
-    plus a time range, against a broadcast table of at most two rows per run
-    (the schedule's size).
+    whose interval ``[R - interval, R]`` holds them by an equi-join on a short
+    time slot, against a table whose size follows from the schedule.
     """
     interval = cfg.interval_min * 60
-    pieces = []
-    for r in runs:
-        lo = r - interval
-        for day in range(lo - lo % 86400, r - r % 86400 + 1, 86400):
-            pieces.append((r, day, max(lo, day), min(r, day + 86399)))
-    intervals = F.broadcast(spark.createDataFrame(
-        pieces, "run bigint, trunc_day_request_unixtime bigint, lo bigint, hi bigint"))
+    pieces = [(r, *slot) for r in runs for slot in J.time_slots(r - interval, r)]
+    intervals = F.broadcast(spark.createDataFrame(pieces, "run bigint, slot bigint, lo bigint, hi bigint"))
     valid = J.valid_impressions(raw, min(runs) - interval, max(runs), cfg.exchanges)
-    latest = (valid.join(intervals, "trunc_day_request_unixtime")
+    latest = (valid.withColumn("slot", J.time_slot()).join(intervals, "slot")
               .where(F.col("request_unixtime").between(F.col("lo"), F.col("hi")))
               .groupBy("run", "ifa").agg(F.max("request_unixtime").alias("l")))
     return latest.select("run", "ifa", F.col("run").alias("last_active_run"),
@@ -83,30 +80,26 @@ def replay_ttl_runs(spark: SparkSession, raw: DataFrame, runs: list[int], state_
     devices keep the expiry of their last active run. The active devices of
     all runs come from one scan, written once partitioned by run; each run
     then merges its own partition into the previous state, which is written
-    to ``state_root`` after every run, so a stopped replay resumes from the
-    last completed run and lineage stays one run deep.
+    to ``state_root`` after every run. A stopped replay resumes from the last
+    completed run and a finished one can be given more runs; the first run
+    after that also merges what has since arrived for the earlier ones.
     """
-    active_path = f"{state_root}/active"
-    if not is_done(spark, active_path):
-        (active_per_run(spark, raw, runs, cfg).repartition("run")
-         .write.mode("overwrite").partitionBy("run").parquet(active_path))
-        mark_done(spark, active_path)
-    active = spark.read.schema(ACTIVE_SCHEMA).parquet(active_path)
-    state = None
-    for r in runs:
-        path = f"{state_root}/run={r}"
-        if not is_done(spark, path):
-            current = active.where(F.col("run") == r).drop("run")
-            if state is None:
-                merged = current
-            else:
-                newest = F.max(F.struct("last_active_run", "expires_at")).alias("s")
-                merged = (state.unionByName(current).groupBy("ifa").agg(newest)
-                          .select("ifa", "s.last_active_run", "s.expires_at"))
-            merged.write.mode("overwrite").parquet(path)
-            mark_done(spark, path)
-        state = spark.read.schema(REPLAY_STATE_SCHEMA).parquet(path)
-    return state
+    pending = list(dropwhile(lambda run: is_done(spark, f"{state_root}/run={run}"), runs))
+    if pending:
+        found = fresh_folder(spark, "active-devices")
+        (S.spread(active_per_run(spark, raw, runs, cfg), ["run"], ["ifa"])
+         .write.partitionBy("run").parquet(found))
+        active = spark.read.schema(ACTIVE_SCHEMA).parquet(found)
+    for r in pending:
+        seen = active.where(F.col("run") <= r if r == pending[0] else F.col("run") == r).drop("run")
+        if r != runs[0]:
+            previous = runs[runs.index(r) - 1]
+            seen = seen.unionByName(spark.read.schema(REPLAY_STATE_SCHEMA).parquet(f"{state_root}/run={previous}"))
+        merged = (seen.groupBy("ifa").agg(F.max(F.struct("last_active_run", "expires_at")).alias("s"))
+                  .select("ifa", "s.last_active_run", "s.expires_at"))
+        merged.write.mode("overwrite").parquet(f"{state_root}/run={r}")
+        mark_done(spark, f"{state_root}/run={r}")
+    return spark.read.schema(REPLAY_STATE_SCHEMA).parquet(f"{state_root}/run={runs[-1]}")
 
 
 def incremental_ttl_refresh(spark: SparkSession, data_dir: str, day: str = "2026-02-20") -> DataFrame:

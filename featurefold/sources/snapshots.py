@@ -20,6 +20,12 @@ from featurefold.functions.runtime import PARTITION_COLUMNS
 DEFAULT_WRITE_TASKS = 4
 
 
+def spread(df: DataFrame, partition_cols: Sequence[str], values: Sequence[str],
+           tasks: int = DEFAULT_WRITE_TASKS) -> DataFrame:
+    """Deal the rows of each partition over up to ``tasks`` write tasks by a hash of ``values``."""
+    return df.repartition(*partition_cols, F.pmod(F.xxhash64(*values), F.lit(tasks)))
+
+
 def write_snapshot(df: DataFrame, path: str,
                    partition_cols: Sequence[str] = PARTITION_COLUMNS,
                    write_tasks: int | None = DEFAULT_WRITE_TASKS) -> None:
@@ -32,7 +38,7 @@ def write_snapshot(df: DataFrame, path: str,
     out = df
     if write_tasks:
         values = [c for c in df.columns if c not in partition_cols]
-        out = df.repartition(*partition_cols, F.pmod(F.xxhash64(*values), F.lit(write_tasks)))
+        out = spread(df, partition_cols, values, write_tasks)
     (out.write
         .mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

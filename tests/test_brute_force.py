@@ -187,9 +187,8 @@ def test_incremental_runs_match_batch(spark, small_dir, scratch_dir):
     assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
     again = incremental.maintain_window(spark, raw, runs, f"{scratch_dir}/m")
     assert again.count() == want.count()
-    start = J.window_rows(raw, J.parse_run_time("2026-02-20T00:00:00")).drop("ttl")
-    step = incremental.merge_run(start, raw, runs[0], runs[1])
-    one = J.window_rows(raw, J.parse_run_time("2026-02-20T00:15:00")).drop("ttl")
+    step = incremental.maintain_window(spark, raw, runs[:2], f"{scratch_dir}/two")
+    one = J.window_rows(raw, J.parse_run_time("2026-02-20T00:15:00"))
     assert sorted(map(tuple, step.collect()), key=str) == sorted(map(tuple, one.collect()), key=str)
     state = lifetimes.replay_ttl_runs(spark, raw, runs, f"{scratch_dir}/t").collect()
     valid = J.valid_impressions(raw, runs[0] - 900, runs[-1]).collect()
@@ -205,6 +204,34 @@ def test_incremental_runs_match_batch(spark, small_dir, scratch_dir):
         k: (r, t + 605820) for k, (r, t) in expect.items()}
 
 
+def test_finished_sequences_take_more_runs_and_late_rows(spark, small_dir, scratch_dir):
+    from pyspark.sql import functions as F
+
+    from featurefold.functions.runtime import run_time_from_epoch
+    from featurefold.plans import impressions as J
+    from featurefold.sources.tables import read_impressions
+    raw = read_impressions(spark, small_dir)
+    runs = [1771545600 + 21600 * i for i in range(5)]
+    for so_far in (2, 3, 5):
+        arrived = raw.where(F.col("ingest_unixtime") <= runs[so_far - 1])
+        got = incremental.maintain_window(spark, arrived, runs[:so_far], f"{scratch_dir}/window")
+        want = J.window_rows(arrived, run_time_from_epoch(runs[so_far - 1]))
+        assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
+        state = lifetimes.replay_ttl_runs(spark, arrived, runs[:so_far], f"{scratch_dir}/ttl")
+        afresh = lifetimes.replay_ttl_runs(spark, arrived, runs[:so_far], f"{scratch_dir}/ttl-{so_far}")
+        assert sorted(map(tuple, state.collect())) == sorted(map(tuple, afresh.collect()))
+
+
+def test_odd_leaves_cost_only_themselves(spark):
+    # Made up for the test: documents with a decimal, a text and an early end among good leaves.
+    docs = [("a", {"x": {"u": {"t": {"app": {"1": 2, "2": 1.5, "3": "4"}}}}, "y": 7}), ("b", {}), ("c", 5)]
+    profiles = spark.createDataFrame([(i, json.dumps({COUNT_METRIC: d})) for i, d in docs], "ifa string, amp_imp_data string")
+    leaves = {(r["ifa"], r["day"]): r["impressions"] for r in store.document_leaves(profiles).collect()}
+    assert leaves == {("a", 1): 2, ("a", 2): None, ("a", 3): None}
+    checked = {r["ifa"]: (r["status"], r["leaves"]) for r in store.check_documents(profiles).collect()}
+    assert checked == {"a": ("ok", 2), "b": ("ok", 0), "c": ("ok", 0)}
+
+
 def test_store_queries(spark, small_dir, con):
     profiles = {r[0]: r for r in con.sql("SELECT ifa, ttl, expires_at, updated_at_ms, generation, amp_imp_data FROM device_profiles").fetchall()}
     feat = {r["ifa"]: r for r in publishing.feature_table_job(spark, small_dir).collect()}

@@ -81,6 +81,18 @@ def test_multi_metric_mixes_scalar_and_nested(spark):
     assert out == {"A": ('{"e1":2,"e2":3}', 5, 20), "B": ('{"e1":1}', 1, 5)}
 
 
+def test_any_aggregate_function_is_a_metric(spark):
+    df = spark.createDataFrame([("A", "e1", 2, 10), ("A", "e1", 3, 20), ("A", "e2", 7, 20), ("B", "e1", 1, 5)],
+                               "ifa string, ex string, n bigint, t bigint")
+    specs = [MetricSpec("mean_tree", "struct_json", ("ifa", "ex"), ("n",), F.avg),
+             MetricSpec("mean", "columnar", ("ifa",), ("n",), F.avg),
+             MetricSpec("times", "columnar", ("ifa",), ("t",), F.approx_count_distinct),
+             MetricSpec("weighted", "columnar", ("ifa",), ("n", "t"), lambda n, t: F.sum(n * t))]
+    out = {r["ifa"]: tuple(r)[1:] for r in
+           M.multi_metric(df, specs).withColumn("mean_tree", F.to_json("mean_tree")).collect()}
+    assert out == {"A": ('{"e1":2.5,"e2":7.0}', 4.0, 2, 220), "B": ('{"e1":1.0}', 1.0, 1, 5)}
+
+
 @pytest.mark.parametrize("agg_type, group, metric, func, reason", [
     ("json_struct", ["ifa", "x"], ["n"], "sum", "unknown_agg_type"),
     ("columnar", [], ["n"], "sum", "no_group_cols"),
