@@ -19,20 +19,26 @@ DEFAULT_HORIZON = 605820
 _T = DEFAULT_RUN.epoch
 _EXCHANGES_SQL = ", ".join(f"'{e}'" for e in DEFAULT_EXCHANGES)
 
-# Valid in-app impressions of the default run with their derived keys (DuckDB).
-VALID_IMPRESSIONS_SQL = f"""
+# Valid in-app impressions of any time with their derived keys (DuckDB).
+VALID_ANY_TIME_SQL = f"""
 SELECT impression_id, ingest_unixtime, ifa, exchange,
        concat_ws('__', ad_placement, ad_format_type) AS adunit,
        concat_ws('__', activity, traffic_type) AS activity,
        app_id, request_unixtime,
        request_unixtime - ((request_unixtime % 86400) + 86400) % 86400 AS trunc_day_request_unixtime
 FROM impressions
-WHERE request_unixtime BETWEEN {_T - DEFAULT_LOOKBACK} AND {_T}
+WHERE request_unixtime IS NOT NULL
   AND (publisher_type IS NULL OR lower(publisher_type) = 'app')
   AND ifa IS NOT NULL AND length(ifa) = 32 AND ifa <> repeat('0', 32)
   AND exchange IN ({_EXCHANGES_SQL})
 """
 
+# Those of the default run's window.
+VALID_IMPRESSIONS_SQL = f"""
+SELECT * FROM ({VALID_ANY_TIME_SQL})
+WHERE request_unixtime BETWEEN {_T - DEFAULT_LOOKBACK} AND {_T}
+"""
+
 # Window rows of the default run (DuckDB): daily counts and the device TTL.
 WINDOW_ROWS_SQL = f"""
 WITH valid AS ({VALID_IMPRESSIONS_SQL}),

@@ -9,6 +9,8 @@ branch recomputes or reshuffles the daily counts.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,6 +33,16 @@ EARLIEST_SIGNALS = MetricSpec("earliest_signals", STRUCT_JSON, ("ifa", "signal")
 LAST_SEEN_TREE = MetricSpec("last_seen_tree", STRUCT_JSON, M.WINDOW_KEYS,
                             ("max_request_unixtime",), None)
 
+# Averages and distinct counts, given as functions. The sketch stays small for devices with few apps.
+CUSTOM_METRICS = (
+    MetricSpec("mean_count", Sp.COLUMNAR, ("ifa",), (COUNT_METRIC,), F.avg),
+    MetricSpec("apps_approx", Sp.COLUMNAR, ("ifa",), ("app_id",), lambda app: F.hll_sketch_estimate(
+        F.hll_sketch_agg(F.when(app.isNotNull(), F.xxhash64(app)), 13))),
+    MetricSpec("mean_count_per_exch", STRUCT_JSON, ("ifa", "exchange"), (COUNT_METRIC,), F.avg),
+    MetricSpec("app_days_per_exch", STRUCT_JSON, ("ifa", "exchange"),
+               ("app_id", "trunc_day_request_unixtime"), F.count_distinct),
+)
+
 
 def checkpointed_window(spark: SparkSession, data_dir: str,
                         run_time: str = DEFAULT_RUN_TIME) -> DataFrame:
@@ -95,6 +107,13 @@ def multi_metric(spark: SparkSession, data_dir: str) -> DataFrame:
     return json_columns(df, nested).withColumnRenamed(COUNT_METRIC, "impression_count")
 
 
+def custom_aggregate_metrics(spark: SparkSession, data_dir: str,
+                             metrics: Sequence[MetricSpec] = CUSTOM_METRICS) -> DataFrame:
+    """Metrics per device from aggregates the caller supplies; nested metrics as JSON text."""
+    df = M.multi_metric(checkpointed_window(spark, data_dir), metrics)
+    return json_columns(df, [m.name for m in metrics if m.agg_type == STRUCT_JSON])
+
+
 def metric_spec_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each metric specification with whether it is accepted and why not."""
     return Sp.validate_specs(S.read_table(spark, data_dir, "metric_specs"))

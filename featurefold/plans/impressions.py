@@ -214,12 +214,13 @@ def time_slots(lo: int, hi: int) -> list[tuple[int, int, int]]:
             for slot in range(lo - lo % SLOT_SECONDS, hi + 1, SLOT_SECONDS)]
 
 
-def time_slot() -> Column:
-    """The start of the slot of an impression's time."""
-    return F.col("request_unixtime") - F.pmod("request_unixtime", F.lit(SLOT_SECONDS))
+def time_slot(time: str | Column = "request_unixtime") -> Column:
+    """The start of the slot that holds ``time``."""
+    t = F.col(time) if isinstance(time, str) else time
+    return t - F.pmod(t, F.lit(SLOT_SECONDS))
 
 
-def _run_days(spark: SparkSession, runs: Sequence[tuple[int, int, int, int]]) -> DataFrame:
+def run_days(spark: SparkSession, runs: Sequence[tuple[int, int, int, int]]) -> DataFrame:
     """Every day a run's window touches: ``run_id, run_unixtime, window_start, horizon,
     trunc_day_request_unixtime, lo, hi``.
 
@@ -256,10 +257,10 @@ def window_rows_for_runs(spark: SparkSession, raw: DataFrame,
     lo = min(e - lb for _, e, lb, _ in runs)
     hi = max(e for _, e, _, _ in runs)
     day = F.col("trunc_day_request_unixtime")
-    second = F.when(day.isin(_edge_days(runs)), F.col("request_unixtime"))
+    second = F.when(day.isin(edge_days(runs)), F.col("request_unixtime"))
     counted = M.daily_counts(valid_impressions(raw, lo, hi, exchanges).withColumn("second", second),
                              [*WINDOW_KEYS, "second"])
-    counts = (counted.join(F.broadcast(_run_days(spark, runs)), "trunc_day_request_unixtime")
+    counts = (counted.join(F.broadcast(run_days(spark, runs)), "trunc_day_request_unixtime")
               .where(F.col("second").isNull() | F.col("second").between(F.col("lo"), F.col("hi")))
               .groupBy("run_id", "run_unixtime", "window_start", "horizon", *WINDOW_KEYS)
               .agg(F.sum(COUNT_METRIC).alias(COUNT_METRIC),
@@ -270,7 +271,7 @@ def window_rows_for_runs(spark: SparkSession, raw: DataFrame,
     return with_ttl.select("run_id", "run_unixtime", *WINDOW_COLUMNS)
 
 
-def _edge_days(runs: Sequence[tuple[int, int, int, int]]) -> list[int]:
+def edge_days(runs: Sequence[tuple[int, int, int, int]]) -> list[int]:
     """Days that some run's window covers only in part."""
     out = set()
     for _, epoch, lookback, _ in runs:

@@ -7,7 +7,7 @@ import duckdb
 import pandas as pd
 import pytest
 
-from featurefold.plans import features, lifetimes, publishing, reports, slices
+from featurefold.plans import features, lifetimes, publishing, reports, restatement, serving, slices
 from featurefold.plans.defaults import WINDOW_ROWS_SQL
 from featurefold.streaming import window_counts
 
@@ -53,6 +53,8 @@ PAIRS = [
     (lifetimes.ttl_incremental, lifetimes.TTL_INCREMENTAL_SQL),
     (lifetimes.ttl_full, lifetimes.TTL_FULL_SQL),
     (lifetimes.ttl_case_counts, lifetimes.TTL_CASES_SQL),
+    (restatement.late_data_restatement, restatement.LATE_CHANGES_SQL),
+    (serving.feature_serving_replay, serving.SERVED_REQUESTS_SQL),
     (window_counts.window_table_stream, slices.VALID_DAILY_COUNTS_SQL),
 ]
 
