@@ -26,20 +26,20 @@ COUNTERS = 1 << 16
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """One row for each line with words: doc_id, line, its key and its words' hashes."""
-    lines = docs.select("doc_id", F.posexplode(F.split(whole_text(), "\n")).alias("line", "value"))
-    plain = F.trim(F.regexp_replace(F.lower("value"), r"[\x00-/:-@\[-`{-\x7F]+", " "))
-    words = lines.select("doc_id", "line", plain.alias("plain")).where("plain <> ''")
-    return words.select("doc_id", "line", F.xxhash64("plain").alias("key"),
-                        F.transform(F.split("plain", " "), lambda w: F.xxhash64(w)).alias("words"))
+    """One row for each line: doc_id, line and its value."""
+    return docs.select("doc_id", F.posexplode(F.split(whole_text(), "\n")).alias("line", "value"))
 
 
 def _with_shingles(lines: DataFrame) -> DataFrame:
-    """The lines with the distinct hashes of their shingles instead of their words."""
+    """The lines with words, with a key of their words and the distinct hashes of their shingles."""
+    plain = F.trim(F.regexp_replace(F.lower("value"), r"[\x00-/:-@\[-`{-\x7F]+", " "))
+    words = lines.withColumn("plain", plain).where("plain <> ''").select(
+        "doc_id", "line", F.xxhash64("plain").alias("key"),
+        F.transform(F.split("plain", " "), lambda w: F.xxhash64(w)).alias("words"))
     starts = F.sequence(F.lit(0), F.greatest(F.lit(0), F.size("words") - SHINGLE_WORDS))
     # Beyond the end of a short line get() is null, which the hash leaves out.
     shingle = F.transform(starts, lambda i: F.xxhash64(*[F.get("words", i + k) for k in range(SHINGLE_WORDS)]))
-    return lines.select("doc_id", "line", "key", F.array_distinct(shingle).alias("shingles"))
+    return words.select("doc_id", "line", "key", F.array_distinct(shingle).alias("shingles"))
 
 
 def _frequencies(lines: DataFrame) -> Column:
@@ -50,8 +50,8 @@ def _frequencies(lines: DataFrame) -> Column:
     return F.split(F.lit(levels), ",").cast("array<long>")
 
 
-def _prefixes(lines: DataFrame, frequencies: Column) -> DataFrame:
-    """The rarest shingles of each line, enough of them that matching lines share one.
+def _with_prefixes(lines: DataFrame, frequencies: Column) -> DataFrame:
+    """Each line's number of shingles and the rarest ones, enough that matching lines share one.
 
     A shingle stands as one number: how common it is in the upper bits, its hash in the lower ones.
     """
@@ -60,8 +60,8 @@ def _prefixes(lines: DataFrame, frequencies: Column) -> DataFrame:
         .bitwiseOR(s.bitwiseAND(F.lit((1 << 47) - 1)))))
     size = F.size("shingles")
     length = size - F.ceil(size * SIMILARITY - 1e-9).cast("int") + 1
-    return lines.select("key", F.struct("doc_id", "line").alias("at"), size.alias("size"),
-                        F.posexplode(F.slice(ranked, F.lit(1), length)).alias("rank", "shingle"))
+    return lines.select("doc_id", "line", "key", size.alias("size"),
+                        F.slice(ranked, F.lit(1), length).alias("prefix"))
 
 
 def _matches(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -74,18 +74,23 @@ def _matches(pairs: DataFrame, sets: DataFrame) -> DataFrame:
             .select(F.col("later").alias("key")).distinct())
 
 
-def _near_copies(lines: DataFrame) -> DataFrame:
-    """The keys of lines that nearly repeat an earlier line with other words."""
-    spark = lines.sparkSession
-    with_sets = _with_shingles(lines)
-    prefixes = _prefixes(with_sets, _frequencies(with_sets))
-    common = written(prefixes.groupBy("shingle").agg(F.min("key").alias("a"), F.max("key").alias("b"))
-                     .where("a <> b").select("shingle"), "shared-shingles")
-    postings = written(prefixes.join(small_side(spark, common, 1_000_000), "shingle")
-                       .groupBy("shingle", "key", "size", "rank").agg(F.min("at").alias("at")), "postings")
-    wanted = written(postings.select("key").distinct(), "lines-to-compare")
-    sets = written(_with_shingles(lines.join(small_side(spark, wanted, 1_000_000), "key"))
-                   .select("key", "shingles").dropDuplicates(["key"]), "line-sets")
+def _near_copies(docs: DataFrame, lines: DataFrame) -> DataFrame:
+    """The keys of lines that nearly repeat an earlier line with other words.
+
+    ``lines`` are those of ``docs`` with their prefixes. Whole sets of shingles are made only for
+    lines that share a prefix shingle with another one.
+    """
+    spark = docs.sparkSession
+    once = lines.groupBy("key").agg(F.min(F.struct("doc_id", "line")).alias("at"),
+                                    F.first("size").alias("size"), F.first("prefix").alias("prefix"))
+    prefixes = once.select("key", "at", "size", F.posexplode("prefix").alias("rank", "shingle"))
+    common = written(prefixes.groupBy("shingle").count().where("count > 1").select("shingle"), "shared-shingles")
+    postings = written(prefixes.join(small_side(spark, common, 1_000_000), "shingle"), "postings")
+    wanted = written(postings.select("key", F.col("at.doc_id").alias("id"), F.col("at.line").alias("number")).distinct(),
+                     "lines-to-compare")
+    here = F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("line") == F.col("number"))
+    found_again = _lines(docs).join(small_side(spark, wanted.select("id", "number").distinct(), 1_000_000), here)
+    sets = written(_with_shingles(found_again).select("key", "shingles").dropDuplicates(["key"]), "line-sets")
 
     def pairs(later: DataFrame, earlier: DataFrame) -> DataFrame:
         left, right = later.alias("l"), earlier.alias("e")
@@ -107,9 +112,10 @@ def _near_copies(lines: DataFrame) -> DataFrame:
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """For each doc_id with words: n_lines and removed, the sorted numbers of lines that repeat."""
-    lines = _lines(docs)
+    with_sets = _with_shingles(_lines(docs))
+    lines = written(_with_prefixes(with_sets, _frequencies(with_sets)), "line-prefixes")
     first = lines.groupBy("key").agg(F.min(F.struct("doc_id", "line")).alias("first"))
-    near = _near_copies(lines).select("key", F.lit(True).alias("near"))
+    near = _near_copies(docs, lines).select("key", F.lit(True).alias("near"))
     judged = lines.select("doc_id", "line", "key").join(first.join(near, "key", "left"), "key")
     repeats = F.coalesce("near", F.lit(False)) | ~F.struct("doc_id", "line").eqNullSafe(F.col("first"))
     return judged.groupBy("doc_id").agg(
