@@ -33,14 +33,14 @@ def whole_text(column: str = "text") -> Column:
     return F.coalesce(F.col(column), F.lit(""))
 
 
-def written(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
+def written(df: DataFrame, name: str, **options: str | int) -> DataFrame:
     """Write ``df`` to a new folder under the shared checkpoint folder and read it back.
 
     This cuts the lineage at a copy that outlives lost executors.
     """
     spark = df.sparkSession
     path = fresh_folder(spark, name)
-    df.write.parquet(path, compression=compression)
+    df.write.options(**options).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 

@@ -20,6 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import ArrowUDFType, arrow_udf
@@ -32,6 +33,8 @@ from featurefold.sources.tables import read_table
 
 SEQUENCE_IDS, SHARD_SLOTS, END_OF_TEXT = 1024, 4096, 50256
 _ROUNDS = 6
+#: How the intermediate table of sequences is written: large pages let zstd find repeated passages.
+_SMALL_FILES = {"compression": "zstd", "parquet.compression.codec.zstd.level": 9, "parquet.page.size": 8 << 20}
 
 
 def permuted(numbers: np.ndarray, total: int, key: int) -> np.ndarray:
@@ -57,6 +60,24 @@ def training_slot(number: Column, total: int, key: int) -> Column:
     return arrow_udf(slots, "long", ArrowUDFType.SCALAR)(number)
 
 
+def packed(ids: Column) -> Column:
+    """The bytes of each sequence compressed, as they travel to their shards."""
+    def pack(rows: pa.Array) -> pa.Array:
+        squeeze = zstandard.ZstdCompressor().compress
+        return pa.array([squeeze(r) for r in rows.to_pylist()], pa.binary())
+
+    return arrow_udf(pack, "binary", ArrowUDFType.SCALAR)(ids)
+
+
+def unpacked(ids: Column) -> Column:
+    """The bytes that ``packed`` compressed."""
+    def unpack(rows: pa.Array) -> pa.Array:
+        restore = zstandard.ZstdDecompressor().decompress
+        return pa.array([restore(r) for r in rows.to_pylist()], pa.binary())
+
+    return arrow_udf(unpack, "binary", ArrowUDFType.SCALAR)(ids)
+
+
 def _id_type(vocabulary_size: int) -> str:
     return "<u2" if vocabulary_size <= 1 << 16 else "<u4"
 
@@ -115,7 +136,7 @@ def write_shards(docs: DataFrame, folder: str, key: int = 1, length: int = SEQUE
     The index has slot, shard (the number in the file's name), byte_offset within the file, doc_id
     and ids_sha256. Spark commits each shard file as a whole, so a lost task leaves no part of one.
     """
-    made = written(sequences(docs, length), "sequences", compression="zstd")
+    made = written(sequences(docs, length), "sequences", **_SMALL_FILES)
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     counts = made.groupBy("part").count().withColumn("before", F.coalesce(F.sum("count").over(before), F.lit(0)))
     parts = written(counts.select("part", "count", "before"), "sequence-counts")
@@ -124,8 +145,8 @@ def write_shards(docs: DataFrame, folder: str, key: int = 1, length: int = SEQUE
     slotted = numbered.withColumn("slot", training_slot(F.col("before") + F.col("place"), total, key))
     shard = F.floor(F.col("slot") / shard_slots).cast("int")
     if total:
-        (slotted.select("slot", "ids").repartitionById(-(-total // shard_slots), shard)
-         .sortWithinPartitions("slot").select(F.col("ids").cast("string"))
+        (slotted.select("slot", packed(F.col("ids")).alias("ids")).repartitionById(-(-total // shard_slots), shard)
+         .sortWithinPartitions("slot").select(unpacked(F.col("ids")).cast("string"))
          .write.option("lineSep", "\n").text(folder))
     return slotted.select(
         "slot", shard.alias("shard"),
