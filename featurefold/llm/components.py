@@ -27,5 +27,6 @@ def connected_components(edges: DataFrame) -> DataFrame:
         smaller = larger.join(least, "a").where("b <> least").select(F.col("b").alias("a"), F.col("least").alias("b"))
         edges = written(smaller.union(least).distinct(), "links")
         roots = edges.select(F.col("b").alias("a")).distinct()
-        if edges.join(roots, "a", "left_semi").isEmpty():
+        # A node that hangs on two roots still has to bring them together.
+        if edges.groupBy("a").count().where("count > 1").isEmpty() and edges.join(roots, "a", "left_semi").isEmpty():
             return edges.select(F.col("a").alias("node"), F.col("b").alias("root")).union(roots.select("a", "a"))

@@ -83,6 +83,24 @@ def test_components_of_a_chain_and_an_empty_graph(spark):
     assert components.connected_components(edges.limit(0)).count() == 0
 
 
+def _shuffled_links(seed: int) -> list[tuple[int, int]]:
+    """A path through nodes in random order, and a few random links among other nodes."""
+    rng = random.Random(seed)
+    path = rng.sample(range(12), 12)
+    return [*zip(path, path[1:]), *((rng.randrange(20, 40), rng.randrange(20, 40)) for _ in range(12))]
+
+
+@pytest.mark.parametrize("links", [[(1, 5), (5, 4), (4, 3), (3, 2)], *map(_shuffled_links, range(4))])
+def test_components_in_any_order_equal_union_find(spark, links):
+    root = {node: node for link in links if link[0] != link[1] for node in link}
+    for a, b in links:
+        if a != b:
+            low, high = sorted((root[a], root[b]))
+            root = {node: low if r == high else r for node, r in root.items()}
+    found = components.connected_components(spark.createDataFrame(links, "a long, b long")).collect()
+    assert sorted((r.node, r.root) for r in found) == sorted(root.items())
+
+
 def test_repeated_lines_equal_brute_force(spark):
     lines = [*_varied(2)[:30], "same line", "same line", "", "..."]
     docs = [(i, "\n".join(lines[i * 4:i * 4 + 4])) for i in range(9)] + [(20, None), (21, "Same  LINE!")]
