@@ -11,7 +11,8 @@ then passes three steps inside one task:
 
 So a group of thousands of near copies is never written out as pairs. Bands with many members are
 split into blocks, and each pair of blocks is a task of its own. A pair that shares several bands is
-looked at in the first only. At a similarity of 0.8 a pair shares no band with probability 7e-5.
+looked at in the first only. At a similarity of 0.8 a pair is missed with probability 7e-5: nearly
+always because it shares no band, as all comparisons of step 1 together drop fewer than one in a million.
 
 Documents without words, null texts among them, have no links and are groups of their own.
 """
@@ -35,7 +36,7 @@ from featurefold.sources.tables import read_table
 
 SHINGLE_WORDS, SIMILARITY = 5, 0.8
 BANDS, BAND_VALUES, STEP = 24, 5, 20
-TOLERANCE = 1e-4
+TOLERANCE = 1e-7
 #: Members of a band that are compared with each other in one task.
 BLOCK = 512
 

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import random
 from itertools import combinations
+from math import comb
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -75,6 +77,17 @@ def test_near_copies_equal_brute_force(spark, monkeypatch, block):
         assert sorted(r.doc_id for r in ngram_join.drop_near_duplicates(docs).collect()) == sorted(set(root))
 
 
+def test_pairs_at_the_threshold_are_missed_as_rarely_as_stated():
+    alike, step = ngram_join.SIMILARITY, ngram_join.STEP
+    left, dropped = np.ones(1), 0.0  # the probability of each number of matches so far
+    for least in ngram_join.least_matches().values():
+        left = np.convolve(left, [comb(step, k) * alike**k * (1 - alike)**(step - k) for k in range(step + 1)])
+        dropped += left[:least].sum()
+        left[:least] = 0
+    assert dropped < 1e-6
+    assert dropped + (1 - alike**ngram_join.BAND_VALUES)**ngram_join.BANDS < 7.5e-5
+
+
 def test_components_of_a_chain_and_an_empty_graph(spark):
     chain = [(i, i + 1) for i in range(40)] + [(100, 101), (101, 100), (7, 7)]
     edges = spark.createDataFrame(chain, "a long, b long")
