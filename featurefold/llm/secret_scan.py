@@ -3,7 +3,8 @@
 Three rules find assignments of passwords and tokens, cloud access keys and long hexadecimal
 strings. Every other run of key-like characters that holds a digit is a candidate. A small
 convolutional network over the candidate's characters and their surroundings says how much it looks
-like a finding. It is trained here on labelled findings, its scores are calibrated on findings it
+like a finding; a long candidate is seen in overlapping windows and judged by the most suspicious
+one. The network is trained here on labelled findings, its scores are calibrated on findings it
 has not seen, and its threshold is the highest one that still reaches the wanted recall there.
 
 Spans are code points, end exclusive. A null or empty text has no findings. Without labelled
@@ -13,6 +14,7 @@ findings of both kinds only the rules apply.
 from __future__ import annotations
 
 import re
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -33,8 +35,10 @@ KINDS = ("assign", "access", "hex", "learned")
 
 #: Labelled candidates the network is fitted on at most, chosen by a hash.
 FIT_ROWS = 8_000
-#: Characters seen before a candidate's start and in all, and the recall the threshold must keep.
+#: Characters seen before a piece of a candidate and in all, and the recall the threshold must keep.
 BEFORE, SEEN, RECALL = 20, 64, 0.98
+#: A candidate's characters in one piece; what is left of a window surrounds them on both sides.
+PIECE = SEEN - 2 * BEFORE
 
 
 def rule_spans(text: str) -> list[tuple[int, int, int]]:
@@ -49,10 +53,15 @@ def _overlaps(start: int, end: int, spans: list[tuple[int, int, int]]) -> bool:
     return any(a < end and start < b for a, _, b in spans)
 
 
+def pieces(start: int, end: int) -> list[tuple[int, int]]:
+    """The candidate from start to end in pieces of at most PIECE characters."""
+    return [(at, min(at + PIECE, end)) for at in range(start, end, PIECE)]
+
+
 def surroundings(text: str, start: int, end: int) -> str:
-    """A candidate with the characters around it, always SEEN long; what lies beyond is blank."""
+    """A piece with the characters around it, always SEEN long; what lies beyond is blank."""
     left = text[max(0, start - BEFORE):start].rjust(BEFORE)
-    return (left + text[start:end + BEFORE])[:SEEN].ljust(SEEN)
+    return (left + text[start:end + BEFORE]).ljust(SEEN)
 
 
 def _codes(windows: list[str]) -> np.ndarray:
@@ -130,13 +139,13 @@ class CharacterNetwork:
 
 
 def rule_findings(docs: DataFrame) -> DataFrame:
-    """Every candidate's surroundings and whether a rule confirms it, as labelled findings."""
+    """The surroundings of every candidate's pieces and whether a rule confirms them, as labelled findings."""
     def label(texts: pa.Array) -> pa.Array:
         rows = []
         for text in texts.to_pylist():
             spans = rule_spans(text)
-            rows.append([{"seen": surroundings(text, *m.span()), "found": _overlaps(*m.span(), spans)}
-                         for m in _CANDIDATE.finditer(text)])
+            rows.append([{"seen": surroundings(text, *piece), "found": _overlaps(*piece, spans)}
+                         for m in _CANDIDATE.finditer(text) for piece in pieces(*m.span())])
         return pa.array(rows, pa.list_(pa.struct([("seen", pa.string()), ("found", pa.bool_())])))
 
     labelled = arrow_udf(label, "array<struct<seen:string,found:boolean>>", ArrowUDFType.SCALAR)
@@ -161,12 +170,12 @@ def find_secrets(text: Column | str, network: CharacterNetwork) -> Column:
             found.append(spans)
             for m in _CANDIDATE.finditer(text_ or ""):
                 if not _overlaps(*m.span(), spans):
-                    seen.append(surroundings(text_, *m.span()))
-                    owner.append((i, m.start(), m.end()))
+                    own = pieces(*m.span())
+                    seen += [surroundings(text_, *piece) for piece in own]
+                    owner += [(i, m.start(), m.end())] * len(own)
         added = network.probabilities(seen) >= network.threshold
-        for (i, first, after), yes in zip(owner, added):
-            if yes:
-                found[i].append((first, 3, after))
+        for i, first, after in dict.fromkeys(compress(owner, added)):
+            found[i].append((first, 3, after))
         return pa.array([[{"kind": KINDS[k], "first": a, "after": b} for a, k, b in sorted(spans)]
                          for spans in found], type_)
 
