@@ -1,7 +1,7 @@
 """Secret scan: fixed rules plus a character network for what the rules miss.
 
 Three rules find assignments of passwords and tokens, cloud access keys and long hexadecimal
-strings. Every other run of key-like characters that holds a digit is a candidate. A small
+strings. Every other run of key-like characters that holds a letter or digit is a candidate. A small
 convolutional network over the candidate's characters and their surroundings says how much it looks
 like a finding; a long candidate is seen in overlapping windows and judged by the most suspicious
 one. The network is trained here on labelled findings, its scores are calibrated on findings it
@@ -30,7 +30,7 @@ _ASSIGN = re.compile(r"""(?ai:(?:password|passwd|secret|token|api_?key))["']?\x2
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{16,}")
 # Tried only where a run of such characters starts, so that long runs take linear time.
-_CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_.=@-])(?=[A-Za-z+/_.=@-]*[0-9])[A-Za-z0-9+/_.=@-]{11,}[A-Za-z0-9+/_=-]")
+_CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_.=@-])(?=[+/_.=@-]*[A-Za-z0-9])[A-Za-z0-9+/_.=@-]{11,}[A-Za-z0-9+/_=-]")
 KINDS = ("assign", "access", "hex", "learned")
 
 #: Labelled candidates the network is fitted on at most, chosen by a hash.
