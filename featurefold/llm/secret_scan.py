@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import ArrowUDFType, arrow_udf
 
-from featurefold.llm.shared import whole_text
+from featurefold.llm.shared import whole_text, written
 from featurefold.sources.tables import read_table
 
 _ASSIGN = re.compile(r"""(?ai:(?:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?"""
@@ -33,7 +33,8 @@ _HEX = re.compile(r"[0-9a-f]{16,}")
 _CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_.=@-])(?=[+/_.=@-]*[A-Za-z0-9])[A-Za-z0-9+/_.=@-]{11,}[A-Za-z0-9+/_=-]")
 KINDS = ("assign", "access", "hex", "learned")
 
-#: Labelled candidates the network is fitted on at most, chosen by a hash.
+#: Labelled pieces of candidates the network is fitted on at most, chosen by a hash, half of them findings
+#: if there are as many.
 FIT_ROWS = 8_000
 #: Characters seen before a piece of a candidate and in all, and the recall the threshold must keep.
 BEFORE, SEEN, RECALL = 20, 64, 0.98
@@ -74,7 +75,8 @@ class CharacterNetwork:
 
     WIDTH, SIZE, FILTERS = 5, 8, 24
 
-    def __init__(self, windows: list[str], found: np.ndarray, seed: int = 7) -> None:
+    def __init__(self, windows: list[str], found: np.ndarray, share: float, seed: int = 7) -> None:
+        """``share`` is that of findings among all pieces, from which the windows were drawn by kind."""
         rng = np.random.default_rng(seed)
         self.threshold = np.inf
         self.scale, self.shift = 1.0, 0.0
@@ -82,12 +84,14 @@ class CharacterNetwork:
         self.filters = rng.normal(0, 0.3, (self.WIDTH * self.SIZE, self.FILTERS))
         self.bias, self.out = np.zeros(self.FILTERS), rng.normal(0, 0.3, self.FILTERS + 1)
         order = rng.permutation(len(found))
-        held, fit = np.split(order, [len(found) // 4])
-        if any(len(set(found[part].tolist())) < 2 for part in (held, fit)):
+        kinds = [order[found[order] == kind] for kind in (0, 1)]
+        if min(map(len, kinds)) < 2:
             return
+        # A quarter of each kind is held out, so that rare findings are on both sides.
+        held, fit = map(np.concatenate, zip(*(np.split(k, [max(1, len(k) // 4)]) for k in kinds)))
         codes = _codes(windows)
         self._fit(codes[fit], found[fit], rng)
-        self._calibrate(self._forward(codes[held])[0], found[held])
+        self._calibrate(self._forward(codes[held])[0], found[held], share)
 
     def _forward(self, codes: np.ndarray) -> tuple[np.ndarray, ...]:
         x = self.letters[codes]
@@ -120,13 +124,15 @@ class CharacterNetwork:
                     past[n] += slopes[n] ** 2
                     part -= 0.1 * slopes[n] / np.sqrt(past[n])
 
-    def _calibrate(self, score: np.ndarray, found: np.ndarray) -> None:
+    def _calibrate(self, score: np.ndarray, found: np.ndarray, share: float) -> None:
         x = np.column_stack([score / (score.std() + 1e-6), np.ones(len(score))])
         w = np.zeros(2)
         for _ in range(20):  # logistic regression of the outcome on the score
             p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
             w += np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + np.eye(2) * 0.1, x.T @ (found - p) - 0.1 * w)
-        self.scale, self.shift = w[0] / (score.std() + 1e-6), w[1]
+        drawn = found.mean()
+        self.scale = w[0] / (score.std() + 1e-6)
+        self.shift = w[1] + np.log(share / (1 - share)) - np.log(drawn / (1 - drawn))
         positive = np.sort(score[found > 0] * self.scale + self.shift)
         highest = positive[int(np.floor((1 - RECALL) * len(positive)))]
         self.threshold = float(1 / (1 + np.exp(-np.clip(highest, -30, 30))))
@@ -154,9 +160,14 @@ def rule_findings(docs: DataFrame) -> DataFrame:
 
 def fit_network(findings: DataFrame) -> CharacterNetwork:
     """Fit on at most FIT_ROWS labelled findings (``seen`` from surroundings(), ``found``)."""
-    rows = (findings.groupBy("seen").agg(F.max("found").alias("found"))
-            .orderBy(F.xxhash64("seen"), "seen").limit(FIT_ROWS).collect())
-    return CharacterNetwork([r.seen for r in rows], np.array([r.found for r in rows], float))
+    distinct = written(findings.groupBy("seen").agg(F.max("found").alias("found")), "labelled-pieces")
+    sizes = {r["found"]: r["count"] for r in distinct.groupBy("found").count().collect()}
+    others, found = sizes.get(False, 0), sizes.get(True, 0)
+    n_found = min(found, max(FIT_ROWS // 2, FIT_ROWS - others))
+    rows = [row for kind, n in ((True, n_found), (False, FIT_ROWS - n_found))
+            for row in distinct.where(F.col("found") == kind).orderBy(F.xxhash64("seen"), "seen").limit(n).collect()]
+    return CharacterNetwork([r.seen for r in rows], np.array([r.found for r in rows], float),
+                            found / max(1, found + others))
 
 
 def find_secrets(text: Column | str, network: CharacterNetwork) -> Column:
