@@ -179,11 +179,14 @@ def _merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return out
 
 
-def _without_passages(text: bytes, machine: PassageAutomaton) -> tuple[bytes, float]:
-    """The text without its passages, and the share of its words they covered."""
+def _without_passages(text: bytes, machines: list[PassageAutomaton]) -> tuple[bytes, float]:
+    """The text without the passages of any machine, and the share of its words they covered."""
+    def passages(words: list[bytes]) -> list[tuple[int, int]]:
+        return _merged([span for machine in machines for span in machine.passages(words)[0]])
+
     words = words_of(text)
     total, cut = len(words), 0
-    spans, _ = machine.passages(words)
+    spans = passages(words)
     while spans:  # what is left may join into another passage
         at = [m.span() for m in re.finditer(rb"[^ ]+", word_text(text))]
         kept, start = [], 0
@@ -191,7 +194,7 @@ def _without_passages(text: bytes, machine: PassageAutomaton) -> tuple[bytes, fl
             kept.append(text[start:at[first][0]])
             start, cut = at[after - 1][1], cut + after - first
         text = b"\n".join([*kept, text[start:]])
-        spans, _ = machine.passages(words_of(text))
+        spans = passages(words_of(text))
     return text, cut / max(1, total)
 
 
@@ -203,20 +206,18 @@ def remove_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW,
     dropped. Documents without passages keep their text byte for byte. A column n_chars, if there
     is one, follows the new text.
     """
-    kind = "text string, coverage double"
-    row = F.struct(*docs.columns)
-    cleaned = docs.select(row.alias("row"), F.col("text").alias("text"), F.lit(0.0).alias("lost"))
-    for machine in automata(benchmark, window):
-        def clean(texts: pa.Array, machine: PassageAutomaton = machine) -> pa.Array:
-            done = [_without_passages(t, machine) for t in utf8_values(texts)]
-            return pa.StructArray.from_arrays(
-                [pa.array([t.decode("utf-8", "replace") for t, _ in done], pa.string()),
-                 pa.array([c for _, c in done], pa.float64())], ["text", "coverage"])
-
-        result = arrow_udf(clean, kind, ArrowUDFType.SCALAR).asNondeterministic()
-        cleaned = cleaned.withColumn("found", result("text")).select(
-            "row", F.when(F.col("found.coverage") > 0, F.col("found.text")).otherwise(F.col("text")).alias("text"),
-            (1 - (1 - F.col("lost")) * (1 - F.col("found.coverage"))).alias("lost"))
+    machines = automata(benchmark, window)
+
+    def clean(texts: pa.Array) -> pa.Array:
+        done = [_without_passages(t, machines) for t in utf8_values(texts)]
+        return pa.StructArray.from_arrays(
+            [pa.array([t.decode("utf-8", "replace") for t, _ in done], pa.string()),
+             pa.array([c for _, c in done], pa.float64())], ["text", "lost"])
+
+    result = arrow_udf(clean, "text string, lost double", ArrowUDFType.SCALAR).asNondeterministic()
+    cleaned = docs.select(F.struct(*docs.columns).alias("row"), result("text").alias("found")).select(
+        "row", F.when(F.col("found.lost") > 0, F.col("found.text")).otherwise(F.col("row.text")).alias("text"),
+        F.col("found.lost").alias("lost"))
     new = {"text": F.col("text"),
            "n_chars": F.when(F.col("lost") > 0, F.length("text").cast(dict(docs.dtypes).get("n_chars", "long")))
            .otherwise(F.col("row")["n_chars"]) if "n_chars" in docs.columns else None}
