@@ -50,3 +50,17 @@ def small_side(spark: SparkSession, table: DataFrame, max_rows: int = 100_000) -
     A larger table is returned as it is, so that the join shuffles both sides.
     """
     return F.broadcast(table) if table.count() <= max_rows else table
+
+
+def looked_up(rows: DataFrame, table: DataFrame, key: str, deal_by: str, max_rows: int = 1_000_000,
+              deals: int = 32) -> DataFrame:
+    """Left join of ``rows`` with a written table that has one narrow row for each key.
+
+    A table of at most ``max_rows`` rows is broadcast. A larger one is repeated ``deals`` times and the
+    rows of each key are dealt among them by ``deal_by``, so that a frequent key fills no single task.
+    """
+    if table.count() <= max_rows:
+        return rows.join(F.broadcast(table), key, "left")
+    repeated = table.withColumn("deal", F.explode(F.sequence(F.lit(0), F.lit(deals - 1))))
+    dealt = rows.withColumn("deal", F.pmod(F.xxhash64(deal_by), F.lit(deals)).cast("int"))
+    return dealt.join(repeated, [key, "deal"], "left").drop("deal")
