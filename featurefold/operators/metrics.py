@@ -168,6 +168,16 @@ def union_by_name(frames: Sequence[DataFrame]) -> DataFrame:
     return out
 
 
+def stacked(df: DataFrame, entity: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """One row per entity and metric column, with null in the other metric columns.
+
+    The same rows as :func:`union_by_name` over one frame per metric, from a single pass over ``df``.
+    """
+    rows = [F.struct(*[(F.col(c) if c == own else F.lit(None).cast(df.schema[c].dataType)).alias(c) for c in columns])
+            for own in columns]
+    return df.select(*entity, F.inline(F.array(*rows)))
+
+
 def coalesce_per_entity(df: DataFrame, entity: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """One row per entity, each column taking the entity's non-null value.
 

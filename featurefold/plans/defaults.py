@@ -33,6 +33,9 @@ WHERE request_unixtime IS NOT NULL
   AND exchange IN ({_EXCHANGES_SQL})
 """
 
+# Those that arrived within two weeks of their event (DuckDB).
+TIMELY_SQL = f"SELECT * FROM ({VALID_ANY_TIME_SQL}) WHERE ingest_unixtime - request_unixtime BETWEEN 0 AND 1209600"
+
 # Those of the default run's window.
 VALID_IMPRESSIONS_SQL = f"""
 SELECT * FROM ({VALID_ANY_TIME_SQL})

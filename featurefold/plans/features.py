@@ -120,10 +120,14 @@ def metric_spec_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def union_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scalar TTL rows stacked with nested app-day rows, matched by column name."""
-    a = scalar_metric(spark, data_dir).select("ifa", "ttl")
-    b = nested_metric(spark, data_dir).select("ifa", APP_DAY_METRIC)
-    return M.union_by_name([a, b])
+    """Scalar TTL rows stacked with nested app-day rows, matched by column name.
+
+    Both metrics come from one pass over the window rows.
+    """
+    specs = Sp.specs_by_name(_specs(spark, data_dir), "ttl", APP_DAY_METRIC)
+    window = J.window_rows(S.read_impressions(spark, data_dir), parse_run_time(DEFAULT_RUN_TIME))
+    metrics = json_columns(M.multi_metric(window, specs), [APP_DAY_METRIC])
+    return M.stacked(metrics, ["ifa"], ["ttl", APP_DAY_METRIC])
 
 
 def coalesce_per_entity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -273,6 +277,12 @@ APP_DAY_COUNTS_SQL = json_levels_sql(
     f"SELECT ifa, app_id, trunc_day_request_unixtime, CAST(CAST(sum(impression_count) AS BIGINT) AS VARCHAR) AS v "
     f"FROM {_WINDOW} GROUP BY ALL",
     ["ifa", "app_id", "trunc_day_request_unixtime"], "v", "impressions__app_day_counts")
+STACKED_METRICS_SQL = f"""
+SELECT ifa, ttl, NULL AS impressions__app_day_counts FROM ({SCALAR_METRICS_SQL})
+UNION ALL SELECT ifa, NULL, impressions__app_day_counts FROM ({APP_DAY_COUNTS_SQL})"""
+MERGED_METRICS_SQL = f"""
+SELECT ifa, max(ttl) AS ttl, max(impressions__app_day_counts) AS impressions__app_day_counts
+FROM ({STACKED_METRICS_SQL}) GROUP BY ifa"""
 LAST_SEEN_TREE_SQL = json_levels_sql(
     f"SELECT *, CAST(max_request_unixtime AS VARCHAR) AS v FROM {_WINDOW}",
     list(M.WINDOW_KEYS), "v", "last_seen_tree")

@@ -39,6 +39,8 @@ WINDOW_TABLE_FOLDER = "sliding_window"
 FEATURE_TABLE_FOLDER = "sliding_window_base_columns"
 DOCUMENT_COLUMN = "amp_imp_data"
 WINDOW_KEYS = M.WINDOW_KEYS
+#: Two weeks: rows that arrive later are left out of reports on single events.
+MAX_DELAY_SECONDS = 1_209_600
 WINDOW_COLUMNS = (*WINDOW_KEYS, COUNT_METRIC, "max_request_unixtime", "ttl")
 
 _PARTITION_FIELDS = [
@@ -117,6 +119,17 @@ def valid_impressions(raw: DataFrame, start: int, end: int,
     return raw.where(rule).select(*_keyed_columns(), *extra)
 
 
+def timely_impressions(raw: DataFrame, exchanges: Sequence[str] = DEFAULT_EXCHANGES,
+                       max_delay: int = MAX_DELAY_SECONDS) -> DataFrame:
+    """Valid in-app impressions of any time that arrived at most ``max_delay`` seconds after their event.
+
+    Rows without event time, or with one after their arrival, are left out. All columns stay.
+    """
+    delay = F.col("ingest_unixtime") - F.col("request_unixtime")
+    return raw.where(P.is_in_app() & P.is_valid_device_id() & P.is_allowed_exchange(allowed=exchanges)
+                     & delay.between(0, max_delay))
+
+
 def valid_for_run(raw: DataFrame, run: RunTime, cfg: JobConfig = JobConfig()) -> DataFrame:
     return valid_impressions(raw, run.epoch - cfg.lookback_seconds, run.epoch, cfg.exchanges,
                              partition_lead_days=cfg.partition_lead_days)

@@ -65,3 +65,12 @@ def mark_done(spark: SparkSession, folder: str, marker: str = "_COMPLETED") -> N
 def is_done(spark: SparkSession, folder: str, marker: str = "_COMPLETED") -> bool:
     p, fs = _fs(spark, f"{folder}/{marker}")
     return bool(fs.exists(p))
+
+
+def finished_numbers(spark: SparkSession, folder: str) -> list[int]:
+    """The numbers of the completed subfolders of ``folder`` that are named ``<name>=<number>``, in order."""
+    p, fs = _fs(spark, folder)
+    if not fs.exists(p):
+        return []
+    found = [str(s.getPath()) for s in fs.listStatus(p) if "=" in s.getPath().getName()]
+    return sorted(int(path.rsplit("=", 1)[1]) for path in found if is_done(spark, path))

@@ -7,9 +7,9 @@ import duckdb
 import pandas as pd
 import pytest
 
-from featurefold.plans import features, lifetimes, publishing, reports, restatement, serving, slices
+from featurefold.plans import audiences, features, histories, lifetimes, publishing, reports, restatement, serving, slices
 from featurefold.plans.defaults import WINDOW_ROWS_SQL
-from featurefold.streaming import window_counts
+from featurefold.streaming import sessions, window_counts
 
 TABLES = ("impressions", "device_signals", "device_profiles", "metric_specs", "exchange_list",
           "job_runs")
@@ -56,6 +56,13 @@ PAIRS = [
     (restatement.late_data_restatement, restatement.LATE_CHANGES_SQL),
     (serving.feature_serving_replay, serving.SERVED_REQUESTS_SQL),
     (window_counts.window_table_stream, slices.VALID_DAILY_COUNTS_SQL),
+    (features.union_by_name, features.STACKED_METRICS_SQL),
+    (features.coalesce_per_entity, features.MERGED_METRICS_SQL),
+    (histories.signal_history, histories.SIGNAL_HISTORY_SQL),
+    (histories.sliding_day_counts, histories.DAY_UP_TO_IMPRESSION_SQL),
+    (audiences.device_retention, audiences.RETENTION_SQL),
+    (sessions.device_sessions, sessions.SESSIONS_SQL),
+    (sessions.streamed_sessions, sessions.SESSIONS_SQL),
 ]
 
 

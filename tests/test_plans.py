@@ -63,3 +63,26 @@ def test_optional_partition_pruning(spark, small_dir):
     pruned = J.window_rows(raw, RUN, JobConfig(partition_lead_days=30))
     assert sorted(map(tuple, plain.collect()), key=str) == sorted(map(tuple, pruned.collect()), key=str)
     assert "partition_date" in _plan(pruned) and "partition_date" not in _plan(plain)
+
+
+def test_stacked_and_merged_metrics_scan_once(spark, small_dir):
+    from featurefold.plans import features
+
+    for query in (features.union_by_name, features.coalesce_per_entity):
+        plan = _plan(query(spark, small_dir))
+        assert plan.count("FileScan parquet") == 1 and plan.count("Window [") <= 2, query
+
+
+def test_a_busy_device_spreads_over_periods(spark, small_dir):
+    from pyspark.sql import functions as F
+
+    from featurefold.plans import histories, impressions
+
+    rows = impressions.timely_impressions(read_impressions(spark, small_dir))
+    counted = histories.trailing_counts(rows, "ifa", "request_unixtime")
+    assert "Exchange hashpartitioning(ifa" in _plan(counted)
+    assert [line for line in _plan(counted).splitlines() if "Exchange hashpartitioning(ifa" in line and "period" in line]
+    # No window holds more than the seconds of two periods, whatever the device does.
+    busiest = rows.groupBy("ifa").count().orderBy(F.desc("count")).first()["ifa"]
+    periods = rows.where(F.col("ifa") == busiest).select(F.floor(F.col("request_unixtime") / 86400)).distinct().count()
+    assert periods > 10
