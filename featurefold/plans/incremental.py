@@ -3,25 +3,22 @@
 Between runs ``P`` and ``R`` the closed window ``[R - L, R]`` gains the
 impressions of ``(P, R]`` and loses those of ``[P - L, R - L)``. The signed
 daily counts of those slices are computed for all new runs in one scan and
-written once, partitioned by run; each run then merges its own partition
-into the previous table by the six-column key (a null key is an ordinary
-group). A key's latest time only leaves the window together with all of its
-rows, so ``max`` stays exact. Each run's table is written to the state
-folder, which bounds lineage to one run and lets a stopped or longer sequence
-resume from the last completed run.
-
-Every row of the state says up to which arrival time impressions were read.
-When a sequence resumes, impressions that arrived later are added to its next
-run, and only those read before are taken off again.
+appended to the state, partitioned by run. A run's table is the last full
+table plus the changes up to that run, merged by the six-column key (a null
+key is an ordinary group) when it is read. So a run writes no more than what
+changed, and files of earlier runs stay as they are. After ``MERGE_AFTER``
+runs the changes are merged into a new full table. A key's latest time only
+leaves the window together with all of its rows, so ``max`` stays exact.
+
+The state also says up to which arrival time impressions were read. When a
+sequence resumes, impressions that arrived later are added to its next run,
+and only those read before are taken off again.
 """
 
 from __future__ import annotations
 
-from itertools import dropwhile
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
 from featurefold import COUNT_METRIC
 from featurefold.functions.runtime import run_time_from_epoch
@@ -29,16 +26,17 @@ from featurefold.operators import metrics as M
 from featurefold.operators import ttl as T
 from featurefold.plans import impressions as J
 from featurefold.plans.publishing import day_runs
-from featurefold.session import fresh_folder, is_done, mark_done
+from featurefold.session import finished_numbers, fresh_folder, mark_done
 from featurefold.sources import snapshots as S
 from featurefold.sources import tables as Tb
 
 _KEYS = list(M.WINDOW_KEYS)
-# Columns of the maintained table between runs: the window table without TTL, and the arrival time read up to.
-STATE_SCHEMA = StructType([*J.WINDOW_SCHEMA.fields[:8], StructField("read_through", LongType())])
-# Signed counts per run and key, as written by :func:`run_deltas`.
-DELTA_SCHEMA = ("ifa string, exchange string, adunit string, activity string, app_id string, "
-                "trunc_day_request_unixtime bigint, n bigint, m bigint, run bigint")
+# Counts per key and their latest time; with the run in the changes, as written by :func:`run_deltas`.
+COUNT_SCHEMA = ("ifa string, exchange string, adunit string, activity string, app_id string, "
+                "trunc_day_request_unixtime bigint, n bigint, m bigint")
+DELTA_SCHEMA = f"{COUNT_SCHEMA}, through bigint, run bigint"
+#: Runs after which the changes since the last full table are merged into a new one.
+MERGE_AFTER = 96
 
 
 def run_deltas(spark: SparkSession, raw: DataFrame, runs: list[int], read_before: int, read_now: int,
@@ -70,58 +68,60 @@ def run_deltas(spark: SparkSession, raw: DataFrame, runs: list[int], read_before
             .agg(F.sum("sign").cast("long").alias("n"), F.max(F.when(F.col("sign") > 0, at)).alias("m")))
 
 
-def merge_deltas(previous: DataFrame, deltas: DataFrame) -> DataFrame:
-    """The counted window after applying one run's signed counts to the previous one."""
-    kept = previous.select(*_KEYS, F.col(COUNT_METRIC).alias("n"),
-                           F.col("max_request_unixtime").alias("m"))
-    return (kept.unionByName(deltas.select(*_KEYS, "n", "m")).groupBy(*_KEYS)
-            .agg(F.sum("n").alias(COUNT_METRIC), F.max("m").alias("max_request_unixtime"))
-            .where(F.col(COUNT_METRIC) > 0))
+def window_state(spark: SparkSession, state_root: str, run: int) -> DataFrame:
+    """The counts per key after ``run``: the last full table and the changes since then."""
+    full = max(n for n in finished_numbers(spark, f"{state_root}/full") if n <= run)
+    counts = spark.read.schema(COUNT_SCHEMA).parquet(f"{state_root}/full/run={full}")
+    steps = [n for n in finished_numbers(spark, f"{state_root}/changes") if n > full]
+    if steps:
+        changes = spark.read.schema(DELTA_SCHEMA).parquet(f"{state_root}/changes").where(
+            F.col("through").isin(steps) & (F.col("run") > full) & (F.col("run") <= run))
+        counts = counts.unionByName(changes.drop("through", "run"))
+    return counts.groupBy(*_KEYS).agg(F.sum("n").alias("n"), F.max("m").alias("m")).where("n > 0")
+
+
+def _write(df: DataFrame, path: str, *partitions: str) -> None:
+    df.write.mode("overwrite").partitionBy(*partitions).parquet(path)
+    mark_done(df.sparkSession, path)
 
 
 def maintain_window(spark: SparkSession, raw: DataFrame, runs: list[int], state_root: str,
                     cfg: J.JobConfig = J.JobConfig()) -> DataFrame:
     """Keep the window table current over ``runs`` (in time order); return the last one.
 
-    The first run is counted in full; each later one merges its changes into
-    the previous table and writes the result. Runs already completed under
-    ``state_root`` are skipped, so a stopped sequence resumes where it stopped
+    The first run is counted in full; the changes of all later ones are appended in one step. Runs
+    already completed under ``state_root`` are skipped, so a stopped sequence resumes where it stopped
     and a finished one can be given more runs.
     """
     if not runs:
         raise ValueError("no runs given")
-
-    def state(run: int) -> DataFrame:
-        return spark.read.schema(STATE_SCHEMA).parquet(f"{state_root}/run={run}")
-
-    def save(counted: DataFrame, run: int) -> None:
-        path = f"{state_root}/run={run}"
-        counted.withColumn("read_through", F.lit(read_now).cast("long")).write.mode("overwrite").parquet(path)
-        mark_done(spark, path)
-
-    pending = list(dropwhile(lambda run: is_done(spark, f"{state_root}/run={run}"), runs))
+    full, steps = (finished_numbers(spark, f"{state_root}/{part}") for part in ("full", "changes"))
+    done = max([*full, *steps], default=None)
+    pending = [run for run in runs if done is None or run > done]
     if pending:
         read_now = raw.agg(F.max("ingest_unixtime")).first()[0] or 0
         raw = raw.where(F.col("ingest_unixtime") <= read_now)
-        if pending == runs:
-            first = pending.pop(0)
-            save(M.daily_counts(J.valid_impressions(raw, first - cfg.lookback_seconds, first, cfg.exchanges)), first)
-            read_before = read_now
+        arrivals = spark.createDataFrame([(read_now,)], "read_through bigint")
+        if done is None:
+            done, read_before = pending.pop(0), read_now
+            counted = M.daily_counts(J.valid_impressions(raw, done - cfg.lookback_seconds, done, cfg.exchanges))
+            arrivals.write.mode("overwrite").parquet(f"{state_root}/arrivals/run={done}")
+            _write(counted.select(*_KEYS, F.col(COUNT_METRIC).alias("n"), F.col("max_request_unixtime").alias("m")),
+                   f"{state_root}/full/run={done}")
+            full = [done]
         else:
-            first = runs[-len(pending) - 1]
-            read_before = state(first).agg(F.max("read_through")).first()[0] or 0
+            read_before = spark.read.parquet(f"{state_root}/arrivals/run={done}").first()[0]
     if pending:
-        changes = fresh_folder(spark, "window-changes")
-        (S.spread(run_deltas(spark, raw, [first, *pending], read_before, read_now, cfg), ["run"], _KEYS)
-         .write.partitionBy("run").parquet(changes))
-        deltas = spark.read.schema(DELTA_SCHEMA).parquet(changes)
-        for previous, run in zip([first, *pending], pending):
-            save(merge_deltas(state(previous), deltas.where(F.col("run") == run)), run)
-    previous, prev_run = state(runs[-1]), runs[-1]
-    run = run_time_from_epoch(prev_run)
-    with_ttl = T.with_ttl_over_window(previous, ["ifa"], "max_request_unixtime", now=run.epoch,
-                                      interval_start=run.epoch - cfg.lookback_seconds,
-                                      horizon=cfg.horizon)
+        changes = S.spread(run_deltas(spark, raw, [done, *pending], read_before, read_now, cfg), ["run"], _KEYS)
+        arrivals.write.mode("overwrite").parquet(f"{state_root}/arrivals/run={runs[-1]}")
+        _write(changes, f"{state_root}/changes/through={runs[-1]}", "run")
+        if len([run for run in runs if run > full[-1]]) >= MERGE_AFTER:
+            _write(window_state(spark, state_root, runs[-1]), f"{state_root}/full/run={runs[-1]}")
+    run = run_time_from_epoch(runs[-1])
+    counts = window_state(spark, state_root, runs[-1]).select(
+        *_KEYS, F.col("n").alias(COUNT_METRIC), F.col("m").alias("max_request_unixtime"))
+    with_ttl = T.with_ttl_over_window(counts, ["ifa"], "max_request_unixtime", now=run.epoch,
+                                      interval_start=run.epoch - cfg.lookback_seconds, horizon=cfg.horizon)
     return with_ttl.select(*J.WINDOW_COLUMNS)
 
 

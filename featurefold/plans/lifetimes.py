@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from itertools import dropwhile
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,8 +11,7 @@ from featurefold.plans import impressions as J
 from featurefold.plans.publishing import day_runs
 from featurefold.plans.defaults import (DEFAULT_HORIZON, DEFAULT_TTL_INTERVAL_SECONDS,
                                         DEFAULT_TTL_NOW)
-from featurefold.session import fresh_folder, is_done, mark_done
-from featurefold.sources import snapshots as S
+from featurefold.session import finished_numbers, fresh_folder, mark_done
 from featurefold.sources import tables as Tb
 
 
@@ -46,8 +43,9 @@ def ttl_case_counts(spark: SparkSession, data_dir: str, now: int = DEFAULT_TTL_N
                              now, now - interval_seconds, horizon)
 
 
-REPLAY_STATE_SCHEMA = "ifa string, last_active_run bigint, expires_at bigint"
-ACTIVE_SCHEMA = "ifa string, last_active_run bigint, expires_at bigint, run bigint"
+ACTIVE_SCHEMA = "ifa string, last_active_run bigint, expires_at bigint"
+#: Steps of a replay after which their records are merged into one table.
+MERGE_AFTER = 96
 
 
 def active_per_run(spark: SparkSession, raw: DataFrame, runs: list[int],
@@ -70,6 +68,20 @@ def active_per_run(spark: SparkSession, raw: DataFrame, runs: list[int],
                          .cast("long").alias("expires_at"))
 
 
+def _latest_active(records: DataFrame) -> DataFrame:
+    """Each device's latest active run, with the expiry it got there."""
+    return (records.groupBy("ifa").agg(F.max(F.struct("last_active_run", "expires_at")).alias("s"))
+            .select("ifa", "s.last_active_run", "s.expires_at"))
+
+
+def _ttl_state(spark: SparkSession, state_root: str, run: int) -> DataFrame:
+    """Every device's record after ``run``: the last merged table and the steps since then."""
+    merged = max((n for n in finished_numbers(spark, f"{state_root}/merged") if n <= run), default=-1)
+    folders = [f"{state_root}/active/run={n}" for n in finished_numbers(spark, f"{state_root}/active") if merged < n <= run]
+    folders += [f"{state_root}/merged/run={merged}"] if merged >= 0 else []
+    return _latest_active(spark.read.schema(ACTIVE_SCHEMA).parquet(*folders))
+
+
 def replay_ttl_runs(spark: SparkSession, raw: DataFrame, runs: list[int], state_root: str,
                     cfg: J.JobConfig = J.JobConfig()) -> DataFrame:
     """Replay refresh runs in time order, keeping each device's latest active run and expiry.
@@ -77,29 +89,24 @@ def replay_ttl_runs(spark: SparkSession, raw: DataFrame, runs: list[int], state_
     Run ``R`` marks devices with a valid impression in its last interval
     ``[R - interval, R]`` (their latest valid time ``L`` is then in it) and
     gives them ``expires_at = R + ttl`` with ``ttl = horizon - (R - L)``; idle
-    devices keep the expiry of their last active run. The active devices of
-    all runs come from one scan, written once partitioned by run; each run
-    then merges its own partition into the previous state, which is written
-    to ``state_root`` after every run. A stopped replay resumes from the last
-    completed run and a finished one can be given more runs; the first run
-    after that also merges what has since arrived for the earlier ones.
+    devices keep the expiry of their last active run. So a step, which is one
+    run or several, writes only the devices active in it, and what earlier
+    steps have written stays as it is. Readers take each device's latest
+    record; every ``MERGE_AFTER`` steps these are merged into one table. A
+    stopped replay resumes after the last completed step and a finished one
+    can be given more runs; that step also adds what has since arrived for the
+    earlier ones.
     """
-    pending = list(dropwhile(lambda run: is_done(spark, f"{state_root}/run={run}"), runs))
-    if pending:
-        found = fresh_folder(spark, "active-devices")
-        (S.spread(active_per_run(spark, raw, runs, cfg), ["run"], ["ifa"])
-         .write.partitionBy("run").parquet(found))
-        active = spark.read.schema(ACTIVE_SCHEMA).parquet(found)
-    for r in pending:
-        seen = active.where(F.col("run") <= r if r == pending[0] else F.col("run") == r).drop("run")
-        if r != runs[0]:
-            previous = runs[runs.index(r) - 1]
-            seen = seen.unionByName(spark.read.schema(REPLAY_STATE_SCHEMA).parquet(f"{state_root}/run={previous}"))
-        merged = (seen.groupBy("ifa").agg(F.max(F.struct("last_active_run", "expires_at")).alias("s"))
-                  .select("ifa", "s.last_active_run", "s.expires_at"))
-        merged.write.mode("overwrite").parquet(f"{state_root}/run={r}")
-        mark_done(spark, f"{state_root}/run={r}")
-    return spark.read.schema(REPLAY_STATE_SCHEMA).parquet(f"{state_root}/run={runs[-1]}")
+    done = finished_numbers(spark, f"{state_root}/active")
+    if not done or done[-1] < runs[-1]:
+        step = f"{state_root}/active/run={runs[-1]}"
+        _latest_active(active_per_run(spark, raw, runs, cfg)).write.mode("overwrite").parquet(step)
+        mark_done(spark, step)
+        if (len(done) + 1) % MERGE_AFTER == 0:
+            merged = f"{state_root}/merged/run={runs[-1]}"
+            _ttl_state(spark, state_root, runs[-1]).write.mode("overwrite").parquet(merged)
+            mark_done(spark, merged)
+    return _ttl_state(spark, state_root, runs[-1])
 
 
 def incremental_ttl_refresh(spark: SparkSession, data_dir: str, day: str = "2026-02-20") -> DataFrame:

@@ -2,7 +2,7 @@
 
 An impression counts in every run from its arrival until it leaves the trailing window. So it changes
 a device's record at two runs only, and records follow from running totals over these changes. No
-impression is compared with every run.
+impression is compared with every run, and a record is made only for the runs that requests ask for.
 """
 
 from __future__ import annotations
@@ -31,11 +31,11 @@ def _with_run(df: DataFrame, time: Column, spans: Sequence[tuple[int, int, int]]
     return df.join(F.broadcast(table), same, "left").drop("slot", "first", "last")
 
 
-def served_records(raw: DataFrame, runs: Sequence[int]) -> DataFrame:
-    """What the store holds after each run: ``ifa, run, run_unixtime, impressions_7d, expiry``.
+def record_changes(raw: DataFrame, runs: Sequence[int]) -> DataFrame:
+    """The runs at which each device's record changes: ``ifa, run, n, before, seen``.
 
-    ``run_unixtime`` is the run that wrote the record: ``run`` itself, or an earlier one if the
-    device had no impressions left in the window of ``run``.
+    From ``run`` on, the window holds ``n`` impressions of the device (``before`` until then), the latest
+    at ``seen``. There are at most two changes for an impression, however many runs there are.
     """
     # The first span reaches back to the earliest time that the first run's window holds.
     starts = [runs[0] - DEFAULT_LOOKBACK, *[r + 1 for r in runs[:-1]]]
@@ -51,18 +51,29 @@ def served_records(raw: DataFrame, runs: Sequence[int]) -> DataFrame:
         F.struct(F.col("leaves").alias("run"), (-F.col("n")).alias("change"), F.lit(None).cast("long").alias("seen")),
     ))).where("run IS NOT NULL").groupBy("ifa", "run").agg(F.sum("change").alias("change"), F.max("seen").alias("seen"))
     order = Window.partitionBy("ifa").orderBy("run")
-    states = changes.select(
-        "ifa", "run", F.sum("change").over(order).alias("n"), F.max("seen").over(order).alias("seen"),
-        F.lead("run").over(order).alias("next")).withColumn("before", F.lag("n").over(order))
+    states = changes.select("ifa", "run", F.sum("change").over(order).alias("n"), F.max("seen").over(order).alias("seen"))
+    return states.withColumn("before", F.lag("n").over(order))
+
+
+def served_records(changes: DataFrame, asked: DataFrame, runs: Sequence[int]) -> DataFrame:
+    """The record that the store holds after each asked run: ``ifa, run, run_unixtime, impressions_7d, expiry``.
+
+    ``asked`` has ``ifa`` and ``run``. Each of them takes the device's last change up to that run, so
+    records exist only where they are asked for. ``run_unixtime`` is the run that wrote the record:
+    ``run`` itself, or the last one before the window of the device became empty.
+    """
+    wanted = asked.where("run IS NOT NULL").select("ifa", "run").distinct()
+    state = F.struct(F.col("run").alias("since"), "n", "before", "seen")
+    both = changes.select("ifa", "run", state.alias("state")).unionByName(
+        wanted.withColumn("asked", F.lit(True)), allowMissingColumns=True)
+    # Of a change and a question at the same run, the change comes first: a range frame takes both.
+    order = Window.partitionBy("ifa").orderBy("run").rangeBetween(Window.unboundedPreceding, 0)
+    known = both.withColumn("state", F.max("state").over(order)).where("asked AND state IS NOT NULL").select("ifa", "run", "state.*")
     gone, schedule = F.col("n") == 0, F.array(*[F.lit(r).cast("long") for r in runs])
-    held = F.filter(schedule, lambda r: (r >= F.col("run")) & (F.col("next").isNull() | (r < F.col("next"))))
-    last_written = F.array_max(F.filter(schedule, lambda r: r < F.col("run")))
-    return (states.select("ifa", F.explode(held).alias("at"), "n", "before", "seen",
-                          F.when(gone, last_written).alias("written"))
-            .select("ifa", F.col("at").alias("run"), F.coalesce("written", "at").alias("run_unixtime"),
-                    F.when(gone, F.col("before")).otherwise(F.col("n")).alias("impressions_7d"),
-                    (F.col("seen") + DEFAULT_HORIZON).alias("expiry"))
-            .where("expiry > run"))
+    written = F.array_max(F.filter(schedule, lambda r: r < F.col("since")))
+    return known.select("ifa", "run", F.when(gone, written).otherwise(F.col("run")).alias("run_unixtime"),
+                        F.when(gone, F.col("before")).otherwise(F.col("n")).alias("impressions_7d"),
+                        (F.col("seen") + DEFAULT_HORIZON).alias("expiry"))
 
 
 def feature_serving_replay(spark: SparkSession, data_dir: str, interval_min: int = 15) -> DataFrame:
@@ -79,7 +90,8 @@ def feature_serving_replay(spark: SparkSession, data_dir: str, interval_min: int
     ends = [*[r - 1 for r in runs[1:]], runs[-1] + DEFAULT_HORIZON]
     asked = _with_run(requests, time, list(zip(runs, ends, runs)), "run")
     served = F.col("request_unixtime") < F.col("expiry")
-    return asked.join(served_records(raw, runs), ["ifa", "run"], "left").select(
+    records = served_records(record_changes(raw, runs), asked, runs)
+    return asked.join(records, ["ifa", "run"], "left").select(
         *requests.columns, F.when(served, F.col("run_unixtime")).alias("run_unixtime"),
         F.when(served, F.col("impressions_7d")).alias("impressions_7d"))
 

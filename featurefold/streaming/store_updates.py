@@ -4,12 +4,13 @@ Each micro-batch (triggered every 15 minutes in production):
 
 1. lands its valid in-app impressions into an append-only table, in a
    folder named by the batch id (overwritten on a replay, so idempotent);
-2. takes the run time ``R`` as the 15-minute boundary at or before the
+2. takes the run time ``R`` as the 15-minute boundary at or after the
    batch's latest arrival time;
 3. recomputes the window rows and feature documents of only the devices the
    batch touched, over everything landed so far, for ``R``;
-4. merges them into the previous store version and writes the next version,
-   named by the batch id.
+4. adds the new records of these devices to the store (see
+   ``featurefold.streaming.versions``); those of other devices stay as they
+   are and are not written again.
 
 A restart replays at most the unfinished batch, which rewrites the same
 folders from the same inputs.
@@ -19,48 +20,34 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from featurefold.functions import predicates as P
 from featurefold.functions.runtime import run_time_from_epoch
 from featurefold.plans import impressions as J
 from featurefold.plans.store import upsert_features
-from featurefold.session import fresh_folder, is_done, mark_done
+from featurefold.session import fresh_folder
 from featurefold.sources import tables as Tb
 from featurefold.streaming.ingest import impression_file_stream
+from featurefold.streaming.versions import add_version, newest_rows
 
 REFRESH_SECONDS = 900
-
-
-def _latest_version(spark: SparkSession, store_root: str, below: int | None = None) -> int | None:
-    """The newest complete store version, or the newest one below a batch id."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(store_root)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return None
-    done = [int(s.getPath().getName().split("=")[1]) for s in fs.listStatus(path)
-            if s.getPath().getName().startswith("version=")
-            and is_done(spark, s.getPath().toString())]
-    return max((v for v in done if below is None or v < below), default=None)
+STORE_SCHEMA = StructType([
+    StructField("ifa", StringType()), StructField("ttl", LongType()), StructField("expires_at", LongType()),
+    StructField("updated_at_ms", LongType()), StructField("generation", IntegerType()),
+    StructField(J.DOCUMENT_COLUMN, StringType())])
 
 
 def refresh_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str,
                   initial_store: DataFrame, cfg: J.JobConfig = J.JobConfig()) -> None:
     """Land one micro-batch and refresh the documents of the devices it touched."""
     landed_root = f"{root}/landed"
-    store_root = f"{root}/store"
     valid = batch.where(P.is_in_app() & P.is_valid_device_id()
                         & P.is_allowed_exchange(allowed=cfg.exchanges))
     event_day = F.floor(F.col("request_unixtime") / 86400)
     (valid.withColumn("event_day", event_day).write.mode("overwrite").partitionBy("event_day")
      .parquet(f"{landed_root}/batch_id={batch_id}"))
     newest = batch.agg(F.max("ingest_unixtime")).first()[0]
-    # A replayed batch starts from the version before it, so its own earlier result does not count.
-    previous = _latest_version(spark, store_root, below=batch_id)
-    store = initial_store if previous is None else spark.read.parquet(
-        f"{store_root}/version={previous}")
-    out = f"{store_root}/version={batch_id}"
     if newest is not None:
         # The end of the interval under way, so that no impression of the batch lies after it.
         run = run_time_from_epoch(newest + -newest % REFRESH_SECONDS)
@@ -73,9 +60,9 @@ def refresh_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: st
         touched = valid.select("ifa").distinct()
         rows = landed.join(touched, "ifa", "left_semi")
         features = J.feature_rows(J.window_rows(rows, run, cfg), run)
-        store = upsert_features(store, features, run.epoch)
-    store.write.mode("overwrite").parquet(out)
-    mark_done(spark, out)
+        # A replayed batch starts from the records before it, so its own earlier result does not count.
+        before = current_store(spark, root, initial_store, before=batch_id).join(touched, "ifa", "left_semi")
+        add_version(upsert_features(before, features, run.epoch), batch_id, f"{root}/store", ["ifa"])
 
 
 def stream_store_updates(spark: SparkSession, source_dir: str, root: str, checkpoint: str,
@@ -98,11 +85,11 @@ def stream_store_updates(spark: SparkSession, source_dir: str, root: str, checkp
         q.awaitTermination()
 
 
-def current_store(spark: SparkSession, root: str) -> DataFrame:
-    version = _latest_version(spark, f"{root}/store")
-    if version is None:
-        raise ValueError(f"no complete store version under {root}")
-    return spark.read.parquet(f"{root}/store/version={version}")
+def current_store(spark: SparkSession, root: str, initial_store: DataFrame, before: int | None = None) -> DataFrame:
+    """The store's records: the newest one of each device that a batch touched, the initial one of others."""
+    updated = newest_rows(spark, f"{root}/store", ["ifa"], STORE_SCHEMA, before)
+    untouched = initial_store.select(*STORE_SCHEMA.names).join(updated, "ifa", "left_anti")
+    return untouched.unionByName(updated)
 
 
 def feature_stream_upsert(spark: SparkSession, data_dir: str, root: str | None = None,
@@ -112,4 +99,4 @@ def feature_stream_upsert(spark: SparkSession, data_dir: str, root: str | None =
     checkpoint = checkpoint or f"{root}-checkpoint"
     initial = Tb.read_table(spark, data_dir, "device_profiles")
     stream_store_updates(spark, data_dir, root, checkpoint, initial)
-    return current_store(spark, root)
+    return current_store(spark, root, initial)

@@ -3,17 +3,17 @@
 For a fixed run time the window's keys are fixed, so the streaming
 aggregation needs no watermark: late rows, however late, update their key.
 Every micro-batch emits the keys it changed (update mode) with their full
-current count; ``foreachBatch`` writes them to a folder named by the batch
-id, overwriting it on a replay, so restarts are idempotent. The current table
-is the newest version of every key.
+current count, which are added as new versions of these keys (see
+``featurefold.streaming.versions``). The current table is the newest version
+of every key.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from featurefold import COUNT_METRIC
 from featurefold.functions import predicates as P
 from featurefold.functions.runtime import parse_run_time
 from featurefold.operators import metrics as M
@@ -21,12 +21,13 @@ from featurefold.plans import impressions as J
 from featurefold.plans.defaults import DEFAULT_RUN_TIME
 from featurefold.session import fresh_folder
 from featurefold.streaming.ingest import impression_file_stream
+from featurefold.streaming.versions import add_version, newest_rows
 
 
-def _write_versions(root: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{root}/batch_id={batch_id}")
-    return write
+COUNT_SCHEMA = StructType([*J.WINDOW_SCHEMA.fields[:8]])
+DROP_KEYS = ("exchange", "window_start")
+DROP_SCHEMA = StructType([StructField("exchange", StringType()), StructField("window_start", LongType()),
+                          StructField("impressions", LongType())])
 
 
 def stream_window_counts(spark: SparkSession, source_dir: str, root: str, checkpoint: str,
@@ -38,7 +39,7 @@ def stream_window_counts(spark: SparkSession, source_dir: str, root: str, checkp
     valid = J.valid_impressions(stream, run.epoch - cfg.lookback_seconds, run.epoch, cfg.exchanges)
     counts = M.daily_counts(valid)
     q = (counts.writeStream.outputMode("update")
-         .foreachBatch(_write_versions(root))
+         .foreachBatch(lambda changed, number: add_version(changed, number, root, M.WINDOW_KEYS))
          .option("checkpointLocation", checkpoint)
          .trigger(availableNow=True)
          .start())
@@ -47,11 +48,7 @@ def stream_window_counts(spark: SparkSession, source_dir: str, root: str, checkp
 
 def current_window_counts(spark: SparkSession, root: str) -> DataFrame:
     """The newest version of every key written by :func:`stream_window_counts`."""
-    versions = spark.read.parquet(root)
-    newest = versions.groupBy(*M.WINDOW_KEYS).agg(
-        F.max(F.struct("batch_id", COUNT_METRIC, "max_request_unixtime")).alias("v"))
-    return newest.select(*M.WINDOW_KEYS, F.col(f"v.{COUNT_METRIC}").alias("impression_count"),
-                         F.col("v.max_request_unixtime").alias("max_request_unixtime"))
+    return J.to_output(newest_rows(spark, root, M.WINDOW_KEYS, COUNT_SCHEMA))
 
 
 def window_table_stream(spark: SparkSession, data_dir: str, root: str | None = None,
@@ -81,9 +78,8 @@ def stream_late_drop_counts(spark: SparkSession, data_dir: str, lateness_seconds
               .withColumn("window_start", start)
               .where(F.col("ingest_unixtime") <= F.col("window_start") + 900 + lateness_seconds)
               .groupBy("exchange", "window_start").agg(F.count(F.lit(1)).alias("impressions")))
-    q = (counts.writeStream.outputMode("update").foreachBatch(_write_versions(root))
+    q = (counts.writeStream.outputMode("update").foreachBatch(lambda changed, number: add_version(changed, number, root, DROP_KEYS))
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     q.awaitTermination()
-    newest = F.max_by("impressions", "batch_id").alias("impressions")
-    return (spark.read.parquet(root).groupBy("exchange", "window_start").agg(newest)
-            .select("exchange", "window_start", (F.col("window_start") + 900).alias("window_end"), "impressions"))
+    return newest_rows(spark, root, DROP_KEYS, DROP_SCHEMA).select(
+        "exchange", "window_start", (F.col("window_start") + 900).alias("window_end"), "impressions")

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import glob
 import json
+import os
 from datetime import datetime, timezone
 
 import duckdb
@@ -204,7 +206,11 @@ def test_incremental_runs_match_batch(spark, small_dir, scratch_dir):
         k: (r, t + 605820) for k, (r, t) in expect.items()}
 
 
-def test_finished_sequences_take_more_runs_and_late_rows(spark, small_dir, scratch_dir):
+def _files(folder: str) -> dict[str, int]:
+    return {path: os.stat(path).st_mtime_ns for path in glob.glob(f"{folder}/**/*.parquet", recursive=True) if os.path.isfile(path)}
+
+
+def test_finished_sequences_take_more_runs_and_late_rows(spark, small_dir, scratch_dir, monkeypatch):
     from pyspark.sql import functions as F
 
     from featurefold.functions.runtime import run_time_from_epoch
@@ -212,11 +218,16 @@ def test_finished_sequences_take_more_runs_and_late_rows(spark, small_dir, scrat
     from featurefold.sources.tables import read_impressions
     raw = read_impressions(spark, small_dir)
     runs = [1771545600 + 21600 * i for i in range(5)]
+    before: dict[str, int] = {}
+    monkeypatch.setattr(incremental, "MERGE_AFTER", 3)
     for so_far in (2, 3, 5):
         arrived = raw.where(F.col("ingest_unixtime") <= runs[so_far - 1])
         got = incremental.maintain_window(spark, arrived, runs[:so_far], f"{scratch_dir}/window")
         want = J.window_rows(arrived, run_time_from_epoch(runs[so_far - 1]))
         assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
+        files = _files(scratch_dir)
+        assert before.items() <= files.items()  # earlier runs' files stay as they were
+        before = files
         state = lifetimes.replay_ttl_runs(spark, arrived, runs[:so_far], f"{scratch_dir}/ttl")
         afresh = lifetimes.replay_ttl_runs(spark, arrived, runs[:so_far], f"{scratch_dir}/ttl-{so_far}")
         assert sorted(map(tuple, state.collect())) == sorted(map(tuple, afresh.collect()))

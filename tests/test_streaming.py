@@ -39,7 +39,7 @@ def test_store_stream_refreshes_touched_devices(spark, small_dir, scratch_dir):
     initial = read_table(spark, small_dir, "device_profiles")
     store_updates.stream_store_updates(spark, small_dir, root, cp, initial)
     store_updates.stream_store_updates(spark, small_dir, root, cp, initial)
-    got = {r["ifa"]: r for r in store_updates.current_store(spark, root).collect()}
+    got = {r["ifa"]: r for r in store_updates.current_store(spark, root, initial).collect()}
     raw = read_impressions(spark, small_dir)
     newest = raw.agg({"ingest_unixtime": "max"}).first()[0]
     run = run_time_from_epoch(newest + -newest % 900)
@@ -139,6 +139,35 @@ def test_replaying_a_finished_batch_changes_nothing(spark, small_dir, scratch_di
     later = raw.where(F.col("ingest_unixtime") > middle)
     store_updates.refresh_batch(spark, raw.where(F.col("ingest_unixtime") <= middle), 0, scratch_dir, initial)
     store_updates.refresh_batch(spark, later, 1, scratch_dir, initial)
-    once = _multiset(store_updates.current_store(spark, scratch_dir))
+    once = _multiset(store_updates.current_store(spark, scratch_dir, initial))
     store_updates.refresh_batch(spark, later, 1, scratch_dir, initial)
-    assert _multiset(store_updates.current_store(spark, scratch_dir)) == once
+    assert _multiset(store_updates.current_store(spark, scratch_dir, initial)) == once
+
+
+def test_batches_write_only_what_they_change(spark, scratch_dir):
+    from featurefold.streaming.versions import add_version, newest_rows
+
+    want = {}
+    for number in range(7):
+        changed = {None if i == 3 else i: number for i in range(number, 2 * number + 1)}
+        want |= changed
+        rows = spark.createDataFrame([*changed.items()], "key long, value long")
+        add_version(rows, number, scratch_dir, ["key"], merge_after=3)
+        assert spark.read.parquet(f"{scratch_dir}/changes/batch={number}").count() == len(changed)
+        assert {r.key: r.value for r in newest_rows(spark, scratch_dir, ["key"], rows.schema).collect()} == want
+    add_version(rows, 6, scratch_dir, ["key"], merge_after=3)
+    assert {r.key: r.value for r in newest_rows(spark, scratch_dir, ["key"], rows.schema).collect()} == want
+
+
+def test_store_batches_leave_other_devices_alone(spark, small_dir, scratch_dir):
+    from pyspark.sql import functions as F
+
+    from featurefold.sources.tables import read_impressions, read_table
+    from featurefold.streaming import store_updates
+
+    raw = read_impressions(spark, small_dir)
+    initial = read_table(spark, small_dir, "device_profiles")
+    some = raw.where(F.col("ifa") < "4")
+    store_updates.refresh_batch(spark, some, 0, scratch_dir, initial)
+    written = spark.read.parquet(f"{scratch_dir}/store/changes/batch=0")
+    assert written.count() > 0 and written.where("ifa >= '4'").count() == 0
