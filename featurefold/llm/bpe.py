@@ -32,6 +32,8 @@ VOCABULARY_FILE = "byte_bpe_50k.json"
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 #: Fragments that a worker remembers, and the longest one in bytes; this bounds its memory.
 REMEMBERED, REMEMBERED_BYTES = 400_000, 64
+#: Texts or id lists that are taken out of an Arrow batch at once.
+ROWS_AT_ONCE = 200
 _WIDE_SPACE = re.compile(r"[\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
 _ASCII_SPACE = b"\t\n\v\f\r \x1c\x1d\x1e\x1f"
 
@@ -123,27 +125,46 @@ def id_lists(ids: list[bytes], missing: pa.Array | None = None) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(ends), values, mask=missing)
 
 
+def _encoded(texts: pa.Array, coder_: FragmentCoder) -> pa.Array:
+    ids: list[bytes] = []
+    for start in range(0, len(texts), ROWS_AT_ONCE):
+        ids += map(coder_.encode, utf8_values(texts.slice(start, ROWS_AT_ONCE)))
+    return id_lists(ids, texts.is_null())
+
+
+def _decoded(lists: pa.Array, coder_: FragmentCoder) -> pa.Array:
+    parts = []
+    for start in range(0, len(lists), ROWS_AT_ONCE):
+        rows = lists.slice(start, ROWS_AT_ONCE)
+        ids, ends = rows.values.to_numpy(zero_copy_only=False), rows.offsets.to_numpy()
+        texts = [coder_.decode(ids[i:j].tolist()).decode("utf-8", "replace") for i, j in zip(ends, ends[1:])]
+        parts.append(pa.array(texts, pa.string(), mask=rows.is_null().to_numpy(zero_copy_only=False)))
+    return pa.concat_arrays(parts) if parts else pa.array([], pa.string())
+
+
 def encode(text: Column | str, vocabulary: str | None = None) -> Column:
     """The token ids of a text column. Null gives null, the empty text an empty list."""
     path = vocabulary or default_vocabulary()
-
-    def encoded(texts: pa.Array) -> pa.Array:
-        return id_lists([*map(coder(path).encode, utf8_values(texts))], texts.is_null())
-
+    encoded = arrow_udf(lambda texts: _encoded(texts, coder(path)), "array<int>", ArrowUDFType.SCALAR)
     # So marked, Spark runs it once however often its result is used.
-    return arrow_udf(encoded, "array<int>", ArrowUDFType.SCALAR).asNondeterministic()(text)
+    return encoded.asNondeterministic()(text)
 
 
 def decode(ids: Column | str, vocabulary: str | None = None) -> Column:
     """The text of a column of token ids. Null gives null; bytes that are no UTF-8 become U+FFFD."""
     path = vocabulary or default_vocabulary()
+    return arrow_udf(lambda lists: _decoded(lists, coder(path)), "string", ArrowUDFType.SCALAR)(ids)
+
+
+def round_trip(text: Column | str, vocabulary: str | None = None) -> Column:
+    """A struct of the token_ids of a text column and the text decoded from them, made by one worker."""
+    path = vocabulary or default_vocabulary()
 
-    def decoded(lists: pa.Array) -> pa.Array:
-        of = coder(path).decode
-        return pa.array([None if x is None else of(x).decode("utf-8", "replace")
-                         for x in lists.to_pylist()], pa.string())
+    def both(texts: pa.Array) -> pa.Array:
+        ids = _encoded(texts, coder(path))
+        return pa.StructArray.from_arrays([ids, _decoded(ids, coder(path))], ["token_ids", "decoded"])
 
-    return arrow_udf(decoded, "string", ArrowUDFType.SCALAR)(ids)
+    return arrow_udf(both, "token_ids array<int>, decoded string", ArrowUDFType.SCALAR).asNondeterministic()(text)
 
 
 def encode_documents(docs: DataFrame, vocabulary: str | None = None, into: str = "token_ids") -> DataFrame:
@@ -153,9 +174,8 @@ def encode_documents(docs: DataFrame, vocabulary: str | None = None, into: str =
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document, decode it again, and return its token count and both digests."""
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    ids = encode_documents(docs).select("doc_id", "token_ids")
-    return ids.select(
+    docs = read_table(spark, data_dir, "documents").select("doc_id", round_trip(whole_text()).alias("made"))
+    return docs.select("doc_id", "made.*").select(
         "doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(decode("token_ids"), 256).alias("decoded_sha256"))
+        F.sha2("decoded", 256).alias("decoded_sha256"))
