@@ -1,7 +1,8 @@
 """Secret scan: fixed rules plus a character network for what the rules miss.
 
 Three rules find assignments of passwords and tokens, cloud access keys and long hexadecimal
-strings. Every other run of key-like characters that holds a letter or digit is a candidate. A small
+strings. Every run of key-like characters that holds a letter or digit is a candidate, and so is what
+is left of one beside a rule's match. A small
 convolutional network over the candidate's characters and their surroundings says how much it looks
 like a finding; a long candidate is seen in overlapping windows and judged by the most suspicious
 one. The network is trained here on labelled findings, its scores are calibrated on findings it
@@ -14,6 +15,8 @@ findings of both kinds only the rules apply.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
+from collections.abc import Iterator
 from itertools import compress
 
 import numpy as np
@@ -31,6 +34,8 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{16,}")
 # Tried only where a run of such characters starts, so that long runs take linear time.
 _CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_.=@-])(?=[+/_.=@-]*[A-Za-z0-9])[A-Za-z0-9+/_.=@-]{11,}[A-Za-z0-9+/_=-]")
+_KEY_LIKE = re.compile(r"[A-Za-z0-9]")
+LEAST_LENGTH = 12
 KINDS = ("assign", "access", "hex", "learned")
 
 #: Labelled pieces of candidates the network is fitted on at most, chosen by a hash, half of them findings
@@ -50,8 +55,35 @@ def rule_spans(text: str) -> list[tuple[int, int, int]]:
     return sorted(spans)
 
 
-def _overlaps(start: int, end: int, spans: list[tuple[int, int, int]]) -> bool:
-    return any(a < end and start < b for a, _, b in spans)
+def covered(spans: list[tuple[int, int, int]]) -> list[tuple[int, int]]:
+    """What findings cover, as disjoint ranges in order. Findings come in order of their start."""
+    ranges: list[tuple[int, int]] = []
+    for start, _, end in spans:
+        if ranges and start < ranges[-1][1]:
+            ranges[-1] = ranges[-1][0], max(end, ranges[-1][1])
+        else:
+            ranges.append((start, end))
+    return ranges
+
+
+def _overlaps(start: int, end: int, ranges: list[tuple[int, int]]) -> bool:
+    before = bisect_left(ranges, (end,)) - 1
+    return before >= 0 and ranges[before][1] > start
+
+
+def unmatched(text: str, ranges: list[tuple[int, int]]) -> Iterator[tuple[int, int]]:
+    """The candidates without the ranges that rules have matched: each rest that is long enough for one."""
+    for m in _CANDIDATE.finditer(text):
+        start, end = m.span()
+        at = bisect_left(ranges, (end,)) - 1
+        inside = []
+        while at >= 0 and ranges[at][1] > start:
+            inside.append(ranges[at])
+            at -= 1
+        for first, after in [*reversed(inside), (end, end)]:
+            if first - start >= LEAST_LENGTH and _KEY_LIKE.search(text, start, first):
+                yield start, first
+            start = max(start, after)
 
 
 def pieces(start: int, end: int) -> list[tuple[int, int]]:
@@ -79,6 +111,8 @@ class CharacterNetwork:
         """``share`` is that of findings among all pieces, from which the windows were drawn by kind."""
         rng = np.random.default_rng(seed)
         self.threshold = np.inf
+        #: Of the threshold, on findings held out from fitting and at their true share.
+        self.recall = self.precision = 0.0
         self.scale, self.shift = 1.0, 0.0
         self.letters = rng.normal(0, 0.5, (96, self.SIZE))
         self.filters = rng.normal(0, 0.3, (self.WIDTH * self.SIZE, self.FILTERS))
@@ -136,6 +170,10 @@ class CharacterNetwork:
         positive = np.sort(score[found > 0] * self.scale + self.shift)
         highest = positive[int(np.floor((1 - RECALL) * len(positive)))]
         self.threshold = float(1 / (1 + np.exp(-np.clip(highest, -30, 30))))
+        passed = score * self.scale + self.shift >= highest
+        self.recall = float(passed[found > 0].mean())
+        alarms = (1 - share) * float(passed[found == 0].mean())
+        self.precision = share * self.recall / (share * self.recall + alarms)
 
     def probabilities(self, windows: list[str]) -> np.ndarray:
         """The calibrated probability that each candidate is a finding."""
@@ -149,8 +187,8 @@ def rule_findings(docs: DataFrame) -> DataFrame:
     def label(texts: pa.Array) -> pa.Array:
         rows = []
         for text in texts.to_pylist():
-            spans = rule_spans(text)
-            rows.append([{"seen": surroundings(text, *piece), "found": _overlaps(*piece, spans)}
+            ranges = covered(rule_spans(text))
+            rows.append([{"seen": surroundings(text, *piece), "found": _overlaps(*piece, ranges)}
                          for m in _CANDIDATE.finditer(text) for piece in pieces(*m.span())])
         return pa.array(rows, pa.list_(pa.struct([("seen", pa.string()), ("found", pa.bool_())])))
 
@@ -179,11 +217,10 @@ def find_secrets(text: Column | str, network: CharacterNetwork) -> Column:
         for i, text_ in enumerate(texts.to_pylist()):
             spans = rule_spans(text_ or "")
             found.append(spans)
-            for m in _CANDIDATE.finditer(text_ or ""):
-                if not _overlaps(*m.span(), spans):
-                    own = pieces(*m.span())
-                    seen += [surroundings(text_, *piece) for piece in own]
-                    owner += [(i, m.start(), m.end())] * len(own)
+            for start, end in unmatched(text_ or "", covered(spans)):
+                own = pieces(start, end)
+                seen += [surroundings(text_, *piece) for piece in own]
+                owner += [(i, start, end)] * len(own)
         added = network.probabilities(seen) >= network.threshold
         for i, first, after in dict.fromkeys(compress(owner, added)):
             found[i].append((first, 3, after))
