@@ -56,6 +56,8 @@ def _covering_entries(address: Column) -> Column:
 def judge_captures(captures: DataFrame, events: DataFrame) -> DataFrame:
     """The captures with ``blocked_by``, the entries active at fetch time, and ``blocked``.
 
+    Columns of these names that the captures already have are replaced.
+
     ``captures`` has url, fetched_at and any other columns. A host with a third of all captures
     is no burden: its captures meet one short history for each entry, and the join can split them.
     """
@@ -74,5 +76,6 @@ def judge_captures(captures: DataFrame, events: DataFrame) -> DataFrame:
 
 
 def drop_listed(captures: DataFrame, events: DataFrame) -> DataFrame:
-    """The captures that no active entry covered when they were fetched."""
-    return judge_captures(captures, events).where(~F.col("blocked")).select(*captures.columns)
+    """The captures that no active entry covered when they were fetched, all columns unchanged."""
+    packed = captures.select("url", "fetched_at", F.struct(*captures.columns).alias("capture"))
+    return judge_captures(packed, events).where(~F.col("blocked")).select("capture.*")
