@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from featurefold.plans import audiences
 from featurefold.plans.defaults import TIMELY_SQL, VALID_IMPRESSIONS_SQL
 from featurefold.sources.tables import read_impressions
-from featurefold.streaming import sessions
+from featurefold.streaming import expiries, sessions
 
 NAMES = {"reach_1d": 1, "reach_7d": 7, "reach_28d": 28}
 
@@ -78,6 +78,25 @@ def test_sample_estimates_are_unbiased_and_merge(spark, small_dir):
     assert abs(total / 60 - want) < 0.1 * want
 
 
+def test_records_expire_once_however_files_arrive(spark, small_dir, scratch_dir):
+    import os
+
+    import pyarrow.parquet as pq
+
+    raw = read_impressions(spark, small_dir)
+    cuts = [0, *raw.approxQuantile("ingest_unixtime", [0.3, 0.6, 0.8], 0.0), 2**40]
+    source, target, checkpoint = (f"{scratch_dir}/{name}" for name in ("arrivals", "expiries", "checkpoint"))
+    os.makedirs(source)
+    for i, (after, until) in enumerate(zip(cuts, cuts[1:])):
+        rows = raw.where((F.col("ingest_unixtime") > after) & (F.col("ingest_unixtime") <= until))
+        pq.write_table(rows.toArrow(), f"{source}/impressions_{i}.parquet")
+        if i % 2:  # two files for each run of the stream, one for each micro-batch
+            expiries.stream_expiries(spark, source, target, checkpoint, max_files_per_trigger=1)
+    want = sorted(map(tuple, duck(small_dir).sql(expiries.EXPIRIES_SQL).fetchall()))
+    got = spark.read.schema(expiries.EXPIRY_SCHEMA).parquet(target).collect()
+    assert want and sorted(map(tuple, got)) == want
+
+
 def test_sessions_from_many_files_and_restarts(spark, small_dir, scratch_dir):
     import os
 

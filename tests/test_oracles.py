@@ -9,7 +9,7 @@ import pytest
 
 from featurefold.plans import audiences, features, histories, lifetimes, publishing, reports, restatement, serving, slices
 from featurefold.plans.defaults import WINDOW_ROWS_SQL
-from featurefold.streaming import sessions, window_counts
+from featurefold.streaming import expiries, sessions, window_counts
 
 TABLES = ("impressions", "device_signals", "device_profiles", "metric_specs", "exchange_list",
           "job_runs")
@@ -63,6 +63,7 @@ PAIRS = [
     (audiences.device_retention, audiences.RETENTION_SQL),
     (sessions.device_sessions, sessions.SESSIONS_SQL),
     (sessions.streamed_sessions, sessions.SESSIONS_SQL),
+    (expiries.store_expiry_stream, expiries.EXPIRIES_SQL),
 ]
 
 
