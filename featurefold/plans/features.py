@@ -222,8 +222,9 @@ def feature_churn(spark: SparkSession, data_dir: str,
     r0, r1 = parse_run_time(previous_run), parse_run_time(current_run)
     raw = S.read_impressions(spark, data_dir)
     runs = [(0, r0.epoch, DEFAULT_LOOKBACK, 15), (1, r1.epoch, DEFAULT_LOOKBACK, 15)]
-    window = J.window_rows_for_runs(spark, raw, runs)
-    metrics = J.feature_metrics(window.drop("run_unixtime"), by=["run_id"])
+    # Dealt by run and device once, the counts need no further shuffle for the levels of the object.
+    counts = J.counts_for_runs(spark, raw, runs).repartition("run_id", "ifa")
+    metrics = M.nested_metric(counts, J.FEATURE_SPECS[0], by=["run_id"], unique_paths=True)
     doc = F.sha2(F.to_json(COUNT_METRIC), 256)
     per_device = metrics.groupBy("ifa").agg(
         F.max(F.when(F.col("run_id") == 0, doc)).alias("d0"),

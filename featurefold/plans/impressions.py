@@ -250,10 +250,10 @@ def run_days(spark: SparkSession, runs: Sequence[tuple[int, int, int, int]]) ->
     return spark.createDataFrame(rows, schema)
 
 
-def window_rows_for_runs(spark: SparkSession, raw: DataFrame,
-                         runs: Sequence[tuple[int, int, int, int]],
-                         exchanges: Sequence[str] = DEFAULT_EXCHANGES) -> DataFrame:
-    """Window rows of several runs at once, keyed by ``run_id``.
+def counts_for_runs(spark: SparkSession, raw: DataFrame,
+                    runs: Sequence[tuple[int, int, int, int]],
+                    exchanges: Sequence[str] = DEFAULT_EXCHANGES) -> DataFrame:
+    """The daily counts of several runs at once, keyed by ``run_id``.
 
     ``runs`` holds ``(run_id, run_unixtime, lookback_seconds, interval_min)``
     (a schedule: configuration-sized). The input is scanned and aggregated
@@ -273,11 +273,18 @@ def window_rows_for_runs(spark: SparkSession, raw: DataFrame,
     second = F.when(day.isin(edge_days(runs)), F.col("request_unixtime"))
     counted = M.daily_counts(valid_impressions(raw, lo, hi, exchanges).withColumn("second", second),
                              [*WINDOW_KEYS, "second"])
-    counts = (counted.join(F.broadcast(run_days(spark, runs)), "trunc_day_request_unixtime")
-              .where(F.col("second").isNull() | F.col("second").between(F.col("lo"), F.col("hi")))
-              .groupBy("run_id", "run_unixtime", "window_start", "horizon", *WINDOW_KEYS)
-              .agg(F.sum(COUNT_METRIC).alias(COUNT_METRIC),
-                   F.max("max_request_unixtime").alias("max_request_unixtime")))
+    return (counted.join(F.broadcast(run_days(spark, runs)), "trunc_day_request_unixtime")
+            .where(F.col("second").isNull() | F.col("second").between(F.col("lo"), F.col("hi")))
+            .groupBy("run_id", "run_unixtime", "window_start", "horizon", *WINDOW_KEYS)
+            .agg(F.sum(COUNT_METRIC).alias(COUNT_METRIC),
+                 F.max("max_request_unixtime").alias("max_request_unixtime")))
+
+
+def window_rows_for_runs(spark: SparkSession, raw: DataFrame,
+                         runs: Sequence[tuple[int, int, int, int]],
+                         exchanges: Sequence[str] = DEFAULT_EXCHANGES) -> DataFrame:
+    """Window rows of several runs at once, keyed by ``run_id``: their daily counts with the device TTL."""
+    counts = counts_for_runs(spark, raw, runs, exchanges)
     with_ttl = T.with_ttl_over_window(
         counts, ["run_id", "ifa"], "max_request_unixtime", now=F.col("run_unixtime"),
         interval_start=F.col("window_start"), horizon=F.col("horizon"))
