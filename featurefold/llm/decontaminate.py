@@ -16,11 +16,11 @@ import re
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import ArrowUDFType, arrow_udf
 
-from featurefold.llm.shared import utf8_values, word_text, words_of
+from featurefold.llm.shared import utf8_values, word_text, words_of, written
 from featurefold.sources.tables import read_table
 
 WINDOW = 10
@@ -127,46 +127,54 @@ class PassageAutomaton:
         return spans, found
 
 
-def automata(benchmark: DataFrame, window: int = WINDOW) -> list[PassageAutomaton]:
-    """The automata of a table of item_id and text, each over a bounded amount of item text."""
-    items = benchmark.select(F.col("item_id").cast("string").alias("name"),
+def _items(benchmark: DataFrame) -> tuple[DataFrame, int]:
+    """The items' names and texts, and how many automata they need."""
+    items = benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("name"),
                              F.coalesce("text", F.lit("")).alias("text"))
     size = items.agg(F.coalesce(F.sum(F.length("text")), F.lit(0))).first()[0]
-    parts = size // AUTOMATON_CHARACTERS + 1
-    made = []
-    for part in range(parts):
-        rows = items.where(F.pmod(F.xxhash64("name", "text"), F.lit(parts)) == part).collect()
-        made.append(PassageAutomaton([(r.name or "", words_of(r.text.encode())) for r in rows], window))
-    return made
+    return items, size // AUTOMATON_CHARACTERS + 1
+
+
+def _automaton(items: DataFrame, part: int, parts: int, window: int) -> PassageAutomaton:
+    rows = items.where(F.pmod(F.xxhash64("name", "text"), F.lit(parts)) == part).collect()
+    return PassageAutomaton([(r.name, words_of(r.text.encode())) for r in rows], window)
 
 
-def find_passages(text: Column | str, machines: list[PassageAutomaton]) -> Column:
-    """A struct of n_words, spans (word ranges, end exclusive) and items for each text."""
+def _search(machine: PassageAutomaton):
+    """A function of a text column, and of what other automata found in it, if any did."""
     kind = "n_words long, spans array<struct<first:int,after:int>>, items array<string>"
     type_ = pa.struct([("n_words", pa.int64()),
                        ("spans", pa.list_(pa.struct([("first", pa.int32()), ("after", pa.int32())]))),
                        ("items", pa.list_(pa.string()))])
 
-    def search(machine: PassageAutomaton):
-        def found(texts: pa.Array, *earlier: pa.Array) -> pa.Array:
-            rows = []
-            before = earlier[0].to_pylist() if earlier else [None] * len(texts)
-            for text_, old in zip(utf8_values(texts), before):
-                words = words_of(text_)
-                spans, items = machine.passages(words)
-                if old:
-                    spans = _merged(spans + [(s["first"], s["after"]) for s in old["spans"]])
-                    items |= set(old["items"])
-                rows.append({"n_words": len(words), "items": sorted(items),
-                             "spans": [{"first": a, "after": b} for a, b in spans]})
-            return pa.array(rows, type_)
+    def found(texts: pa.Array, *earlier: pa.Array) -> pa.Array:
+        rows = []
+        before = earlier[0].to_pylist() if earlier else [None] * len(texts)
+        for text, old in zip(utf8_values(texts), before):
+            words = words_of(text)
+            spans, items = machine.passages(words)
+            if old:
+                spans = _merged(spans + [(s["first"], s["after"]) for s in old["spans"]])
+                items |= set(old["items"])
+            rows.append({"n_words": len(words), "items": sorted(items),
+                         "spans": [{"first": a, "after": b} for a, b in spans]})
+        return pa.array(rows, type_)
 
-        return arrow_udf(found, kind, ArrowUDFType.SCALAR)
+    return arrow_udf(found, kind, ArrowUDFType.SCALAR)
 
-    column = search(machines[0])(text)
-    for machine in machines[1:]:
-        column = search(machine)(text, column)
-    return column
+
+def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, into: str = "passages") -> DataFrame:
+    """The documents with one more column, a struct of n_words, spans (word ranges, end exclusive) and items.
+
+    A column of that name is replaced. A large benchmark is searched in several passes over the documents,
+    so that no process ever holds more than one automaton.
+    """
+    items, parts = _items(benchmark)
+    for part in range(parts):
+        if part:  # once written, the result no longer needs the automaton before
+            docs = written(docs, "searched")
+        docs = docs.withColumn(into, _search(_automaton(items, part, parts, window))("text", *[into] * (part > 0)))
+    return docs
 
 
 def _merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -179,23 +187,52 @@ def _merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return out
 
 
-def _without_passages(text: bytes, machines: list[PassageAutomaton]) -> tuple[bytes, float]:
-    """The text without the passages of any machine, and the share of its words they covered."""
-    def passages(words: list[bytes]) -> list[tuple[int, int]]:
-        return _merged([span for machine in machines for span in machine.passages(words)[0]])
+def _cut(text: bytes, spans: list[tuple[int, int]]) -> bytes:
+    """The text without the words of ``spans``."""
+    at = [m.span() for m in re.finditer(rb"[^ ]+", word_text(text))]
+    kept, start = [], 0
+    for first, after in spans:
+        kept.append(text[start:at[first][0]])
+        start = at[after - 1][1]
+    return b"\n".join([*kept, text[start:]])
+
+
+def _clean_at_once(rows: DataFrame, machine: PassageAutomaton) -> DataFrame:
+    """``row``, its text without passages, and the share of words lost."""
+    def clean(texts: pa.Array) -> pa.Array:
+        done, lost = [], []
+        for text in utf8_values(texts):
+            words = words_of(text)
+            total = len(words)
+            while spans := _merged(machine.passages(words)[0]):  # what is left may join into another passage
+                text = _cut(text, spans)
+                words = words_of(text)
+            done.append(text.decode("utf-8", "replace"))
+            lost.append((total - len(words)) / max(1, total))
+        return pa.StructArray.from_arrays([pa.array(done, pa.string()), pa.array(lost, pa.float64())], ["text", "lost"])
+
+    result = arrow_udf(clean, "text string, lost double", ArrowUDFType.SCALAR).asNondeterministic()
+    return rows.select("row", result("text").alias("found")).select("row", "found.text", "found.lost")
+
+
+def _clean_in_passes(rows: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:
+    """The same for a benchmark of several automata: cut what all of them found, and search those texts again."""
+    def cut(texts: pa.Array, found: pa.Array) -> pa.Array:
+        return pa.array([_cut(text, [(s["first"], s["after"]) for s in spans]).decode("utf-8", "replace")
+                         for text, spans in zip(utf8_values(texts), found.to_pylist())], pa.string())
 
-    words = words_of(text)
-    total, cut = len(words), 0
-    spans = passages(words)
-    while spans:  # what is left may join into another passage
-        at = [m.span() for m in re.finditer(rb"[^ ]+", word_text(text))]
-        kept, start = [], 0
-        for first, after in spans:
-            kept.append(text[start:at[first][0]])
-            start, cut = at[after - 1][1], cut + after - first
-        text = b"\n".join([*kept, text[start:]])
-        spans = passages(words_of(text))
-    return text, cut / max(1, total)
+    shorter = arrow_udf(cut, "string", ArrowUDFType.SCALAR).asNondeterministic()
+    rows, clean = rows.withColumn("total", F.lit(None).cast("long")), None
+    while True:
+        searched = written(find_passages(rows, benchmark, window), "searched").withColumn(
+            "total", F.coalesce("total", "passages.n_words"))
+        done = searched.where(F.size("passages.spans") == 0)
+        clean = clean.unionByName(done) if clean else done
+        hit = searched.where(F.size("passages.spans") > 0)
+        if hit.isEmpty():
+            lost = (F.col("total") - F.col("passages.n_words")) / F.greatest("total", F.lit(1))
+            return clean.select("row", "text", lost.alias("lost"))
+        rows = hit.select("row", shorter("text", "passages.spans").alias("text"), "total")
 
 
 def remove_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW,
@@ -206,18 +243,11 @@ def remove_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW,
     dropped. Documents without passages keep their text byte for byte. A column n_chars, if there
     is one, follows the new text.
     """
-    machines = automata(benchmark, window)
-
-    def clean(texts: pa.Array) -> pa.Array:
-        done = [_without_passages(t, machines) for t in utf8_values(texts)]
-        return pa.StructArray.from_arrays(
-            [pa.array([t.decode("utf-8", "replace") for t, _ in done], pa.string()),
-             pa.array([c for _, c in done], pa.float64())], ["text", "lost"])
-
-    result = arrow_udf(clean, "text string, lost double", ArrowUDFType.SCALAR).asNondeterministic()
-    cleaned = docs.select(F.struct(*docs.columns).alias("row"), result("text").alias("found")).select(
-        "row", F.when(F.col("found.lost") > 0, F.col("found.text")).otherwise(F.col("row.text")).alias("text"),
-        F.col("found.lost").alias("lost"))
+    rows = docs.select(F.struct(*docs.columns).alias("row"), "text")
+    items, parts = _items(benchmark)
+    cleaned = (_clean_at_once(rows, _automaton(items, 0, 1, window)) if parts == 1
+               else _clean_in_passes(rows, benchmark, window))
+    cleaned = cleaned.withColumn("text", F.when(F.col("lost") > 0, F.col("text")).otherwise(F.col("row.text")))
     new = {"text": F.col("text"),
            "n_chars": F.when(F.col("lost") > 0, F.length("text").cast(dict(docs.dtypes).get("n_chars", "long")))
            .otherwise(F.col("row")["n_chars"]) if "n_chars" in docs.columns else None}
@@ -227,9 +257,8 @@ def remove_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW,
 
 def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document: its words, those within benchmark passages, and the items they belong to."""
-    machines = automata(read_table(spark, data_dir, "benchmark"))
-    found = read_table(spark, data_dir, "documents").select(
-        "doc_id", find_passages("text", machines).alias("found"))
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    found = find_passages(docs, read_table(spark, data_dir, "benchmark"), into="found")
     n_hit = F.aggregate("found.spans", F.lit(0).cast("long"),
                         lambda total, span: total + span["after"] - span["first"])
     return found.select(
