@@ -8,8 +8,9 @@ in a short prefix of that order, so only prefixes are joined. Matches are then n
 (sets of too different size cannot match) and position (too little may follow the shared shingle),
 and the Jaccard similarity of the rest is computed.
 
-Order is document id, then line number. Lines without words are never removed. Null texts have no
-lines. Rows that share document id and text have the same lines and keep or lose the same ones.
+Words are compared without regard to case, in every script. Order is document id, then line number.
+Lines without words are never removed. Null texts have no lines. Rows that share document id and text
+have the same lines and keep or lose the same ones.
 """
 
 from __future__ import annotations
@@ -23,6 +24,9 @@ from featurefold.sources.tables import read_table
 SHINGLE_WORDS, SIMILARITY = 5, 0.8
 #: Counters for shingle frequencies. They only order shingles, so sharing a counter is harmless.
 COUNTERS = 1 << 16
+#: Every ASCII character but letters and digits, for use in a pattern. Java looks single characters up in a
+#: table, but compares with ranges one by one.
+SEPARATORS = "".join(f"\\x{c:02x}" for c in range(128) if not chr(c).isalnum())
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -30,23 +34,42 @@ def _lines(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", F.posexplode(F.split(whole_text(), "\n")).alias("line", "value"))
 
 
+def _with_words(lines: DataFrame) -> DataFrame:
+    """The lines that have words, with these in lower case."""
+    # The filter reads only up to the first word. One on the words themselves would split each line twice.
+    return lines.where(F.col("value").rlike(f"[^{SEPARATORS}]")).select(
+        "doc_id", "line", F.array_remove(F.split(F.lower("value"), f"[{SEPARATORS}]+"), "").alias("words"))
+
+
+def _starts() -> Column:
+    """The numbers of the words that start a shingle."""
+    return F.sequence(F.lit(0), F.greatest(F.lit(0), F.size("words") - SHINGLE_WORDS))
+
+
+def _shingle(start: Column) -> Column:
+    """The hash of the shingle that starts at a word."""
+    # Beyond the end of a short line get() is null, which the hash leaves out.
+    return F.xxhash64(*[F.get("words", start + k) for k in range(SHINGLE_WORDS)])
+
+
 def _with_shingles(lines: DataFrame) -> DataFrame:
     """The lines with words, with a key of their words and the distinct hashes of their shingles."""
-    plain = F.trim(F.regexp_replace(F.lower("value"), r"[\x00-/:-@\[-`{-\x7F]+", " "))
-    words = lines.withColumn("plain", plain).where("plain <> ''").select(
-        "doc_id", "line", F.xxhash64("plain").alias("key"),
-        F.transform(F.split("plain", " "), lambda w: F.xxhash64(w)).alias("words"))
-    starts = F.sequence(F.lit(0), F.greatest(F.lit(0), F.size("words") - SHINGLE_WORDS))
-    # Beyond the end of a short line get() is null, which the hash leaves out.
-    shingle = F.transform(starts, lambda i: F.xxhash64(*[F.get("words", i + k) for k in range(SHINGLE_WORDS)]))
-    return words.select("doc_id", "line", "key", F.array_distinct(shingle).alias("shingles"))
+    return _with_words(lines).select("doc_id", "line", F.xxhash64("words").alias("key"),
+                                     F.array_distinct(F.transform(_starts(), _shingle)).alias("shingles"))
+
+
+def _counter(shingle: Column) -> Column:
+    """The number of the counter that counts a shingle."""
+    return shingle.bitwiseAND(F.lit(COUNTERS - 1)).cast("int")
 
 
 def _frequencies(lines: DataFrame) -> Column:
-    """How common each counter's shingles are, as one constant array of COUNTERS small numbers."""
-    counters = F.transform("shingles", lambda s: F.pmod(s, F.lit(COUNTERS)))
-    counts = dict(lines.select(F.explode(counters).alias("counter")).groupBy("counter").count().collect())
-    levels = ",".join(str(counts.get(i, 0)) for i in range(COUNTERS))
+    """How common each counter's shingles are, as one constant array: a count up to 65,535 in the upper 17 bits."""
+    # Exploded starts keep the hashing in generated code, which a transform over an array leaves.
+    shingles = _with_words(lines).select("words", F.explode(_starts()).alias("start"))
+    counters = shingles.select(_counter(_shingle(F.col("start"))).alias("counter"))
+    counts = dict(counters.groupBy("counter").count().collect())
+    levels = ",".join(str(min(counts.get(i, 0), 65535) << 47) for i in range(COUNTERS))
     return F.split(F.lit(levels), ",").cast("array<long>")
 
 
@@ -55,9 +78,8 @@ def _with_prefixes(lines: DataFrame, frequencies: Column) -> DataFrame:
 
     A shingle stands as one number: how common it is in the upper bits, its hash in the lower ones.
     """
-    ranked = F.sort_array(F.transform("shingles", lambda s: F.shiftleft(
-        F.least(F.get(frequencies, F.pmod(s, F.lit(COUNTERS)).cast("int")), F.lit(65535)), 47)
-        .bitwiseOR(s.bitwiseAND(F.lit((1 << 47) - 1)))))
+    ranked = F.sort_array(F.transform("shingles", lambda s: F.get(frequencies, _counter(s)).bitwiseOR(
+        s.bitwiseAND(F.lit((1 << 47) - 1)))))
     size = F.size("shingles")
     length = size - F.ceil(size * SIMILARITY - 1e-9).cast("int") + 1
     return lines.select("doc_id", "line", "key", size.alias("size"),
@@ -112,8 +134,8 @@ def _near_copies(docs: DataFrame, lines: DataFrame) -> DataFrame:
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """For each doc_id with words: n_lines and removed, the sorted numbers of lines that repeat."""
-    with_sets = _with_shingles(_lines(docs))
-    lines = written(_with_prefixes(with_sets, _frequencies(with_sets)), "line-prefixes")
+    frequencies = _frequencies(_lines(docs))
+    lines = written(_with_prefixes(_with_shingles(_lines(docs)), frequencies), "line-prefixes")
     first = lines.groupBy("key").agg(F.min(F.struct("doc_id", "line")).alias("first"))
     near = _near_copies(docs, lines).select("key", F.lit(True).alias("near"))
     judged = lines.select("doc_id", "line", "key").join(first.join(near, "key", "left"), "key")
