@@ -86,3 +86,14 @@ def test_a_busy_device_spreads_over_periods(spark, small_dir):
     busiest = rows.groupBy("ifa").count().orderBy(F.desc("count")).first()["ifa"]
     periods = rows.where(F.col("ifa") == busiest).select(F.floor(F.col("request_unixtime") / 86400)).distinct().count()
     assert periods > 10
+
+
+def test_runs_in_shares_need_one_shuffle_after_the_daily_counts(spark, small_dir):
+    runs = [(1, RUN.epoch, 604800, 15), (2, RUN.epoch - 86400, 604800, 15)]
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        window = J.window_rows_for_runs(spark, read_impressions(spark, small_dir), runs, write_tasks=4)
+        plan = _plan(J.feature_rows_for_runs(window))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    assert plan.count("Exchange hashpartitioning") == 2, plan
