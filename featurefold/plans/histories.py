@@ -39,15 +39,19 @@ def trailing_counts(events: DataFrame, entity: str, time: str, seconds: int = DA
     Events are first counted per second. Time is then cut into periods as long as the interval, so what a
     period needs lies in it and in the one before. Each count goes to its own period and to the next, and
     every period of an entity is a window of its own: a busy entity spreads over as many tasks as it has
-    periods, and no window holds more than two of them.
+    periods, and no window holds more than two of them. A period starts from all of the one before, whose
+    events leave again as the interval passes them. So each window is summed up once, in order of time.
     """
     counts = events.groupBy(entity, time).agg(F.count("*").alias("n"))
     period = F.floor(F.col(time) / seconds)
-    placed = counts.select(entity, time, "n", F.inline(F.array(
-        F.struct(period.alias("period"), F.lit(True).alias("own")),
-        F.struct((period + 1).alias("period"), F.lit(False).alias("own")))))
-    up_to_now = Window.partitionBy(entity, "period").orderBy(time).rangeBetween(-seconds, 0)
-    return placed.withColumn(name, F.sum("n").over(up_to_now)).where("own").select(entity, time, name)
+    placed = counts.select(entity, F.inline(F.array(
+        F.struct(period.alias("period"), F.col(time), F.col("n").alias("change"), F.lit(0).cast("long").alias("before")),
+        F.struct((period + 1).alias("period"), (F.col(time) + seconds + 1).alias(time), (-F.col("n")).alias("change"),
+                 F.col("n").alias("before")))))
+    in_order = Window.partitionBy(entity, "period").orderBy(time)
+    at_start = F.sum("before").over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    since = F.sum("change").over(in_order.rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    return placed.withColumn(name, at_start + since).where("change > 0").select(entity, time, name)
 
 
 def sliding_day_counts(spark: SparkSession, data_dir: str) -> DataFrame:

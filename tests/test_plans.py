@@ -88,6 +88,20 @@ def test_a_busy_device_spreads_over_periods(spark, small_dir):
     assert periods > 10
 
 
+def test_trailing_counts_sum_each_window_once(spark):
+    from featurefold.plans import histories
+
+    # Made up for the test: one device with an event in every second of two hours, some twice.
+    events = spark.range(7200).selectExpr("'a' AS ifa", "id AS t").unionByName(
+        spark.range(0, 7200, 7).selectExpr("'a' AS ifa", "id AS t"))
+    counted = histories.trailing_counts(events, "ifa", "t", seconds=600)
+    got = {r["t"]: r["events"] for r in counted.collect()}
+    per_second = [1 + (t % 7 == 0) for t in range(7200)]
+    assert got == {t: sum(per_second[max(0, t - 600):t + 1]) for t in range(7200)}
+    # A frame that slides is summed up again for each of its rows.
+    assert "-600" not in _plan(counted) and "unboundedpreceding$(), currentrow$()" in _plan(counted)
+
+
 def test_runs_in_shares_need_one_shuffle_after_the_daily_counts(spark, small_dir):
     runs = [(1, RUN.epoch, 604800, 15), (2, RUN.epoch - 86400, 604800, 15)]
     spark.conf.set("spark.sql.adaptive.enabled", "false")
