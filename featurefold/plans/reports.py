@@ -9,7 +9,7 @@ Exact distinct counts use Spark's two-phase distinct aggregation; the
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from featurefold.functions import predicates as P
@@ -36,19 +36,34 @@ def device_activity_summary(spark: SparkSession, data_dir: str,
                             run_time: str = DEFAULT_RUN_TIME) -> DataFrame:
     """Per device: valid impressions, distinct apps, exchanges and days, first and last seen.
 
-    Spark plans the three distinct counts as one expand followed by a partial
-    aggregation, so what shuffles is at most the distinct (device, value)
-    pairs of each task, never the raw rows.
+    Impressions are first summed up per device and app. The few exchanges and
+    days of a window are bits of a number, so tasks hold and shuffle one row
+    for each device and app, instead of one for each distinct value as well.
     """
-    v = _valid(spark, data_dir, run_time)
-    return v.groupBy("ifa").agg(
+    run = parse_run_time(run_time)
+    start = run.epoch - DEFAULT_LOOKBACK
+    day = (F.col("trunc_day_request_unixtime") - (start - start % 86400)) / 86400
+    exchange = F.array_position(F.array(*map(F.lit, P.DEFAULT_EXCHANGES)), F.col("exchange"))
+    per_app = _valid(spark, data_dir, run_time).groupBy("ifa", "app_id").agg(
         F.count(F.lit(1)).alias("impressions"),
-        F.count_distinct("app_id").alias("apps"),
-        F.count_distinct("exchange").alias("exchanges"),
-        F.count_distinct("trunc_day_request_unixtime").alias("days"),
+        _bits(exchange).alias("exchanges"),
+        _bits(day).alias("days"),
         F.min("request_unixtime").alias("first_seen"),
         F.max("request_unixtime").alias("last_seen"),
     )
+    return per_app.groupBy("ifa").agg(
+        F.sum("impressions").alias("impressions"),
+        F.count("app_id").alias("apps"),
+        F.bit_count(F.bit_or("exchanges")).cast("long").alias("exchanges"),
+        F.bit_count(F.bit_or("days")).cast("long").alias("days"),
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
+    )
+
+
+def _bits(number: Column) -> Column:
+    """The small numbers of a group as the bits of one number."""
+    return F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), number.cast("int")))
 
 
 def exchange_daily_volume(spark: SparkSession, data_dir: str,

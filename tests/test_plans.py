@@ -102,6 +102,12 @@ def test_trailing_counts_sum_each_window_once(spark):
     assert "-600" not in _plan(counted) and "unboundedpreceding$(), currentrow$()" in _plan(counted)
 
 
+def test_device_summary_keeps_one_row_per_device_and_app(spark, small_dir):
+    from featurefold.plans import reports
+
+    assert "Expand" not in _plan(reports.device_activity_summary(spark, small_dir))
+
+
 def test_runs_in_shares_need_one_shuffle_after_the_daily_counts(spark, small_dir):
     runs = [(1, RUN.epoch, 604800, 15), (2, RUN.epoch - 86400, 604800, 15)]
     spark.conf.set("spark.sql.adaptive.enabled", "false")
