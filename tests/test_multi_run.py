@@ -25,3 +25,33 @@ def test_runs_together_equal_runs_alone(spark, small_dir):
         assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, alone.collect()), key=str)
         docs = features.where(F.col("run_id") == run_id).select("ifa", "ttl", "amp_imp_data")
         assert sorted(map(tuple, docs.collect())) == sorted(map(tuple, J.feature_rows(alone, run).collect()))
+
+
+def test_backfill_publishes_in_batches(spark, small_dir, scratch_dir, monkeypatch):
+    from featurefold.plans import publishing, restatement
+
+    def job(query, name):
+        rows = query(spark, small_dir, f"{scratch_dir}/{name}", f"{name}_window", f"{name}_features").collect()
+        tables = [spark.table(f"{name}_{t}") for t in ("window", "features")]
+        files = publishing.snapshot_files(spark, f"{scratch_dir}/{name}/{J.WINDOW_TABLE_FOLDER}", J.WINDOW_SCHEMA)
+        assert files.agg({"data_files": "max"}).first()[0] <= 4
+        return [sorted(map(str, found)) for found in (rows, *(t.collect() for t in tables))]
+
+    # A few of the scheduled runs, to keep the test short.
+    validated = publishing.validated_runs
+    monkeypatch.setattr(publishing, "validated_runs", lambda runs: validated(runs.orderBy("run_id").limit(6)))
+    for query in (publishing.feature_backfill, restatement.late_data_restatement):
+        together = job(query, f"{query.__name__}_together")
+        with monkeypatch.context() as m:
+            batches = J.in_batches
+            m.setattr(J, "in_batches", lambda runs: batches(runs, 2))
+            assert job(query, f"{query.__name__}_in_batches") == together
+
+
+def test_short_lived_shuffles_restore_the_setting(spark):
+    from featurefold.session import short_lived_shuffles
+
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    with short_lived_shuffles(spark):
+        assert spark.conf.get(setting) == "true"
+    assert spark.conf.get(setting) == "false"
