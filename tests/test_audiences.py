@@ -97,6 +97,12 @@ def test_records_expire_once_however_files_arrive(spark, small_dir, scratch_dir)
     assert want and sorted(map(tuple, got)) == want
 
 
+def test_many_devices_share_a_state(spark, small_dir, scratch_dir, monkeypatch):
+    monkeypatch.setattr(expiries, "DEVICE_GROUPS", 2)
+    got = expiries.store_expiry_stream(spark, small_dir, f"{scratch_dir}/expiries").collect()
+    assert sorted(map(tuple, got)) == sorted(map(tuple, duck(small_dir).sql(expiries.EXPIRIES_SQL).fetchall()))
+
+
 def test_sessions_from_many_files_and_restarts(spark, small_dir, scratch_dir):
     import os
 
