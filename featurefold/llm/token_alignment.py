@@ -52,7 +52,7 @@ class ByteLevelSide:
     def ids(self, text: bytes) -> np.ndarray:
         if any(s in text for s in self.special):
             return np.array(self.coder.merger.encode_ordinary(text.decode()), np.int32)
-        return np.frombuffer(self.coder.encode(text), np.int32)
+        return self.coder.encode([text])[0]
 
 
 class PieceSide:

@@ -34,7 +34,7 @@ from featurefold.sources.tables import read_table
 SEQUENCE_IDS, SHARD_SLOTS, END_OF_TEXT = 1024, 4096, 50256
 _ROUNDS = 6
 #: How the intermediate table of sequences is written: large pages let zstd find repeated passages.
-_SMALL_FILES = {"compression": "zstd", "parquet.compression.codec.zstd.level": 9, "parquet.page.size": 8 << 20}
+_SMALL_FILES = {"compression": "zstd", "parquet.compression.codec.zstd.level": 5, "parquet.page.size": 8 << 20}
 
 
 def permuted(numbers: np.ndarray, total: int, key: int) -> np.ndarray:
@@ -105,16 +105,13 @@ def sequences(docs: DataFrame, length: int = SEQUENCE_IDS, vocabulary: str | Non
 
         for batch in batches:
             part = batch["part"][0].as_py() if len(batch) else part
-            names = batch["doc_id"].to_pylist()
             for start in range(0, len(batch), 500):
-                pieces, begin = [rest], len(rest)
-                for name, text in zip(names[start:], utf8_values(batch["text"].slice(start, 500))):
-                    ids = np.frombuffer(coder.encode(text), np.int32)
-                    if len(ids):
-                        owners.append((begin, name))
-                        pieces += [ids.astype(kind), np.array([END_OF_TEXT], kind)]
-                        begin += len(ids) + 1
-                ids = np.concatenate(pieces)
+                some = batch.slice(start, 500)
+                ids, bounds = coder.encode(utf8_values(some["text"]))
+                filled = np.flatnonzero(np.diff(bounds))
+                begins = len(rest) + bounds[filled] + np.arange(len(filled))
+                owners += zip(begins.tolist(), some["doc_id"].take(pa.array(filled)).to_pylist())
+                ids = np.concatenate([rest, np.insert(ids.astype(kind), bounds[filled + 1], END_OF_TEXT)])
                 full = len(ids) // length * length
                 if full:
                     yield cut(ids[:full], owners)
