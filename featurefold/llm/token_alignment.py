@@ -19,7 +19,6 @@ import hashlib
 import os
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -35,39 +34,54 @@ from featurefold.sources.tables import read_table
 PIECE_FILE = "piece_bpe_32k.model"
 #: Bytes of text that are aligned together, so that memory does not depend on the size of a batch.
 BYTES_AT_ONCE = 1 << 20
+#: Stands for the ids of a fragment that they don't give back.
+UNREADABLE = -1
 
 
 def default_pieces() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], PIECE_FILE)
 
 
+def _if_readable(ids: list[int], tokens: list[bytes], piece: bytes) -> list[int]:
+    """The ids of a fragment, or UNREADABLE alone if they don't give it back."""
+    return ids if b"".join([tokens[i] for i in ids]) == piece else [UNREADABLE]
+
+
 class ByteLevelSide:
     """Ids and token bytes of a byte-level BPE vocabulary; special tokens in a text are plain text."""
 
     def __init__(self, path: str) -> None:
         self.coder = bpe.coder(path)
         self.tokens = [self.coder.tokens.get(i, b"") for i in range(max(self.coder.tokens) + 1)]
-        self.special = [s.encode() for s in self.coder.merger.special_tokens_set]
+        self.memory = bpe.FragmentMemory(self.coder.cut, self._merged)
 
-    def ids(self, text: bytes) -> np.ndarray:
-        if any(s in text for s in self.special):
-            return np.array(self.coder.merger.encode_ordinary(text.decode()), np.int32)
-        return self.coder.encode([text])[0]
+    def _merged(self, pieces: list[bytes]) -> list[list[int]]:
+        return [_if_readable(ids, self.tokens, p) for p, ids in zip(pieces, self.coder.merged(pieces, special=False))]
 
 
 class PieceSide:
-    """Ids and token bytes of a SentencePiece model, which puts a space before each text."""
+    """Ids and token bytes of a SentencePiece model, which puts a space before each text.
+
+    Where no piece holds a space after another character, a text can be cut before its spaces.
+    """
 
     def __init__(self, path: str) -> None:
         self.model = SentencePieceProcessor(model_file=path)
         self.tokens = [self._bytes(i) for i in range(self.model.get_piece_size())]
+        cut = np.zeros((256, 256), bool)
+        cut[:, 0x20] = not any(b" " in t.lstrip(b" ") for t in self.tokens)
+        cut[0x20] = False
+        self.memory = bpe.FragmentMemory(cut, self._merged)
 
     def _bytes(self, i: int) -> bytes:
         piece = self.model.id_to_piece(i)
         return bytes([int(piece[1:-1], 16)]) if self.model.is_byte(i) else piece.replace("▁", " ").encode()
 
-    def ids(self, text: bytes) -> np.ndarray:
-        return np.array(self.model.encode(text[1:].decode()), np.int32)
+    def _merged(self, pieces: list[bytes]) -> list[list[int]]:
+        # A last space stands alone. The model gives no ids for an empty text, so it can't add that space.
+        space = [self.model.piece_to_id("▁")]
+        made = self.model.encode([p[1:].decode() for p in pieces], num_threads=1)
+        return [_if_readable(ids if len(p) > 1 else space, self.tokens, p) for p, ids in zip(pieces, made)]
 
 
 class Aligner:
@@ -76,37 +90,38 @@ class Aligner:
     def __init__(self, vocabulary: str, pieces: str) -> None:
         self.sides = ByteLevelSide(vocabulary), PieceSide(pieces)
         self.sizes = [np.array([*map(len, side.tokens)]) for side in self.sides]
-        # Each id in decimal, followed by what separates it from the next one.
+        # Each id in decimal, followed by what separates it from the next one, and zeros up to a fixed width.
         a, b = (np.arange(len(side.tokens)) for side in self.sides)
-        self.written = np.array([f"{i}{mark}".encode() for ids, marks in ((a, ",|"), (b, ",;"))
-                                 for mark in marks for i in ids], object)
-
-    def tokens(self, text: bytes) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of both sides, none if one of them doesn't give back the text."""
-        if text:
-            spaced = b" " + text
-            both = tuple(side.ids(spaced) for side in self.sides)
-            if all(b"".join(map(side.tokens.__getitem__, ids.tolist())) == spaced for side, ids in zip(self.sides, both)):
-                return both
-        return np.zeros(0, np.int32), np.zeros(0, np.int32)
-
-    def align(self, texts: list[bytes]) -> dict[str, list | pa.Array]:
+        written = np.array([f"{i}{mark}".encode() for ids, marks in ((a, ",|"), (b, ",;")) for mark in marks for i in ids])
+        self.written = written.view(np.uint8).reshape(len(written), -1)
+        self.width = (self.written > 0).sum(axis=1)
+
+    def tokens(self, texts: list[bytes]) -> tuple[list[np.ndarray], list[np.ndarray]]:
+        """Both sides' ids of all texts in a row, and how many each text has.
+
+        A text has none if one of the sides doesn't give it back.
+        """
+        made = [side.memory.encode([b" " + t if t else t for t in texts]) for side in self.sides]
+        good = np.ones(len(texts), bool)
+        for ids, bounds in made:
+            good[np.searchsorted(bounds, np.flatnonzero(ids == UNREADABLE), side="right") - 1] = False
+        counts = [np.diff(bounds) for _, bounds in made]
+        return [ids[np.repeat(good, n)] for (ids, _), n in zip(made, counts)], [n * good for n in counts]
+
+    def align(self, texts: list[bytes]) -> dict[str, list | np.ndarray | pa.Array]:
         """For each text the numbers of tokens, groups and links, a digest of its groups, and its pairs.
 
         The pairs are structs of a pair of ids (A times the size of B's vocabulary, plus B) and how
         many links of the text hold it.
         """
         n = len(texts)
-        frames, counts = [], []
-        both = [self.tokens(t) for t in texts]
-        for side in (0, 1):
-            ids = np.concatenate([t[side] for t in both])
-            count = np.array([len(t[side]) for t in both])
+        frames = []
+        both, counts = self.tokens(texts)
+        for ids, sizes, count in zip(both, self.sizes, counts):
             # Byte positions go on from text to text, so that one sorted key serves the whole batch.
-            ends = np.cumsum(self.sizes[side][ids])
-            frames.append(pd.DataFrame({"text": np.repeat(np.arange(n), count), "at": ends - self.sizes[side][ids],
+            ends = np.cumsum(sizes[ids])
+            frames.append(pd.DataFrame({"text": np.repeat(np.arange(n), count), "at": ends - sizes[ids],
                                         "end": ends, "id": ids.astype(np.int64)}))
-            counts.append(count)
         a, b = frames
         # Tokens of B that start where one of A does are found from A's side already.
         inner = b[~np.isin(b["at"].to_numpy(), a["at"].to_numpy())]
@@ -125,28 +140,25 @@ class Aligner:
     @staticmethod
     def _covered(starts: pd.DataFrame, other: pd.DataFrame, own: str, theirs: str) -> pd.DataFrame:
         """Each token with the other side's token that covers its start."""
-        columns = ["text", "at", "id"]
-        return pd.merge_asof(starts[columns], other[columns], on="at", by="text", suffixes=(own, theirs))
+        # Both sides cover the same bytes, so the token found is one of the same text.
+        return pd.merge_asof(starts[["text", "at", "id"]], other[["at", "id"]], on="at", suffixes=(own, theirs))
 
     def _groups(self, a: pd.DataFrame, b: pd.DataFrame, counts: list[np.ndarray]) -> tuple[np.ndarray, list[str]]:
         """Each text's number of groups and the digest of their ids."""
         ends = a["end"].to_numpy(), b["end"].to_numpy()
-        cuts = np.intersect1d(*ends, assume_unique=True)
-        owner = a["text"].to_numpy()[np.searchsorted(ends[0], cuts)]
-        groups = np.bincount(owner, minlength=len(counts[0]))
-        group = [np.searchsorted(cuts, e) for e in ends]
-        sizes = [np.bincount(g, minlength=len(cuts)) for g in group]
-        before = [np.concatenate(([0], np.cumsum(s))) for s in sizes]
-        total = len(a) + len(b)
-        codes = np.zeros(total, np.int64)
-        is_cut = [np.diff(np.append(g, -1)) != 0 for g in group]
+        is_cut = np.isin(ends[0], ends[1]), np.isin(ends[1], ends[0])
+        groups = np.bincount(a["text"].to_numpy()[is_cut[0]], minlength=len(counts[0]))
+        group = [np.cumsum(c) - c for c in is_cut]
+        before = [np.concatenate(([0], np.flatnonzero(c) + 1)) for c in is_cut]
+        codes = np.zeros(len(a) + len(b), np.int64)
         n_a, n_b = (len(side.tokens) for side in self.sides)
         codes[np.arange(len(a)) + before[1][group[0]]] = a["id"].to_numpy() + n_a * is_cut[0]
         codes[np.arange(len(b)) + before[0][group[1] + 1]] = b["id"].to_numpy() + 2 * n_a + n_b * is_cut[1]
-        pieces = self.written[codes].tolist()
-        bounds = [0, *accumulate((counts[0] + counts[1]).tolist())]
-        return groups, [hashlib.sha256(b"".join(pieces[i:j])[:-1]).hexdigest() if j > i else ""
-                        for i, j in zip(bounds, bounds[1:])]
+        padded = self.written[codes].ravel()
+        written = padded[padded > 0].tobytes()
+        token_ends = np.concatenate(([0], np.cumsum(self.width[codes])))
+        bounds = token_ends[np.concatenate(([0], np.cumsum(counts[0] + counts[1])))].tolist()
+        return groups, [hashlib.sha256(written[i:j - 1]).hexdigest() if j > i else "" for i, j in zip(bounds, bounds[1:])]
 
 
 @lru_cache(maxsize=2)

@@ -64,6 +64,17 @@ def test_report_equals_a_plain_walk(spark, scratch_dir, monkeypatch):
     assert sum(r[1] == 0 for r in got) >= 3  # null, empty, and the text that reads back otherwise
 
 
+def test_both_sides_encode_each_word_once(monkeypatch):
+    aligner = token_alignment.Aligner(bpe.default_vocabulary(), token_alignment.default_pieces())
+    seen = [[], []]
+    for side, pieces in zip(aligner.sides, seen):
+        monkeypatch.setattr(side.memory, "merged", lambda p, f=side.memory.merged, pieces=pieces: pieces.extend(p) or f(p))
+    made = [aligner.align([b"one word and one more word "] * 20) for _ in range(2)]
+    assert made[0]["groups_sha256"] == made[1]["groups_sha256"]
+    assert all(len(pieces) == len(set(pieces)) for pieces in seen)
+    assert sorted(seen[1]) == [b" ", b" and", b" more", b" one", b" word"]
+
+
 def test_no_documents(spark, scratch_dir):
     spark.createDataFrame([], "doc_id long, text string").write.parquet(f"{scratch_dir}/documents.parquet")
     assert token_alignment.alignment_report(spark, scratch_dir).count() == 0
